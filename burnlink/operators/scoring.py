@@ -197,15 +197,12 @@ def best_location_subset(master: DataFrame, reported: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(Window.partitionBy("plant_code")).alias("_L"),
     )
     rows = master.join(ranked, ["plant_code", "location_id"])
-    half = F.sequence(F.lit(0).cast("long"), F.shiftleft(F.lit(1).cast("long"), F.col("_L") - 1) - 1)
-    bit = F.col("_bit")
-
-    def with_bit(k):
-        low = k.bitwiseAND(F.shiftleft(F.lit(1).cast("long"), bit) - 1)
-        high = F.shiftright(k, bit)
-        return F.shiftleft(high, bit + 1).bitwiseOR(F.shiftleft(F.lit(1).cast("long"), bit)).bitwiseOR(low)
-
-    expanded = rows.select("plant_code", "month", "nominated", F.explode(F.transform(half, with_bit)).alias("mask"))
+    # k runs over 0 .. 2^(L-1) - 1; inserting bit b into k gives every mask that contains location b.
+    with_bit = F.expr(
+        "transform(sequence(0L, shiftleft(1L, _L - 1) - 1L), "
+        "k -> shiftleft(shiftright(k, _bit), _bit + 1) | shiftleft(1L, _bit) | (k & (shiftleft(1L, _bit) - 1L)))"
+    )
+    expanded = rows.select("plant_code", "month", "nominated", F.explode(with_bit).alias("mask"))
     subset_monthly = expanded.groupBy("plant_code", "mask", "month").agg(F.sum("nominated").alias("nominated"))
     keys = ["plant_code", "mask"]
     scored = S.finish_scores(score_groups(aligned_series(subset_monthly, reported, keys=keys), keys)).where(
@@ -216,7 +213,7 @@ def best_location_subset(master: DataFrame, reported: DataFrame) -> DataFrame:
     ids = scored.select("plant_code", "mask").join(id_lists, "plant_code").select(
         "plant_code",
         "mask",
-        F.filter("_all", lambda x, i: F.shiftright(F.col("mask"), i).bitwiseAND(F.lit(1)) == 1).alias("_ids"),
+        F.expr("filter(_all, (x, i) -> (shiftright(mask, i) & 1L) = 1L)").alias("_ids"),
     )
     best = (
         scored.join(ids, keys)

@@ -301,3 +301,135 @@ def worklist_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analyst_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review items per analyst and status."""
     return WL.analyst_workload(_worklist(Tables(spark, tables_dir), keep=("status",)))
+
+
+# ---- feed quality and network --------------------------------------------------
+
+from burnlink.operators import approx as AP  # noqa: E402
+from burnlink.operators import feed_quality as FQ  # noqa: E402
+from burnlink.operators import modeling as MD  # noqa: E402
+from burnlink.operators import network as NW  # noqa: E402
+from burnlink.operators import search as SR  # noqa: E402
+from burnlink.session import reliable_checkpoint  # noqa: E402
+
+
+def nomination_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly quality counts of the nomination feed."""
+    t = Tables(spark, tables_dir)
+    return FQ.nomination_quality_report(t.nominations, t.location_roles)
+
+
+def duplicate_nominations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nomination rows that occur more than once."""
+    return FQ.duplicate_nominations(Tables(spark, tables_dir).nominations)
+
+
+def late_nominations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rows per month and location role."""
+    return FQ.late_nominations(Tables(spark, tables_dir).nominations)
+
+
+def pipe_monthly_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly receipts, deliveries and net volume per pipeline."""
+    t = Tables(spark, tables_dir)
+    return NW.pipe_monthly_net(t.nominations, t.location_roles, t.roles, t.locations)
+
+
+def unmapped_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly signed volume per pipeline at unmapped locations."""
+    t = Tables(spark, tables_dir)
+    return NW.unmapped_volume(t.nominations, t.location_roles, t.roles, t.locations, t.location_plants)
+
+
+def mapping_coverage_by_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each pipeline is mapped to plants."""
+    t = Tables(spark, tables_dir)
+    return NW.mapping_coverage_by_pipe(t.nominations, t.location_roles, t.locations, t.location_plants, t.plants)
+
+
+def top_locations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten busiest delivery locations per month."""
+    t = Tables(spark, tables_dir)
+    return NW.top_locations_by_month(t.nominations, t.location_roles, t.roles)
+
+
+def state_county_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly delivered volume by normalised state and county."""
+    t = Tables(spark, tables_dir)
+    return NW.state_county_rollup(t.nominations, t.location_roles, t.roles, t.locations)
+
+
+def location_plant_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of plants that share locations."""
+    t = Tables(spark, tables_dir)
+    return NW.location_plant_components(
+        R.location_plant_map(t.location_plants, t.plants), checkpoint=reliable_checkpoint(spark)
+    )
+
+
+# ---- search and models ---------------------------------------------------------
+
+
+def candidate_location_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five best unmapped locations on each plant's pipelines."""
+    t = Tables(spark, tables_dir)
+    return SR.candidate_location_search(
+        _master(t), _reported(t), t.nominations, t.location_roles, t.roles, t.locations
+    )
+
+
+def greedy_mapping_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plant's mapping grown greedily while the score improves."""
+    t = Tables(spark, tables_dir)
+    return SR.greedy_mapping_expansion(
+        _master(t), _reported(t), t.nominations, t.location_roles, t.roles, t.locations,
+        checkpoint=reliable_checkpoint(spark),
+    )
+
+
+def plant_regression_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope and intercept of nominated on reported volume per plant."""
+    t = Tables(spark, tables_dir)
+    return MD.plant_regression_fit(_master(t), _reported(t))
+
+
+def reconciliation_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant months far from the plant's fitted line."""
+    t = Tables(spark, tables_dir)
+    return MD.reconciliation_outliers(_master(t), _reported(t))
+
+
+def nonneg_location_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-negative per-location weights that best reproduce each plant's burn."""
+    t = Tables(spark, tables_dir)
+    return MD.nonneg_location_weights(_master(t), _reported(t))
+
+
+def mapping_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted verdict of unlogged plants from a classifier trained on logged ones."""
+    t = Tables(spark, tables_dir)
+    return MD.mapping_status_classifier(_master(t), _reported(t), LG.latest_prior(_parsed_log(t)))
+
+
+def burn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's reported burn per plant from nominations to date."""
+    t = Tables(spark, tables_dir)
+    last_day = "9999-12-31"
+    master = R.build_master(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants, end=last_day)
+    return MD.burn_forecast(R.plant_monthly_nominated(master), _reported(t))
+
+
+def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated active locations per pipeline and month."""
+    t = Tables(spark, tables_dir)
+    return AP.approx_distinct_locations(t.nominations, t.location_roles, t.locations)
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of scheduled volume per location role."""
+    return AP.approx_volume_quantiles(Tables(spark, tables_dir).nominations)
+
+
+def approx_heavy_location_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location roles with at least 1% of all nomination rows."""
+    return AP.approx_heavy_location_roles(Tables(spark, tables_dir).nominations)
