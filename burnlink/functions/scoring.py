@@ -21,18 +21,34 @@ from pyspark.sql import functions as F
 from burnlink import config
 
 
-def score_aggregates(x: str = "reported", y: str = "nominated") -> list[Column]:
-    """Partial-aggregatable statistics of one group's aligned (x, y) pairs."""
+def score_aggregates(x: str = "reported", y: str = "nominated", where=None, window=None) -> list[Column]:
+    """Partial-aggregatable statistics of one group's aligned (x, y) pairs.
+
+    With `where`, only rows where that condition is true count as aligned, so
+    one aggregation can score a group while also computing other columns.
+    With `window`, the same statistics are computed as window aggregates.
+    """
     xd = F.col(x).cast("double")
     yd = F.col(y).cast("double")
+    if where is None:
+        n = F.count(F.lit(1))
+        bad = F.count_if(xd.isNull() | F.isnan(xd))
+    else:
+        n = F.count_if(where)
+        bad = F.count_if(where & (xd.isNull() | F.isnan(xd)))
+        xd = F.when(where, xd)
+        yd = F.when(where, yd)
+    def over(c):
+        return c if window is None else c.over(window)
+
     return [
-        F.count(F.lit(1)).cast("int").alias("n_months"),
-        F.count_if(xd.isNull() | F.isnan(xd)).alias("_n_bad_x"),
-        F.min(xd).alias("_min_x"),
-        F.max(xd).alias("_max_x"),
-        F.min(yd).alias("_min_y"),
-        F.max(yd).alias("_max_y"),
-        F.regr_r2(yd, xd).alias("_r2"),
+        over(n).cast("int").alias("n_months"),
+        over(bad).alias("_n_bad_x"),
+        over(F.min(xd)).alias("_min_x"),
+        over(F.max(xd)).alias("_max_x"),
+        over(F.min(yd)).alias("_min_y"),
+        over(F.max(yd)).alias("_max_y"),
+        over(F.regr_r2(yd, xd)).alias("_r2"),
     ]
 
 

@@ -80,19 +80,26 @@ def latest_prior(parsed: DataFrame) -> DataFrame:
 
 
 def ledger_upsert(parsed: DataFrame, new_outcomes: DataFrame) -> DataFrame:
-    """Latest outcome per plant: a new good/bad/N/A outcome replaces every prior line of the plant."""
+    """Latest outcome per plant: a new good/bad/N/A outcome replaces every prior line of the plant.
+
+    New and prior outcomes are unioned with a priority and reduced per plant
+    in one aggregation, so each input is read once.
+    """
+    cols = ["location_ids", "r2", "status", "run_date", "source"]
     new = new_outcomes.where(F.col("status").isin("good", "bad", "N/A")).select(
-        "plant_code", "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
+        "plant_code", F.lit(0).alias("_p"), "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
     )
     prior = latest_prior(parsed).select(
         "plant_code",
+        F.lit(1).alias("_p"),
         F.col("loc_id").alias("location_ids"),
         "r2",
         "status",
         "run_date",
         F.lit("prior").alias("source"),
     )
-    return new.unionByName(prior.join(new.select("plant_code"), "plant_code", "left_anti"))
+    merged = new.unionByName(prior).groupBy("plant_code").agg(F.min(F.struct("_p", *cols)).alias("_w"))
+    return merged.select("plant_code", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
 def status_changes_between_runs(parsed: DataFrame) -> DataFrame:

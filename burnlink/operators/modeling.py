@@ -18,33 +18,49 @@ from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
 
 
+def _fit_columns(aligned, w=None):
+    """Score aggregates plus slope and intercept of nominated on reported, over aligned months."""
+    x = F.when(aligned, F.col("reported"))
+    y = F.when(aligned, F.col("nominated").cast("double"))
+
+    def over(c):
+        return c if w is None else c.over(w)
+
+    return S.score_aggregates("reported", "nominated", where=aligned, window=w) + [
+        over(F.regr_slope(y, x)).alias("slope"),
+        over(F.regr_intercept(y, x)).alias("intercept"),
+    ]
+
+
+def _fittable():
+    return F.col("r2").isNotNull() & (F.col("n_months") >= 2) & (F.col("_fit_min_x") < F.col("_fit_max_x"))
+
+
 def plant_regression_fit(master: DataFrame, reported: DataFrame) -> DataFrame:
     """Least-squares line nominated = slope * reported + intercept per plant with a score and a varying x."""
-    aligned = SC.aligned_series(R.plant_monthly_nominated(master), reported)
-    x = F.col("reported")
-    y = F.col("nominated").cast("double")
-    fit = aligned.groupBy("plant_code").agg(
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.min(x).alias("_min_x"),
-        F.max(x).alias("_max_x"),
-    )
-    scores = SC.plant_r2_scores(master, reported).where(F.col("r2").isNotNull())
+    f = SC.plant_month_frame(master, reported)
+    agg = f.groupBy("plant_code").agg(*_fit_columns(F.col("_aligned")))
     return (
-        scores.join(fit, "plant_code")
-        .where((F.col("n_months") >= 2) & (F.col("_min_x") < F.col("_max_x")))
+        S.finish_scores(agg.withColumn("_fit_min_x", F.col("_min_x")).withColumn("_fit_max_x", F.col("_max_x")))
+        .where(_fittable())
         .select("plant_code", "n_months", "slope", "intercept", "r2")
     )
 
 
 def reconciliation_outliers(master: DataFrame, reported: DataFrame, z_limit: float = 3.0) -> DataFrame:
-    """Aligned plant months whose residual from the plant's fitted line exceeds `z_limit` standard errors."""
-    fit = plant_regression_fit(master, reported).where(F.col("n_months") >= 3)
-    aligned = SC.aligned_series(R.plant_monthly_nominated(master), reported)
-    res = aligned.join(fit, "plant_code").withColumn(
-        "residual", F.col("nominated") - (F.col("slope") * F.col("reported") + F.col("intercept"))
-    )
+    """Aligned plant months whose residual from the plant's fitted line exceeds `z_limit` standard errors.
+
+    Fit, residuals and their spread are window aggregates over the plant's
+    months (at most one row per month), so the data is read once.
+    """
+    f = SC.plant_month_frame(master, reported)
     w = Window.partitionBy("plant_code")
+    fitted = S.finish_scores(
+        f.select("plant_code", "month", "reported", "nominated", "_aligned", *_fit_columns(F.col("_aligned"), w))
+        .withColumn("_fit_min_x", F.col("_min_x"))
+        .withColumn("_fit_max_x", F.col("_max_x"))
+    ).where(F.col("_aligned") & _fittable() & (F.col("n_months") >= 3))
+    res = fitted.withColumn("residual", F.col("nominated") - (F.col("slope") * F.col("reported") + F.col("intercept")))
     s = F.sqrt(F.sum(F.col("residual") * F.col("residual")).over(w) / (F.col("n_months") - 2))
     return (
         res.withColumn("_s", s)

@@ -59,7 +59,7 @@ def monthly_role_volume(
     end=config.WINDOW_END,
     include_no_notice: bool = True,
 ) -> DataFrame:
-    """Per (month, location_role_id) in the window: the sum of row volumes (NULL if all NULL) and row count.
+    """Per (month, location_role_id) in the window: the sum of row volumes (NULL if all NULL).
 
     The volume of a row is scheduled + no_notice (NULL if either is NULL), or
     scheduled alone when `include_no_notice` is False.
@@ -68,7 +68,18 @@ def monthly_role_volume(
     return (
         in_window(nominations, start, end)
         .groupBy(C.month_bucket("gas_day").alias("month"), "location_role_id")
-        .agg(F.sum(vol).alias("volume"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum(vol).alias("volume"))
+    )
+
+
+def monthly_role_counts(
+    nominations: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END
+) -> DataFrame:
+    """Per (month, location_role_id) in the window: summed volume (as `monthly_role_volume`) and row count."""
+    return (
+        in_window(nominations, start, end)
+        .groupBy(C.month_bucket("gas_day").alias("month"), "location_role_id")
+        .agg(F.sum(C.total_volume()).alias("volume"), F.count(F.lit(1)).alias("n_rows"))
     )
 
 

@@ -9,7 +9,7 @@ ever gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnlink import config
@@ -37,11 +37,39 @@ def attach_scores(universe: DataFrame, aggregates: DataFrame, keys) -> DataFrame
     return S.finish_scores(universe.join(aggregates, list(keys), "left"))
 
 
+def plant_month_frame(master: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per (plant_code, month) of the master: nominated total, its locations, and the reported value if any.
+
+    `_aligned` marks the months that count for the score: a non-NULL nominated
+    total and a reported row (whose value may be NULL).
+    """
+    monthly = master.groupBy("plant_code", "month").agg(
+        F.sum("nominated").alias("nominated"), F.collect_set("location_id").alias("_locs")
+    )
+    rep = reported.select("plant_code", "month", "reported", F.lit(True).alias("_has_rep"))
+    return monthly.join(rep, ["plant_code", "month"], "left").withColumn(
+        "_aligned", F.col("nominated").isNotNull() & F.col("_has_rep").isNotNull()
+    )
+
+
+def plant_stats(master: DataFrame, reported: DataFrame) -> DataFrame:
+    """One pass over the master: per plant, location_ids, n_months, r2, `_unscored` and `_n_volume`.
+
+    Locations and score come from the same aggregation, so the nominations
+    are read and rolled up once however many per-plant columns are needed.
+    """
+    f = plant_month_frame(master, reported)
+    agg = f.groupBy("plant_code").agg(
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_locs")))), ";").alias("location_ids"),
+        F.count("nominated").alias("_n_volume"),
+        *S.score_aggregates("reported", "nominated", where=F.col("_aligned")),
+    )
+    return S.finish_scores(agg)
+
+
 def plant_scores(master: DataFrame, reported: DataFrame) -> DataFrame:
     """plant_code, n_months, r2, _unscored for every plant of the master."""
-    monthly = rollup.plant_monthly_nominated(master)
-    agg = score_groups(aligned_series(monthly, reported), ["plant_code"])
-    return attach_scores(master.select("plant_code").distinct(), agg, ["plant_code"])
+    return plant_stats(master, reported).select("plant_code", "n_months", "r2", "_unscored")
 
 
 def plant_r2_scores(master: DataFrame, reported: DataFrame) -> DataFrame:
@@ -59,8 +87,7 @@ def classify(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFram
 def outcomes(master: DataFrame, reported: DataFrame, run_date=None, threshold: float = config.THRESHOLD) -> DataFrame:
     """One outcome per plant of `master`: location_ids, n_months, r2, status, run_date."""
     run = F.current_date() if run_date is None else F.lit(run_date).cast("date")
-    scored = classify(plant_scores(master, reported), threshold)
-    return scored.join(rollup.location_sets(master).select("plant_code", "location_ids"), "plant_code").select(
+    return classify(plant_stats(master, reported), threshold).select(
         "plant_code", "location_ids", "n_months", "r2", "status", run.alias("run_date")
     )
 
@@ -98,33 +125,44 @@ def attribute_pairs(
 
 
 def comparison_series(master: DataFrame, reported: DataFrame) -> DataFrame:
-    """Both aligned monthly series of every plant in long form, labelled with locations, n_months and r2."""
-    monthly = rollup.plant_monthly_nominated(master)
-    aligned = aligned_series(monthly, reported)
-    labels = plant_scores(master, reported).join(rollup.location_sets(master), "plant_code").select(
-        "plant_code", "location_ids", "n_months", "r2"
-    )
-    long = aligned.select(
+    """Both aligned monthly series of every plant in long form, labelled with locations, n_months and r2.
+
+    The labels are window aggregates over the plant's months (at most one row
+    per month of the window), so the series and its labels come from one pass.
+    """
+    f = plant_month_frame(master, reported)
+    w = Window.partitionBy("plant_code")
+    aligned = F.col("_aligned")
+    xd = F.when(aligned, F.col("reported"))
+    yd = F.when(aligned, F.col("nominated").cast("double"))
+    labelled = f.select(
         "plant_code",
         "month",
-        F.col("reported").alias("reported"),
+        "_aligned",
+        "reported",
         F.col("nominated").cast("double").alias("nominated"),
-    ).unpivot(["plant_code", "month"], ["reported", "nominated"], "series", "value")
-    return long.join(labels, "plant_code").select(
-        "plant_code", "month", "series", "value", "location_ids", "n_months", "r2"
-    )
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_locs").over(w)))), ";").alias("location_ids"),
+        F.count_if(aligned).over(w).cast("int").alias("n_months"),
+        F.count_if(aligned & (F.col("reported").isNull() | F.isnan("reported"))).over(w).alias("_n_bad_x"),
+        F.min(xd).over(w).alias("_min_x"),
+        F.max(xd).over(w).alias("_max_x"),
+        F.min(yd).over(w).alias("_min_y"),
+        F.max(yd).over(w).alias("_max_y"),
+        F.regr_r2(yd, xd).over(w).alias("_r2"),
+    ).where(F.col("_aligned"))
+    scored = S.finish_scores(labelled)
+    return scored.unpivot(
+        ["plant_code", "month", "location_ids", "n_months", "r2"], ["reported", "nominated"], "series", "value"
+    ).select("plant_code", "month", "series", "value", "location_ids", "n_months", "r2")
 
 
 def undefined_plants(master: DataFrame, reported: DataFrame) -> DataFrame:
     """Plants with no aligned month and why: no_series, no_nominations or no_common_month."""
-    monthly = rollup.plant_monthly_nominated(master)
     has_series = reported.select("plant_code").distinct().withColumn("_has_series", F.lit(True))
-    any_volume = monthly.groupBy("plant_code").agg(F.count("nominated").alias("_n_volume"))
-    scores = plant_scores(master, reported).where(F.col("n_months") == 0)
     return (
-        scores.join(has_series, "plant_code", "left")
-        .join(any_volume, "plant_code", "left")
-        .join(rollup.location_sets(master), "plant_code")
+        plant_stats(master, reported)
+        .where(F.col("n_months") == 0)
+        .join(has_series, "plant_code", "left")
         .select(
             "plant_code",
             F.when(F.col("_has_series").isNull(), F.lit("no_series"))
@@ -138,9 +176,11 @@ def undefined_plants(master: DataFrame, reported: DataFrame) -> DataFrame:
 
 def location_r2_scores(master: DataFrame, reported: DataFrame) -> DataFrame:
     """Each (plant_code, location_id) of the master scored alone against the plant's reported burn."""
-    keys = ["plant_code", "location_id"]
-    agg = score_groups(aligned_series(master, reported, keys=keys), keys)
-    return attach_scores(master.select(*keys).distinct(), agg, keys).select(*keys, "n_months", "r2")
+    rep = reported.select("plant_code", "month", "reported", F.lit(True).alias("_has_rep"))
+    rows = master.join(rep, ["plant_code", "month"], "left")
+    aligned = F.col("nominated").isNotNull() & F.col("_has_rep").isNotNull()
+    agg = rows.groupBy("plant_code", "location_id").agg(*S.score_aggregates("reported", "nominated", where=aligned))
+    return S.finish_scores(agg).select("plant_code", "location_id", "n_months", "r2")
 
 
 def leave_one_out_r2(master: DataFrame, reported: DataFrame) -> DataFrame:
@@ -235,17 +275,16 @@ def lagged_r2(master: DataFrame, reported: DataFrame, lags=(-1, 0, 1)) -> DataFr
     """Scores with the reported series shifted: nominated of month m against reported of month m + lag."""
     monthly = rollup.plant_monthly_nominated(master)
     lag_values = F.array(*[F.lit(int(v)) for v in lags])
-    shifted = reported.select(
-        "plant_code", F.explode(lag_values).alias("lag"), "month", "reported"
-    ).select("plant_code", "lag", F.add_months("month", -F.col("lag")).alias("month"), "reported")
-    aligned = (
-        monthly.where(F.col("nominated").isNotNull())
-        .select("plant_code", "month", "nominated")
-        .join(shifted, ["plant_code", "month"])
+    rows = monthly.select("plant_code", "month", "nominated", F.explode(lag_values).alias("lag")).withColumn(
+        "_rep_month", F.add_months("month", F.col("lag"))
+    )
+    rep = reported.select(
+        "plant_code", F.col("month").alias("_rep_month"), "reported", F.lit(True).alias("_has_rep")
     )
-    keys = ["plant_code", "lag"]
-    universe = master.select("plant_code").distinct().select("plant_code", F.explode(lag_values).alias("lag"))
-    return attach_scores(universe, score_groups(aligned, keys), keys).select("plant_code", "lag", "n_months", "r2")
+    joined = rows.join(rep, ["plant_code", "_rep_month"], "left")
+    aligned = F.col("nominated").isNotNull() & F.col("_has_rep").isNotNull()
+    agg = joined.groupBy("plant_code", "lag").agg(*S.score_aggregates("reported", "nominated", where=aligned))
+    return S.finish_scores(agg).select("plant_code", F.col("lag").cast("int").alias("lag"), "n_months", "r2")
 
 
 def score_distribution(outcomes_df: DataFrame) -> DataFrame:

@@ -413,6 +413,30 @@ SELECT plant_code,
        CAST(COALESCE(json_array_length(body, '$.series[0].data'), 0) AS INTEGER) AS n_points
 FROM readable"""
 
+STREAM_MASTER_MONTHLY_SQL = BUILD_MASTER_SQL
+
+STREAM_LATE_ADJUSTMENTS_SQL = f"""WITH {STAR_CTE.replace("n.scheduled, n.no_notice,", "n.scheduled, n.no_notice, n.posted_at,")}
+SELECT month, location_id, plant_code,
+       CAST(SUM(signed_total) FILTER (WHERE NOT late) AS BIGINT) AS on_time,
+       CAST(SUM(signed_total) FILTER (WHERE late) AS BIGINT) AS late,
+       COUNT(*) FILTER (WHERE late) AS n_late
+FROM (SELECT *, epoch(posted_at) >= epoch(CAST(month + INTERVAL 1 MONTH AS DATE)) AS late FROM star)
+GROUP BY month, location_id, plant_code"""
+
+STREAM_DAILY_LOCATION_VOLUME_SQL = """SELECT n.gas_day, lr.location_id,
+       CAST(SUM(-(n.scheduled + n.no_notice) * r.sign) AS BIGINT) AS net, COUNT(*) AS n_rows
+FROM nominations n JOIN location_roles lr ON n.location_role_id = lr.location_role_id
+JOIN roles r ON lr.role_id = r.role_id
+WHERE epoch(n.posted_at) < epoch(n.gas_day) + 8 * 86400
+GROUP BY n.gas_day, lr.location_id"""
+
+STREAM_ATTRIBUTION_UPDATES_SQL = f"""WITH {PLANTS_SCORED_CTE}
+SELECT plant_code, n_months, r2, {STATUS} AS status FROM scores"""
+
+STREAM_LEDGER_STATUS_SQL = f"""WITH {PARSED_CTE}, {LATEST_PRIOR_CTE}
+SELECT plant_code, loc_id AS location_ids, CASE WHEN isnan(r2) THEN NULL ELSE r2 END AS r2, status, run_date
+FROM latest_prior"""
+
 ORACLE_SQL = {
     "build_master": BUILD_MASTER_SQL,
     "location_plant_map": LOCATION_PLANT_MAP_SQL,
@@ -458,4 +482,9 @@ ORACLE_SQL = {
     "top_locations_by_month": TOP_LOCATIONS_BY_MONTH_SQL,
     "state_county_rollup": STATE_COUNTY_ROLLUP_SQL,
     "plant_regression_fit": PLANT_REGRESSION_FIT_SQL,
+    "stream_master_monthly": STREAM_MASTER_MONTHLY_SQL,
+    "stream_late_adjustments": STREAM_LATE_ADJUSTMENTS_SQL,
+    "stream_daily_location_volume": STREAM_DAILY_LOCATION_VOLUME_SQL,
+    "stream_attribution_updates": STREAM_ATTRIBUTION_UPDATES_SQL,
+    "stream_ledger_status": STREAM_LEDGER_STATUS_SQL,
 }

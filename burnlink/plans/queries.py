@@ -433,3 +433,33 @@ def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_location_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location roles with at least 1% of all nomination rows."""
     return AP.approx_heavy_location_roles(Tables(spark, tables_dir).nominations)
+
+
+# ---- streaming -------------------------------------------------------------------
+
+from burnlink.streaming import jobs as ST  # noqa: E402
+
+
+def stream_master_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master kept current by a stream over the nominations."""
+    return ST.stream_master_monthly(spark, tables_dir)
+
+
+def stream_late_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master cells split into on-time volume and later corrections, from a stream."""
+    return ST.stream_late_adjustments(spark, tables_dir)
+
+
+def stream_daily_location_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily net volume per location from the live feed; gas days close a week after they end."""
+    return ST.stream_daily_location_volume(spark, tables_dir)
+
+
+def stream_attribution_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant scores kept current as nominations arrive."""
+    return ST.stream_attribution_updates(spark, tables_dir)
+
+
+def stream_ledger_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current verdict per plant from the ledger lines followed as a stream."""
+    return ST.stream_ledger_status(spark, tables_dir)

@@ -71,13 +71,18 @@ def log_rank():
     return r
 
 
-def render_ledger_lines(outcomes: DataFrame) -> DataFrame:
-    """Outcomes with status good, bad or N/A as (plant_code, log_name, line); unscored ones are not logged."""
+def with_ledger_line(outcomes: DataFrame) -> DataFrame:
+    """Loggable outcomes (good, bad, N/A) with their log_name and rendered line added."""
     log = F.lit(None).cast("string")
     for status, name in reversed(list(config.LOG_FOR_STATUS.items())):
         log = F.when(F.col("status") == status, F.lit(name)).otherwise(log)
     return outcomes.where(F.col("status").isin(*config.LOG_FOR_STATUS)).select(
-        "plant_code",
+        "*",
         log.alias("log_name"),
         C.ledger_line("location_ids", "plant_code", "r2", "run_date").alias("line"),
     )
+
+
+def render_ledger_lines(outcomes: DataFrame) -> DataFrame:
+    """Outcomes with status good, bad or N/A as (plant_code, log_name, line); unscored ones are not logged."""
+    return with_ledger_line(outcomes).select("plant_code", "log_name", "line")

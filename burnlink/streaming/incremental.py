@@ -1,0 +1,60 @@
+"""Exactly-once incremental state on Structured Streaming micro-batches.
+
+A stream of new input rows (nominations, ledger lines) is processed with
+``foreachBatch``.  Each micro-batch is an ordinary DataFrame, so it gets the
+same pre-aggregating, AQE-planned joins as the batch jobs; its result is
+merged into the previous state and written as that batch's state version
+(`sources.store.BatchStore`).  Spark's checkpoint records which input files
+form each batch; a batch replayed after a restart finds its state already
+written and is skipped, so no row is lost or counted twice.  Late rows simply
+update older months: the merge is a sum (or max), which does not care when a
+row arrives.
+"""
+
+from __future__ import annotations
+
+from typing import Callable, Dict, Optional
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from burnlink.sources.store import BatchStore
+
+# A step maps (micro-batch rows, previous states by name) to new states by name.
+Step = Callable[[DataFrame, Dict[str, Optional[DataFrame]]], Dict[str, DataFrame]]
+
+# Name of the state written last; a batch counts as done once it is committed.
+DONE_STATE = "state"
+
+
+class IncrementalJob:
+    """Folds micro-batches into named state tables under `state_root`."""
+
+    def __init__(self, spark: SparkSession, state_root: str, names, step: Step):
+        self.spark = spark
+        self.names = list(names)
+        if DONE_STATE not in self.names:
+            raise ValueError(f"states must include {DONE_STATE!r}")
+        self.stores = {n: BatchStore(spark, f"{state_root.rstrip('/')}/{n}") for n in self.names}
+        self.step = step
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch; a batch whose state is already committed is skipped."""
+        if self.stores[DONE_STATE].has(batch_id):
+            return
+        previous = {n: s.latest_before(batch_id) for n, s in self.stores.items()}
+        new = self.step(batch, previous)
+        for n in self.names:
+            if n != DONE_STATE:
+                self.stores[n].write(batch_id, new[n])
+        self.stores[DONE_STATE].write(batch_id, new[DONE_STATE])
+
+    def current(self, name: str = DONE_STATE) -> Optional[DataFrame]:
+        """The latest committed version of a state."""
+        return self.stores[name].latest()
+
+    def start(self, stream: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
+        """Run the stream; with `available_now`, process what is there in rate-limited batches, then stop."""
+        w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_location)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+        return w.start()
