@@ -220,15 +220,24 @@ def mapping_status_classifier(master: DataFrame, reported: DataFrame, prior_late
     """Predict the verdict of each unlogged master plant from a classifier trained on logged verdicts.
 
     Labels are the latest logged line per plant with status good (1) or bad
-    (0).  Output: plant_code, the features, p_confirmed, predicted_status.
+    (0).  Output: plant_code, the features, p_confirmed, predicted_status and
+    method.  With fewer than two labelled classes there is nothing to learn
+    from, so the prediction falls back to the score rule (method 'rule',
+    p_confirmed NULL) instead of failing.
     """
     feats = plant_features(master, reported)
     labels = prior_latest.where(F.col("status").isin("good", "bad")).select(
         "plant_code", (F.col("status") == "good").cast("double").alias("label")
     )
-    model = train_status_classifier(feats, labels)
     unlogged = feats.join(prior_latest.select("plant_code"), "plant_code", "left_anti")
-    return unlogged.join(predict_status(model, unlogged), "plant_code")
+    n_classes = feats.join(labels, "plant_code").agg(F.count_distinct("label")).collect()[0][0]
+    if n_classes < 2:
+        rule = F.when(F.round("f_r2", config.THRESHOLD_DECIMALS) >= config.THRESHOLD, "good").otherwise("bad")
+        return unlogged.select(
+            "*", F.lit(None).cast("double").alias("p_confirmed"), rule.alias("predicted_status"), F.lit("rule").alias("method")
+        )
+    model = train_status_classifier(feats, labels)
+    return unlogged.join(predict_status(model, unlogged), "plant_code").withColumn("method", F.lit("logistic"))
 
 
 def burn_forecast(monthly: DataFrame, reported: DataFrame) -> DataFrame:
