@@ -113,6 +113,12 @@ def join_ids(ids) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(col(ids))), ";")
 
 
+def array_length(arr) -> Column:
+    """Number of elements of an array, 0 when the array is NULL (whatever the ANSI setting)."""
+    a = col(arr)
+    return F.when(a.isNull(), F.lit(0)).otherwise(F.size(a))
+
+
 def text_or_na(c) -> Column:
     """A value as text for the worklist, with NULL written as 'NA'."""
     return F.coalesce(col(c).cast("string"), F.lit("NA"))

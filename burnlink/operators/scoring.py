@@ -57,10 +57,12 @@ def plant_stats(master: DataFrame, reported: DataFrame) -> DataFrame:
 
     Locations and score come from the same aggregation, so the nominations
     are read and rolled up once however many per-plant columns are needed.
+    Monthly location sets are collected as a set of sets: a plant whose
+    locations repeat month after month contributes one set, not one per month.
     """
     f = plant_month_frame(master, reported)
     agg = f.groupBy("plant_code").agg(
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_locs")))), ";").alias("location_ids"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_locs")))), ";").alias("location_ids"),
         F.count("nominated").alias("_n_volume"),
         *S.score_aggregates("reported", "nominated", where=F.col("_aligned")),
     )

@@ -104,7 +104,7 @@ def series_metadata(docs: DataFrame) -> DataFrame:
             C.decimal_value(first["lon"]).alias("lon"),
             first["start"].alias("start_period"),
             first["end"].alias("end_period"),
-            F.coalesce(F.size(first["data"]), F.lit(0)).cast("int").alias("n_points"),
+            C.array_length(first["data"]).cast("int").alias("n_points"),
         )
     )
 
@@ -117,7 +117,7 @@ def series_doc_quality(docs: DataFrame) -> DataFrame:
     parsed = parse_documents(distinct)
     first = F.get(F.col("doc.series"), 0)
     ok = F.col("state") == "ok"
-    non_numeric = F.size(F.filter(first["data"], lambda p: C.decimal_value(F.get(p, 1)).isNull()))
+    non_numeric = C.array_length(F.filter(first["data"], lambda p: C.decimal_value(F.get(p, 1)).isNull()))
     chosen = docs.groupBy("plant_code").agg(F.max("fetched_at").alias("_latest"))
     return parsed.join(chosen, "plant_code").select(
         "plant_code",
@@ -126,7 +126,7 @@ def series_doc_quality(docs: DataFrame) -> DataFrame:
         "has_bom",
         "state",
         F.when(ok, F.size("doc.series")).cast("int").alias("n_series"),
-        F.when(ok, F.coalesce(F.size(first["data"]), F.lit(0))).cast("int").alias("n_points"),
+        F.when(ok, C.array_length(first["data"])).cast("int").alias("n_points"),
         F.when(ok, F.coalesce(non_numeric, F.lit(0))).cast("int").alias("n_non_numeric"),
         (F.col("fetched_at") == F.col("_latest")).alias("chosen"),
     )
