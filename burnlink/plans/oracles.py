@@ -437,6 +437,149 @@ STREAM_LEDGER_STATUS_SQL = f"""WITH {PARSED_CTE}, {LATEST_PRIOR_CTE}
 SELECT plant_code, loc_id AS location_ids, CASE WHEN isnan(r2) THEN NULL ELSE r2 END AS r2, status, run_date
 FROM latest_prior"""
 
+DOC_STATES_CTE = f"""
+distinct_docs AS (
+  SELECT plant_code, fetched_at, ANY_VALUE(body) AS raw, COUNT(*) AS n_copies
+  FROM plant_series_docs GROUP BY plant_code, fetched_at),
+doc_states AS (
+  SELECT plant_code, fetched_at, n_copies, starts_with(raw, chr(65279)) AS has_bom,
+         CASE WHEN starts_with(raw, chr(65279)) THEN substr(raw, 2) ELSE raw END AS body
+  FROM distinct_docs),
+classified AS (
+  SELECT *, CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+                 WHEN json_type(body, '$.series') IS DISTINCT FROM 'ARRAY' OR json_array_length(body, '$.series') = 0
+                 THEN 'no_series' ELSE 'ok' END AS state
+  FROM doc_states)"""
+
+SERIES_DOC_QUALITY_SQL = f"""WITH {DOC_STATES_CTE},
+points AS (
+  SELECT plant_code, fetched_at,
+         COUNT(*) FILTER (WHERE NOT COALESCE(regexp_matches(trim(json_extract_string(e, '$[1]')), {DECIMAL_RE}), false)) AS bad
+  FROM (SELECT plant_code, fetched_at, unnest(CAST(json_extract(body, '$.series[0].data') AS JSON[])) AS e
+        FROM classified WHERE state = 'ok' AND json_type(body, '$.series[0].data') = 'ARRAY')
+  GROUP BY plant_code, fetched_at)
+SELECT c.plant_code, c.fetched_at, c.n_copies, c.has_bom, c.state,
+       CASE WHEN c.state = 'ok' THEN CAST(json_array_length(c.body, '$.series') AS INTEGER) END AS n_series,
+       CASE WHEN c.state = 'ok' THEN CAST(COALESCE(json_array_length(c.body, '$.series[0].data'), 0) AS INTEGER) END AS n_points,
+       CASE WHEN c.state = 'ok' THEN CAST(COALESCE(p.bad, 0) AS INTEGER) END AS n_non_numeric,
+       c.fetched_at = MAX(c.fetched_at) OVER (PARTITION BY c.plant_code) AS chosen
+FROM classified c LEFT JOIN points p USING (plant_code, fetched_at)"""
+
+SERIES_REVISIONS_SQL = f"""WITH {DOC_STATES_CTE},
+ok AS (SELECT * FROM classified WHERE state = 'ok'),
+ends AS (
+  SELECT *, CASE WHEN fetched_at = MIN(fetched_at) OVER (PARTITION BY plant_code) THEN 'old' ELSE 'new' END AS version
+  FROM ok QUALIFY COUNT(*) OVER (PARTITION BY plant_code) >= 2
+           AND (fetched_at = MIN(fetched_at) OVER (PARTITION BY plant_code)
+                OR fetched_at = MAX(fetched_at) OVER (PARTITION BY plant_code))),
+elements AS (
+  SELECT plant_code, version,
+         unnest(CAST(json_extract(body, '$.series[0].data') AS JSON[])) AS elem,
+         generate_subscripts(CAST(json_extract(body, '$.series[0].data') AS JSON[]), 1) AS pos
+  FROM ends WHERE json_type(body, '$.series[0].data') = 'ARRAY'),
+points AS (
+  SELECT plant_code, version, pos,
+         CAST(try_strptime(substr(json_extract_string(elem, '$[0]'), 1, 6), '%Y%m') AS DATE) AS month,
+         CASE WHEN regexp_matches(trim(json_extract_string(elem, '$[1]')), {DECIMAL_RE})
+              THEN TRY_CAST(trim(json_extract_string(elem, '$[1]')) AS DOUBLE) END AS v
+  FROM elements),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY plant_code, version, month ORDER BY pos) AS rn
+                 FROM points WHERE month IS NOT NULL) WHERE rn = 1),
+wide AS (
+  SELECT plant_code, month, MAX(v) FILTER (WHERE version = 'old') AS old_value,
+         MAX(v) FILTER (WHERE version = 'new') AS new_value
+  FROM firsts GROUP BY plant_code, month)
+SELECT * FROM wide WHERE old_value IS DISTINCT FROM new_value"""
+
+PLANT_SERIES_GAPS_SQL = f"""WITH {REPORTED_CTE},
+window_months AS (
+  SELECT CAST(m AS DATE) AS month FROM range(DATE '2014-01-01', DATE '2018-06-01', INTERVAL 1 MONTH) t(m)),
+grid AS (
+  SELECT p.plant_code, w.month, r.month IS NULL AS missing, r.month IS NOT NULL AND r.reported IS NULL AS is_null
+  FROM (SELECT DISTINCT plant_code FROM reported) p CROSS JOIN window_months w
+  LEFT JOIN reported r ON r.plant_code = p.plant_code AND r.month = w.month)
+SELECT plant_code, CAST(COUNT(*) FILTER (WHERE missing) AS INTEGER) AS n_missing,
+       CAST(COUNT(*) FILTER (WHERE is_null) AS INTEGER) AS n_null,
+       MIN(month) FILTER (WHERE missing OR is_null) AS first_gap
+FROM grid GROUP BY plant_code"""
+
+LEDGER_TEXT_LINES_SQL = f"""WITH {PLANTS_SCORED_CTE}, {PARSED_CTE},
+outcomes AS (
+  SELECT s.plant_code, l.location_ids, s.r2, {STATUS} AS status
+  FROM scores s JOIN locsets l USING (plant_code)
+  WHERE s.plant_code NOT IN (SELECT plant_code FROM valid_lines))
+SELECT plant_code,
+       CASE status WHEN 'good' THEN 'confirmed' WHEN 'bad' THEN 'issues' ELSE 'undefined' END AS log_name,
+       'loc_id : ' || location_ids || ' | plant_code : ' || CAST(plant_code AS VARCHAR) || ' | R2 : ' ||
+       COALESCE(printf('%.4f', r2), 'undefined') || ' | date_att: 2020-01-31' AS line
+FROM outcomes WHERE status IN ('good', 'bad', 'N/A')"""
+
+LEAVE_ONE_OUT_R2_SQL = f"""WITH {PLANTS_SCORED_CTE},
+plant_locs AS (SELECT DISTINCT plant_code, location_id FROM master),
+multi AS (SELECT plant_code FROM plant_locs GROUP BY plant_code HAVING COUNT(*) >= 2),
+dropped AS (SELECT p.plant_code, p.location_id AS dropped_location_id FROM plant_locs p JOIN multi USING (plant_code)),
+rest AS (
+  SELECT d.plant_code, d.dropped_location_id, m.month, CAST(SUM(m.nominated) AS BIGINT) AS nominated
+  FROM dropped d JOIN master m ON m.plant_code = d.plant_code AND m.location_id <> d.dropped_location_id
+  GROUP BY 1, 2, 3),
+rest_aligned AS (
+  SELECT x.plant_code, x.dropped_location_id, x.month, r.reported, x.nominated
+  FROM rest x JOIN reported r ON r.plant_code = x.plant_code AND r.month = x.month WHERE x.nominated IS NOT NULL),
+{score_cte("loo", "rest_aligned", "plant_code, dropped_location_id", "dropped").strip()}
+SELECT l.plant_code, l.dropped_location_id, l.n_months, l.r2, s.r2 AS r2_all
+FROM loo l JOIN scores s USING (plant_code)"""
+
+RESCORE_CHANGED_MAPPINGS_SQL = f"""WITH {PLANTS_SCORED_CTE}, {PARSED_CTE}, {LATEST_PRIOR_CTE},
+prior AS (
+  SELECT plant_code, loc_id, list_sort(list_distinct(list_transform(string_split(loc_id, ';'),
+         lambda x: CASE WHEN regexp_matches(trim(x), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(x) AS BIGINT) END))) AS p
+  FROM latest_prior),
+cur AS (SELECT plant_code, list_sort(list_distinct(list(location_id))) AS c FROM master GROUP BY plant_code)
+SELECT s.plant_code, prior.loc_id AS prior_location_ids, l.location_ids, s.n_months, s.r2, {STATUS} AS status,
+       {RUN_DATE} AS run_date
+FROM prior JOIN cur USING (plant_code) JOIN scores s USING (plant_code) JOIN locsets l USING (plant_code)
+WHERE prior.p IS DISTINCT FROM cur.c"""
+
+LEDGER_SCORE_DRIFT_SQL = f"""WITH {PLANTS_SCORED_CTE}, {PARSED_CTE}, {LATEST_PRIOR_CTE},
+cur AS (SELECT plant_code, r2 AS current_r2, {STATUS} AS current_status FROM scores)
+SELECT p.plant_code, p.r2 AS prior_r2, p.status AS prior_status, c.current_r2, c.current_status,
+       c.current_r2 - p.r2 AS delta, p.status <> c.current_status AS changed
+FROM latest_prior p JOIN cur c USING (plant_code)"""
+
+CANDIDATE_LOCATION_SEARCH_SQL = f"""WITH {MASTER_CTE}, {REPORTED_CTE},
+loc_series AS (
+  SELECT lr.location_id, CAST(date_trunc('month', n.gas_day) AS DATE) AS month,
+         SUM(-(n.scheduled + n.no_notice) * r.sign) AS value
+  FROM nominations n JOIN location_roles lr ON n.location_role_id = lr.location_role_id
+  JOIN roles r ON lr.role_id = r.role_id WHERE n.{WINDOW} GROUP BY 1, 2),
+own AS (SELECT DISTINCT plant_code, location_id FROM master),
+plant_pipes AS (SELECT DISTINCT o.plant_code, l.pipeline_id FROM own o JOIN locations l USING (location_id)),
+cands AS (
+  SELECT DISTINCT pp.plant_code, l.location_id FROM plant_pipes pp JOIN locations l USING (pipeline_id)
+  WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.plant_code = pp.plant_code AND o.location_id = l.location_id)),
+cand_aligned AS (
+  SELECT c.plant_code, c.location_id, s.month, r.reported, s.value
+  FROM cands c JOIN loc_series s USING (location_id)
+  JOIN reported r ON r.plant_code = c.plant_code AND r.month = s.month WHERE s.value IS NOT NULL),
+{score_cte("cs", "cand_aligned", "plant_code, location_id", "(SELECT DISTINCT plant_code, location_id FROM cand_aligned)", "value").strip()},
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY plant_code ORDER BY r2 DESC, location_id) AS INTEGER) AS rank
+  FROM cs WHERE r2 IS NOT NULL)
+SELECT plant_code, rank, location_id, n_months, r2 FROM ranked WHERE rank <= 5"""
+
+RECONCILIATION_OUTLIERS_SQL = f"""WITH {PLANTS_SCORED_CTE},
+fit AS (SELECT plant_code, regr_slope(CAST(nominated AS DOUBLE), reported) AS slope,
+               regr_intercept(CAST(nominated AS DOUBLE), reported) AS intercept,
+               MIN(reported) AS mnx, MAX(reported) AS mxx FROM aligned GROUP BY plant_code),
+ok AS (SELECT s.plant_code, s.n_months, f.slope, f.intercept FROM scores s JOIN fit f USING (plant_code)
+       WHERE s.r2 IS NOT NULL AND s.n_months >= 3 AND f.mnx < f.mxx),
+res AS (SELECT a.plant_code, a.month, a.reported, a.nominated,
+               a.nominated - (o.slope * a.reported + o.intercept) AS residual, o.n_months
+        FROM aligned a JOIN ok o USING (plant_code)),
+sd AS (SELECT *, sqrt(SUM(residual * residual) OVER (PARTITION BY plant_code) / (n_months - 2)) AS s FROM res)
+SELECT plant_code, month, reported, nominated, residual, residual / s AS z FROM sd WHERE s > 0 AND abs(residual) > 3 * s"""
+
 ORACLE_SQL = {
     "build_master": BUILD_MASTER_SQL,
     "location_plant_map": LOCATION_PLANT_MAP_SQL,
@@ -487,4 +630,13 @@ ORACLE_SQL = {
     "stream_daily_location_volume": STREAM_DAILY_LOCATION_VOLUME_SQL,
     "stream_attribution_updates": STREAM_ATTRIBUTION_UPDATES_SQL,
     "stream_ledger_status": STREAM_LEDGER_STATUS_SQL,
+    "series_doc_quality": SERIES_DOC_QUALITY_SQL,
+    "series_revisions": SERIES_REVISIONS_SQL,
+    "plant_series_gaps": PLANT_SERIES_GAPS_SQL,
+    "ledger_text_lines": LEDGER_TEXT_LINES_SQL,
+    "leave_one_out_r2": LEAVE_ONE_OUT_R2_SQL,
+    "rescore_changed_mappings": RESCORE_CHANGED_MAPPINGS_SQL,
+    "ledger_score_drift": LEDGER_SCORE_DRIFT_SQL,
+    "candidate_location_search": CANDIDATE_LOCATION_SEARCH_SQL,
+    "reconciliation_outliers": RECONCILIATION_OUTLIERS_SQL,
 }
