@@ -196,3 +196,11 @@ def ledger_score_drift(master: DataFrame, reported: DataFrame, parsed: DataFrame
     )
 
 
+
+
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Run summary: plants per (run_date, status), with the share of the run they make up."""
+    per = outcomes.groupBy("run_date", "status").agg(F.count(F.lit(1)).alias("n_plants"))
+    from pyspark.sql import Window
+
+    return per.withColumn("share", F.col("n_plants") / F.sum("n_plants").over(Window.partitionBy("run_date")))

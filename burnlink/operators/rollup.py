@@ -223,3 +223,25 @@ def shared_locations(mapping: DataFrame) -> DataFrame:
         )
         .where(F.size("plant_codes") >= 2)
     )
+
+
+def plant_code_conflicts(plants: DataFrame, location_plants: DataFrame) -> DataFrame:
+    """Plant codes shared by two or more plant ids, whose volumes merge into one plant in every rollup.
+
+    One row per shared code: the sorted plant ids, and the distinct locations and bridge rows behind them.
+    """
+    shared = (
+        plants.groupBy("plant_code")
+        .agg(F.array_sort(F.collect_set("plant_id")).alias("plant_ids"))
+        .where(F.size("plant_ids") >= 2)
+    )
+    ids = shared.select("plant_code", F.explode("plant_ids").alias("plant_id"))
+    bridge = location_plants.select("plant_id", "location_id").join(ids, "plant_id").groupBy("plant_code").agg(
+        F.count_distinct("location_id").alias("n_locations"), F.count(F.lit(1)).alias("n_bridge_rows")
+    )
+    return shared.join(bridge, "plant_code", "left").select(
+        "plant_code",
+        "plant_ids",
+        F.coalesce("n_locations", F.lit(0)).alias("n_locations"),
+        F.coalesce("n_bridge_rows", F.lit(0)).alias("n_bridge_rows"),
+    )

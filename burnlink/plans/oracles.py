@@ -580,6 +580,34 @@ res AS (SELECT a.plant_code, a.month, a.reported, a.nominated,
 sd AS (SELECT *, sqrt(SUM(residual * residual) OVER (PARTITION BY plant_code) / (n_months - 2)) AS s FROM res)
 SELECT plant_code, month, reported, nominated, residual, residual / s AS z FROM sd WHERE s > 0 AND abs(residual) > 3 * s"""
 
+LATEST_READABLE_SERIES_SQL = f"""WITH {DOC_STATES_CTE},
+chosen AS (SELECT * FROM classified WHERE state = 'ok' QUALIFY fetched_at = MAX(fetched_at) OVER (PARTITION BY plant_code)),
+elements AS (
+  SELECT plant_code, fetched_at,
+         unnest(CAST(json_extract(body, '$.series[0].data') AS JSON[])) AS elem,
+         generate_subscripts(CAST(json_extract(body, '$.series[0].data') AS JSON[]), 1) AS pos
+  FROM chosen WHERE json_type(body, '$.series[0].data') = 'ARRAY'),
+points AS (
+  SELECT plant_code, fetched_at, pos,
+         CAST(try_strptime(substr(json_extract_string(elem, '$[0]'), 1, 6), '%Y%m') AS DATE) AS month,
+         CASE WHEN regexp_matches(trim(json_extract_string(elem, '$[1]')), {DECIMAL_RE})
+              THEN TRY_CAST(trim(json_extract_string(elem, '$[1]')) AS DOUBLE) END AS reported
+  FROM elements)
+SELECT plant_code, month, reported, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY plant_code, month ORDER BY pos) AS rn FROM points WHERE month IS NOT NULL)
+WHERE rn = 1"""
+
+PLANT_CODE_CONFLICTS_SQL = """WITH shared AS (
+  SELECT plant_code, list_sort(list_distinct(list(plant_id))) AS plant_ids FROM plants GROUP BY plant_code
+  HAVING COUNT(DISTINCT plant_id) >= 2)
+SELECT s.plant_code, s.plant_ids, COUNT(DISTINCT lp.location_id) AS n_locations, COUNT(lp.plant_id) AS n_bridge_rows
+FROM shared s LEFT JOIN location_plants lp ON list_contains(s.plant_ids, lp.plant_id)
+GROUP BY s.plant_code, s.plant_ids"""
+
+OUTCOME_COUNTS_SQL = f"""WITH {PLANTS_SCORED_CTE},
+per AS (SELECT {RUN_DATE} AS run_date, {STATUS} AS status, COUNT(*) AS n_plants FROM scores GROUP BY 1, 2)
+SELECT run_date, status, n_plants, n_plants / SUM(n_plants) OVER (PARTITION BY run_date) AS share FROM per"""
+
 ORACLE_SQL = {
     "build_master": BUILD_MASTER_SQL,
     "location_plant_map": LOCATION_PLANT_MAP_SQL,
@@ -639,4 +667,7 @@ ORACLE_SQL = {
     "ledger_score_drift": LEDGER_SCORE_DRIFT_SQL,
     "candidate_location_search": CANDIDATE_LOCATION_SEARCH_SQL,
     "reconciliation_outliers": RECONCILIATION_OUTLIERS_SQL,
+    "latest_readable_series": LATEST_READABLE_SERIES_SQL,
+    "plant_code_conflicts": PLANT_CODE_CONFLICTS_SQL,
+    "outcome_counts": OUTCOME_COUNTS_SQL,
 }

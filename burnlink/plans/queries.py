@@ -463,3 +463,23 @@ def stream_attribution_updates(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_ledger_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current verdict per plant from the ledger lines followed as a stream."""
     return ST.stream_ledger_status(spark, tables_dir)
+
+
+# ---- further reports -------------------------------------------------------------
+
+
+def latest_readable_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported burn from each plant's newest readable document, falling back past unreadable fetches."""
+    return SD.latest_readable_series(Tables(spark, tables_dir).plant_series_docs)
+
+
+def plant_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant codes shared by several plant ids."""
+    t = Tables(spark, tables_dir)
+    return R.plant_code_conflicts(t.plants, t.location_plants)
+
+
+def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plants per verdict of a scoring run with an empty ledger, and their share of the run."""
+    t = Tables(spark, tables_dir)
+    return LG.outcome_counts(SC.outcomes(_master(t), _reported(t), DEFAULT_RUN_DATE))

@@ -194,3 +194,29 @@ def reported_gaps(reported: DataFrame, start=config.WINDOW_START, end=config.WIN
         F.size(F.array_distinct(nulls)).cast("int").alias("n_null"),
         F.array_min(gaps).alias("first_gap"),
     )
+
+
+def latest_readable_series(docs: DataFrame) -> DataFrame:
+    """Monthly reported burn from each plant's latest *readable* document.
+
+    Unlike `load_series_docs`, a plant whose latest fetch is cut off or carries
+    an error object falls back to its newest earlier fetch that parses with a
+    non-empty series.  Output adds the fetched_at the rows come from.
+    """
+    distinct = docs.groupBy("plant_code", "fetched_at").agg(F.first("body").alias("body"))
+    ok = parse_documents(distinct).where(F.col("state") == "ok")
+    newest = ok.groupBy("plant_code").agg(F.max("fetched_at").alias("fetched_at"))
+    chosen = ok.join(newest, ["plant_code", "fetched_at"])
+    first = F.get(F.col("doc.series"), 0)
+    points = (
+        chosen.select("plant_code", "fetched_at", F.posexplode(first["data"]).alias("pos", "pair"))
+        .select(
+            "plant_code",
+            "fetched_at",
+            "pos",
+            C.parse_period(F.get(F.col("pair"), 0)).alias("month"),
+            C.decimal_value(F.get(F.col("pair"), 1)).alias("reported"),
+        )
+        .where(F.col("month").isNotNull())
+    )
+    return first_per_month(points, keys=("plant_code", "fetched_at")).select("plant_code", "month", "reported", "fetched_at")
