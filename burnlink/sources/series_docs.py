@@ -30,15 +30,16 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         "*",
         F.col("body").startswith(C.BYTE_ORDER_MARK).alias("has_bom"),
         F.from_json(text, schemas.SERIES_DOC, _JSON_OPTIONS).alias("doc"),
-        F.try_parse_json(text).isNull().alias("_syntax_error"),
     )
     series = F.col("doc.series")
+    # The syntax-only parse runs only for the few bodies the schema parse rejects.
+    corrupt = F.col("doc._corrupt_record").isNotNull()
     return parsed.withColumn(
         "state",
-        F.when(F.col("doc._corrupt_record").isNotNull() & F.col("_syntax_error"), F.lit("invalid_json"))
+        F.when(corrupt & F.try_parse_json(text).isNull(), F.lit("invalid_json"))
         .when(series.isNull() | (F.size(series) == 0), F.lit("no_series"))
         .otherwise(F.lit("ok")),
-    ).drop("_syntax_error")
+    )
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
