@@ -2,56 +2,122 @@
 
 A stream of new input rows (nominations, ledger lines) is processed with
 ``foreachBatch``.  Each micro-batch is an ordinary DataFrame, so it gets the
-same pre-aggregating, AQE-planned joins as the batch jobs; its result is
-merged into the previous state and written as that batch's state version
-(`sources.store.BatchStore`).  Spark's checkpoint records which input files
-form each batch; a batch replayed after a restart finds its state already
-written and is skipped, so no row is lost or counted twice.  Late rows simply
-update older months: the merge is a sum (or max), which does not care when a
-row arrives.
+same pre-aggregating, AQE-planned joins as the batch jobs.  A batch writes
+only its *delta* for each state, committed under its batch id
+(`sources.store.BatchStore`); the current state is the merge of the last
+compacted snapshot and the deltas after it.  Merges are associative (sum,
+max, latest-by-batch, append), so late rows simply update older keys, and a
+snapshot every `compact_every` batches keeps reads short.  Spark's checkpoint
+records which input files form each batch; a batch replayed after a restart
+finds its deltas committed and is skipped, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Dict, Optional
+from typing import Callable, Dict, Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burnlink.sources.store import BatchStore
 
-# A step maps (micro-batch rows, previous states by name) to new states by name.
-Step = Callable[[DataFrame, Dict[str, Optional[DataFrame]]], Dict[str, DataFrame]]
-
-# Name of the state written last; a batch counts as done once it is committed.
+# Name of the state written last; a batch counts as done once its delta is committed.
 DONE_STATE = "state"
 
+MERGES = ("sum", "max", "latest", "append")
 
-class IncrementalJob:
-    """Folds micro-batches into named state tables under `state_root`."""
 
-    def __init__(self, spark: SparkSession, state_root: str, names, step: Step):
+class DeltaState:
+    """A keyed table kept as per-batch deltas plus periodic snapshots."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], merge: str, compact_every: int = 20):
+        if merge not in MERGES:
+            raise ValueError(f"merge must be one of {MERGES}")
         self.spark = spark
-        self.names = list(names)
-        if DONE_STATE not in self.names:
+        self.keys = list(keys)
+        self.merge = merge
+        self.compact_every = compact_every
+        self.deltas = BatchStore(spark, f"{root.rstrip('/')}/deltas")
+        self.snapshots = BatchStore(spark, f"{root.rstrip('/')}/snapshots")
+
+    def has(self, batch_id: int) -> bool:
+        return self.deltas.has(batch_id)
+
+    def write(self, batch_id: int, delta: DataFrame) -> None:
+        self.deltas.write(batch_id, delta)
+
+    def _combine(self, parts: list) -> DataFrame:
+        both = parts[0]
+        for p in parts[1:]:
+            both = both.unionByName(p)
+        if self.merge == "append":
+            return both.drop("_batch")
+        values = [c for c in both.columns if c not in self.keys and c != "_batch"]
+        if self.merge == "sum":
+            aggs = [F.sum(c).alias(c) for c in values]
+        elif self.merge == "max":
+            aggs = [F.max(c).alias(c) for c in values]
+        else:
+            aggs = [F.max_by(F.struct(*values), "_batch").alias("_v")]
+        out = both.groupBy(*self.keys).agg(*aggs)
+        if self.merge == "latest":
+            out = out.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return out
+
+    def current(self, upto: Optional[int] = None) -> Optional[DataFrame]:
+        """The merged state after batch `upto` (after every committed batch when None)."""
+        snaps = [i for i in self.snapshots.batch_ids() if upto is None or i <= upto]
+        base_id = max(snaps) if snaps else -1
+        parts = []
+        if snaps:
+            parts.append(self.snapshots.read(base_id).withColumn("_batch", F.lit(base_id).cast("long")))
+        for i in self.deltas.batch_ids():
+            if i > base_id and (upto is None or i <= upto):
+                parts.append(self.deltas.read(i).withColumn("_batch", F.lit(i).cast("long")))
+        return self._combine(parts) if parts else None
+
+    def maybe_compact(self, batch_id: int) -> None:
+        """Write a snapshot of the state after `batch_id` every `compact_every` batches."""
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0 and not self.snapshots.has(batch_id):
+            state = self.current(upto=batch_id)
+            if state is not None:
+                self.snapshots.write(batch_id, state)
+
+
+# A step maps (micro-batch rows, previous states by name) to this batch's deltas by name.
+Step = Callable[[DataFrame, Dict[str, Optional[DataFrame]]], Dict[str, DataFrame]]
+
+
+class IncrementalJob:
+    """Folds micro-batches into named delta states under `state_root`."""
+
+    def __init__(self, spark: SparkSession, state_root: str, states: Dict[str, tuple], step: Step, compact_every: int = 20):
+        if DONE_STATE not in states:
             raise ValueError(f"states must include {DONE_STATE!r}")
-        self.stores = {n: BatchStore(spark, f"{state_root.rstrip('/')}/{n}") for n in self.names}
+        self.spark = spark
+        self.order = [n for n in states if n != DONE_STATE] + [DONE_STATE]
+        self.states = {
+            n: DeltaState(spark, f"{state_root.rstrip('/')}/{n}", keys, merge, compact_every)
+            for n, (keys, merge) in states.items()
+        }
         self.step = step
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch; a batch whose state is already committed is skipped."""
-        if self.stores[DONE_STATE].has(batch_id):
+        """Handle one micro-batch; a batch whose deltas are already committed is skipped."""
+        if self.states[DONE_STATE].has(batch_id):
             return
-        previous = {n: s.latest_before(batch_id) for n, s in self.stores.items()}
-        new = self.step(batch, previous)
-        for n in self.names:
-            if n != DONE_STATE:
-                self.stores[n].write(batch_id, new[n])
-        self.stores[DONE_STATE].write(batch_id, new[DONE_STATE])
+        previous = {n: s.current(upto=batch_id - 1) for n, s in self.states.items()}
+        deltas = self.step(batch, previous)
+        for n in self.order:
+            if not self.states[n].has(batch_id):
+                self.states[n].write(batch_id, deltas[n])
+        for n in self.order:
+            self.states[n].maybe_compact(batch_id)
 
     def current(self, name: str = DONE_STATE) -> Optional[DataFrame]:
-        """The latest committed version of a state."""
-        return self.stores[name].latest()
+        """The current merged state."""
+        return self.states[name].current()
 
     def start(self, stream: DataFrame, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
         """Run the stream; with `available_now`, process what is there in rate-limited batches, then stop."""

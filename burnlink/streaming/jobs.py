@@ -42,12 +42,6 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     )
 
 
-def _merge_sums(previous: Optional[DataFrame], delta: DataFrame, keys, sums) -> DataFrame:
-    """Add `delta` to `previous` by key; NULL partial sums are skipped, all-NULL stays NULL."""
-    both = delta if previous is None else previous.select(*keys, *sums).unionByName(delta.select(*keys, *sums))
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
 # ---- master ------------------------------------------------------------------
 
 
@@ -67,9 +61,9 @@ def master_job(spark: SparkSession, tables_dir: str, state_root: str) -> Increme
     lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
 
     def step(batch, prev):
-        return {"state": _merge_sums(prev["state"], master_delta(batch, lookup), MASTER_KEYS, ["nominated"])}
+        return {"state": master_delta(batch, lookup)}
 
-    return IncrementalJob(spark, state_root, ["state"], step)
+    return IncrementalJob(spark, state_root, {"state": (MASTER_KEYS, "sum")}, step)
 
 
 # ---- late adjustments ----------------------------------------------------------
@@ -100,10 +94,9 @@ def late_adjustments_job(spark: SparkSession, tables_dir: str, state_root: str)
     lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
 
     def step(batch, prev):
-        delta = late_split_delta(batch, lookup)
-        return {"state": _merge_sums(prev["state"], delta, MASTER_KEYS, ["on_time", "late", "n_late"])}
+        return {"state": late_split_delta(batch, lookup)}
 
-    return IncrementalJob(spark, state_root, ["state"], step)
+    return IncrementalJob(spark, state_root, {"state": (MASTER_KEYS, "sum")}, step)
 
 
 # ---- daily location volume -------------------------------------------------------
@@ -128,12 +121,11 @@ def daily_location_job(spark: SparkSession, tables_dir: str, state_root: str, cl
             .agg(F.sum(C.signed("volume")).alias("net"), F.sum("n_rows").alias("n_rows"))
         )
         dropped = rows.where(F.col("_too_late")).groupBy("gas_day").agg(F.count(F.lit(1)).alias("n_dropped"))
-        return {
-            "state": _merge_sums(prev["state"], kept, ["gas_day", "location_id"], ["net", "n_rows"]),
-            "dropped": _merge_sums(prev["dropped"], dropped, ["gas_day"], ["n_dropped"]),
-        }
+        return {"state": kept, "dropped": dropped}
 
-    return IncrementalJob(spark, state_root, ["dropped", "state"], step)
+    return IncrementalJob(
+        spark, state_root, {"dropped": (["gas_day"], "sum"), "state": (["gas_day", "location_id"], "sum")}, step
+    )
 
 
 # ---- attribution updates -----------------------------------------------------------
@@ -149,13 +141,15 @@ def attribution_updates_job(spark: SparkSession, tables_dir: str, state_root: st
 
     def step(batch, prev):
         delta = master_delta(batch, lookup)
-        master = _merge_sums(prev["master"], delta, MASTER_KEYS, ["nominated"])
         touched = delta.select("plant_code").distinct()
-        fresh = SC.classify(SC.plant_scores(master.join(touched, "plant_code", "left_semi"), reported)).select(*SCORE_COLUMNS)
+        master = delta
+        if prev["master"] is not None:
+            earlier = prev["master"].join(touched, "plant_code", "left_semi")
+            master = earlier.unionByName(delta).groupBy(*MASTER_KEYS).agg(F.sum("nominated").alias("nominated"))
+        fresh = SC.classify(SC.plant_scores(master, reported)).select(*SCORE_COLUMNS)
         old = prev["state"]
         if old is None:
             changed = fresh
-            scores = fresh
         else:
             same = (
                 fresh["n_months"].eqNullSafe(old["n_months"])
@@ -163,10 +157,24 @@ def attribution_updates_job(spark: SparkSession, tables_dir: str, state_root: st
                 & fresh["status"].eqNullSafe(old["status"])
             )
             changed = fresh.join(old, (fresh["plant_code"] == old["plant_code"]) & same, "left_anti")
-            scores = old.join(touched, "plant_code", "left_anti").unionByName(fresh)
-        return {"master": master, "changes": changed, "state": scores}
+        # The score state keeps each plant's latest emitted row; a batch's delta is its changed rows.
+        return {"master": delta, "state": changed}
 
-    return IncrementalJob(spark, state_root, ["master", "changes", "state"], step)
+    return IncrementalJob(
+        spark, state_root, {"master": (MASTER_KEYS, "sum"), "state": (["plant_code"], "latest")}, step
+    )
+
+
+def score_changes(job: IncrementalJob) -> Optional[DataFrame]:
+    """Every emitted score row with the batch that emitted it."""
+    store = job.states["state"].deltas
+    parts = [store.read(i).withColumn("batch_id", F.lit(i).cast("long")) for i in store.batch_ids()]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---- ledger status ------------------------------------------------------------------
@@ -188,14 +196,9 @@ def ledger_status_job(spark: SparkSession, state_root: str) -> IncrementalJob:
                 )
             ).alias("line")
         )
-        if prev["state"] is not None:
-            latest = prev["state"].unionByName(latest).groupBy("plant_code").agg(F.max("line").alias("line"))
-        invalid = LT.invalid_lines(parsed, batch)
-        if prev["invalid"] is not None:
-            invalid = prev["invalid"].unionByName(invalid)
-        return {"invalid": invalid, "state": latest}
-
-    return IncrementalJob(spark, state_root, ["invalid", "state"], step)
+        return {"invalid": LT.invalid_lines(parsed, batch), "state": latest}
+
+    return IncrementalJob(spark, state_root, {"invalid": (["log_name", "line_no"], "append"), "state": (["plant_code"], "max")}, step)
 
 
 def ledger_status_view(state: DataFrame) -> DataFrame:

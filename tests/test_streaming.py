@@ -49,7 +49,7 @@ def test_master_stream_with_restart_equals_batch(spark, tables, tmp_dir):
     src = _stream_dir(spark, paths, tmp_dir, 4)
     got = ST.stream_master_monthly(spark, tables, source=src, state_root=state)
     job = ST.master_job(spark, tables, state)
-    assert len(job.stores["state"].batch_ids()) == 4
+    assert len(job.states["state"].deltas.batch_ids()) == 4
     assert diff_rows(spark_rows(got), spark_rows(Q.build_master(spark, tables))) == []
 
 
@@ -92,8 +92,12 @@ def test_attribution_updates_emit_changes_and_end_at_batch_scores(spark, tables,
     got = ST.stream_attribution_updates(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 3), state_root=state)
     scores = Q.plant_r2_scores(spark, tables).join(Q.attribute_plants(spark, tables).select("plant_code"), "plant_code", "left")
     assert got.count() == scores.count()
-    changes = ST.attribution_updates_job(spark, tables, state).stores["changes"].read_all()
+    changes = ST.score_changes(ST.attribution_updates_job(spark, tables, state))
     assert changes.select("plant_code").distinct().count() == got.count()
+    latest = changes.groupBy("plant_code").agg(F.max_by(F.struct("n_months", "r2", "status"), "batch_id").alias("s"))
+    assert diff_rows(spark_rows(latest.select("plant_code", "s.n_months", "s.r2", "s.status")), spark_rows(got)) == []
+    batch = Q.plant_r2_scores(spark, tables).select("plant_code", "n_months", "r2")
+    assert diff_rows(spark_rows(got.select("plant_code", "n_months", "r2")), spark_rows(batch)) == []
 
 
 def test_ledger_stream_side_output(spark, tables, tmp_dir):
@@ -104,3 +108,21 @@ def test_ledger_stream_side_output(spark, tables, tmp_dir):
     parsed = Q.parse_attribution_log(spark, tables)
     assert invalid.count() == parsed.where(~F.col("valid")).count()
     assert got.count() == parsed.where(F.col("valid")).select("plant_code").distinct().count()
+
+
+def test_compacted_state_equals_uncompacted(spark, tables, tmp_dir):
+    from burnlink.streaming.incremental import IncrementalJob
+    from burnlink.operators import rollup as R
+
+    t = Tables(spark, tables)
+    lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
+    job = IncrementalJob(
+        spark, os.path.join(tmp_dir, "s"), {"state": (ST.MASTER_KEYS, "sum")},
+        lambda batch, prev: {"state": ST.master_delta(batch, lookup)}, compact_every=2,
+    )
+    noms = t.nominations
+    years = [(2013, 2015), (2015, 2016), (2016, 2017), (2017, 2019)]
+    for i, (a, b) in enumerate(years):
+        job.process(noms.where((F.col("gas_day") >= dt.date(a, 1, 1)) & (F.col("gas_day") < dt.date(b, 1, 1))), i)
+    assert job.states["state"].snapshots.batch_ids() == [1, 3]
+    assert diff_rows(spark_rows(job.current()), spark_rows(Q.build_master(spark, tables))) == []
