@@ -158,11 +158,21 @@ def _prior_vs_current(master: DataFrame, parsed: DataFrame, how: str) -> DataFra
 
 
 def rescore_changed_mappings(master: DataFrame, reported: DataFrame, parsed: DataFrame, run_date=None) -> DataFrame:
-    """Ledger plants whose master location set differs from the set of their latest line, rescored."""
-    changed = _prior_vs_current(master, parsed, "inner").select("plant_code", "prior_location_ids")
-    fresh = scoring.outcomes(master.join(changed.select("plant_code"), "plant_code", "left_semi"), reported, run_date)
-    return fresh.join(changed, "plant_code").select(
-        "plant_code", "prior_location_ids", "location_ids", "n_months", "r2", "status", "run_date"
+    """Ledger plants whose master location set differs from the set of their latest line, rescored.
+
+    One pass over the master: the outcome already carries the plant's sorted
+    location list, which is compared with the latest line's ids as a set.
+    """
+    prior = latest_prior(parsed).select(
+        "plant_code", F.col("loc_id").alias("prior_location_ids"), F.col("location_ids").alias("_prior_ids")
+    )
+    fresh = scoring.outcomes(master, reported, run_date)
+    prior_set = F.array_join(F.array_sort(F.array_distinct(F.col("_prior_ids"))), ";")
+    has_null = F.exists(F.col("_prior_ids"), lambda x: x.isNull())
+    return (
+        fresh.join(prior, "plant_code")
+        .where(has_null | (prior_set != F.col("location_ids")))
+        .select("plant_code", "prior_location_ids", "location_ids", "n_months", "r2", "status", "run_date")
     )
 
 

@@ -185,85 +185,108 @@ def location_r2_scores(master: DataFrame, reported: DataFrame) -> DataFrame:
     return S.finish_scores(agg).select("plant_code", "location_id", "n_months", "r2")
 
 
+def _plant_month_values(master: DataFrame) -> DataFrame:
+    """Per (plant_code, month): total and count of non-NULL values, a location -> value map, and the
+    plant's ascending location list (a window over the plant's months, at most one row per month)."""
+    from pyspark.sql import Window
+
+    pm = master.groupBy("plant_code", "month").agg(
+        F.sum("nominated").alias("_total"),
+        F.count("nominated").alias("_n_values"),
+        F.map_from_entries(F.collect_list(F.struct("location_id", "nominated"))).alias("_vals"),
+    )
+    w = Window.partitionBy("plant_code")
+    locs = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("_vals")).over(w))))
+    return pm.withColumn("_locs", locs)
+
+
+def _with_reported(rows: DataFrame, reported: DataFrame) -> DataFrame:
+    rep = reported.select("plant_code", "month", "reported", F.lit(True).alias("_has_rep"))
+    return rows.join(rep, ["plant_code", "month"], "left")
+
+
 def leave_one_out_r2(master: DataFrame, reported: DataFrame) -> DataFrame:
     """For plants with two or more locations: the score with each location left out in turn.
 
-    The series without location d is the plant's monthly total minus d's value,
-    with a count of the remaining non-NULL values to tell a zero sum from a
-    NULL one, so no subset series is rebuilt from scratch.
+    One pass: each plant month is expanded to one row per left-out location
+    (plus one row with nothing left out, which gives r2_all); the series
+    without location d is the month's total minus d's value, with a count of
+    the remaining non-NULL values to tell a zero sum from a NULL one.
     """
-    totals = master.groupBy("plant_code", "month").agg(
-        F.sum("nominated").alias("_total"), F.count("nominated").alias("_n_values")
-    )
-    locs = master.select("plant_code", "location_id").distinct()
-    multi = locs.groupBy("plant_code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("plant_code")
-    dropped = locs.join(multi, "plant_code").withColumnRenamed("location_id", "dropped_location_id")
-    own = master.select(
-        "plant_code", F.col("location_id").alias("dropped_location_id"), "month", F.col("nominated").alias("_own")
+    from pyspark.sql import Window
+
+    pm = _plant_month_values(master).where(F.size("_locs") >= 2)
+    rows = pm.select(
+        "plant_code",
+        "month",
+        "_total",
+        "_n_values",
+        "_vals",
+        F.explode(F.concat(F.array(F.lit(None).cast("bigint")), F.col("_locs"))).alias("dropped_location_id"),
     )
-    rest = (
-        dropped.join(totals, "plant_code")
-        .join(own, ["plant_code", "dropped_location_id", "month"], "left")
-        .select(
-            "plant_code",
-            "dropped_location_id",
-            "month",
-            F.when(
-                F.col("_n_values") - F.col("_own").isNotNull().cast("long") > 0,
-                F.col("_total") - F.coalesce(F.col("_own"), F.lit(0)),
-            ).alias("nominated"),
-        )
+    own = F.when(F.col("dropped_location_id").isNotNull(), F.try_element_at("_vals", F.col("dropped_location_id")))
+    rest = rows.select(
+        "plant_code",
+        "month",
+        "dropped_location_id",
+        F.when(
+            F.col("_n_values") - own.isNotNull().cast("long") > 0, F.col("_total") - F.coalesce(own, F.lit(0))
+        ).alias("nominated"),
     )
+    joined = _with_reported(rest, reported)
+    aligned = F.col("nominated").isNotNull() & F.col("_has_rep").isNotNull()
     keys = ["plant_code", "dropped_location_id"]
-    agg = score_groups(aligned_series(rest, reported, keys=keys), keys)
-    scored = attach_scores(dropped, agg, keys)
-    r2_all = plant_scores(master, reported).select("plant_code", F.col("r2").alias("r2_all"))
-    return scored.join(r2_all, "plant_code").select(*keys, "n_months", "r2", "r2_all")
+    scored = S.finish_scores(joined.groupBy(*keys).agg(*S.score_aggregates("reported", "nominated", where=aligned)))
+    w = Window.partitionBy("plant_code")
+    return (
+        scored.withColumn("r2_all", F.max(F.when(F.col("dropped_location_id").isNull(), F.col("r2"))).over(w))
+        .where(F.col("dropped_location_id").isNotNull())
+        .select(*keys, "n_months", "r2", "r2_all")
+    )
 
 
 def best_location_subset(master: DataFrame, reported: DataFrame) -> DataFrame:
     """The subset of each plant's locations whose summed series scores best, over every non-empty subset.
 
     Locations are numbered 0..L-1 per plant in ascending id order and a subset
-    is a bit mask.  Each location-month row is expanded to exactly the masks
-    that contain it (2^(L-1) of them) with a generator, so no join pairs
-    subsets with locations; the work is exact and exponential in L only.
+    is a bit mask.  Each plant month is expanded to its 2^L - 1 masks and the
+    masked sum is computed in place from the month's location -> value map, so
+    no join pairs subsets with locations; the work is exact and exponential in
+    L only.  The full mask is the plant's own series and gives r2_all.
     """
-    from pyspark.sql import Window
-
-    locs = master.select("plant_code", "location_id").distinct()
-    ranked = locs.select(
-        "plant_code",
-        "location_id",
-        (F.row_number().over(Window.partitionBy("plant_code").orderBy("location_id")) - 1).alias("_bit"),
-        F.count(F.lit(1)).over(Window.partitionBy("plant_code")).alias("_L"),
+    pm = _plant_month_values(master).withColumn("_L", F.size("_locs"))
+    masks = F.expr("sequence(1L, shiftleft(1L, _L) - 1L)")
+    value = F.expr(
+        "aggregate(sequence(0, _L - 1), named_struct('s', CAST(0 AS BIGINT), 'n', 0), "
+        "(acc, i) -> CASE WHEN (shiftright(mask, i) & 1L) = 1L AND try_element_at(_vals, _locs[i]) IS NOT NULL "
+        "THEN named_struct('s', acc.s + try_element_at(_vals, _locs[i]), 'n', acc.n + 1) ELSE acc END, "
+        "acc -> CASE WHEN acc.n > 0 THEN acc.s END)"
     )
-    rows = master.join(ranked, ["plant_code", "location_id"])
-    # k runs over 0 .. 2^(L-1) - 1; inserting bit b into k gives every mask that contains location b.
-    with_bit = F.expr(
-        "transform(sequence(0L, shiftleft(1L, _L - 1) - 1L), "
-        "k -> shiftleft(shiftright(k, _bit), _bit + 1) | shiftleft(1L, _bit) | (k & (shiftleft(1L, _bit) - 1L)))"
+    rows = pm.select("plant_code", "month", "_vals", "_locs", "_L", F.explode(masks).alias("mask")).select(
+        "plant_code", "month", "mask", "_L", "_locs", value.alias("nominated")
     )
-    expanded = rows.select("plant_code", "month", "nominated", F.explode(with_bit).alias("mask"))
-    subset_monthly = expanded.groupBy("plant_code", "mask", "month").agg(F.sum("nominated").alias("nominated"))
+    joined = _with_reported(rows, reported)
+    aligned = F.col("nominated").isNotNull() & F.col("_has_rep").isNotNull()
     keys = ["plant_code", "mask"]
-    scored = S.finish_scores(score_groups(aligned_series(subset_monthly, reported, keys=keys), keys)).where(
-        F.col("r2").isNotNull()
+    per_mask = joined.groupBy(*keys).agg(
+        F.first("_L").alias("_L"),
+        F.first("_locs").alias("_locs"),
+        *S.score_aggregates("reported", "nominated", where=aligned),
     )
-    # Each scored subset's ids come from the plant's sorted id list and the mask bits.
-    id_lists = locs.groupBy("plant_code").agg(F.array_sort(F.collect_list("location_id")).alias("_all"))
-    ids = scored.select("plant_code", "mask").join(id_lists, "plant_code").select(
-        "plant_code",
-        "mask",
-        F.expr("filter(_all, (x, i) -> (shiftright(mask, i) & 1L) = 1L)").alias("_ids"),
+    scored = S.finish_scores(per_mask).withColumn(
+        "_ids", F.expr("filter(_locs, (x, i) -> (shiftright(mask, i) & 1L) = 1L)")
     )
-    best = (
-        scored.join(ids, keys)
-        .groupBy("plant_code")
-        .agg(F.min(F.struct((-F.col("r2")).alias("neg"), F.size("_ids").alias("n"), F.col("_ids"), "n_months", "r2")).alias("b"))
+    full = F.col("mask") == F.expr("shiftleft(1L, _L) - 1L")
+    best = scored.groupBy("plant_code").agg(
+        F.min(
+            F.when(
+                F.col("r2").isNotNull(),
+                F.struct((-F.col("r2")).alias("neg"), F.size("_ids").alias("n"), F.col("_ids"), "n_months", "r2"),
+            )
+        ).alias("b"),
+        F.max(F.when(full, F.col("r2"))).alias("r2_all"),
     )
-    r2_all = plant_scores(master, reported).select("plant_code", F.col("r2").alias("r2_all"))
-    return best.join(r2_all, "plant_code").select(
+    return best.where(F.col("b").isNotNull()).select(
         "plant_code",
         F.array_join(F.col("b._ids"), ";").alias("location_ids"),
         F.col("b.n").cast("int").alias("n_locations"),
