@@ -149,6 +149,11 @@ def plant_monthly_scheduled(
     )
 
 
+def plant_slice(master: DataFrame, plant_codes) -> DataFrame:
+    """The (month, location_id, nominated) rows of the given plants, a filter Parquet can push down."""
+    return master.where(F.col("plant_code").isin(list(plant_codes))).select("plant_code", "month", "location_id", "nominated")
+
+
 def plant_monthly_nominated(master: DataFrame) -> DataFrame:
     """One nominated total per (plant_code, month) over the plant's locations, with their count."""
     return master.groupBy("plant_code", "month").agg(

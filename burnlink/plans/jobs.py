@@ -56,6 +56,13 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.where(F.col("month").isNotNull() & F.col("plant_code").isNotNull())
 
 
+def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A results report written by `consolidate_results_job`; loc_id and R2 stay text as written."""
+    schema = "date_attr date, plant_code long, loc_id string, R2 string, status string"
+    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return df.where(F.col("plant_code").isNotNull()).withColumnRenamed("R2", "r2")
+
+
 def ordered_master_export_job(spark: SparkSession, tables_dir: str, export_root: str) -> str:
     """One CSV with header month,location_id,plant_code,nominated, ordered by plant, location, month."""
     t = Tables(spark, tables_dir)

@@ -86,3 +86,20 @@ def with_ledger_line(outcomes: DataFrame) -> DataFrame:
 def render_ledger_lines(outcomes: DataFrame) -> DataFrame:
     """Outcomes with status good, bad or N/A as (plant_code, log_name, line); unscored ones are not logged."""
     return with_ledger_line(outcomes).select("plant_code", "log_name", "line")
+
+
+def read_log_files(spark, paths) -> DataFrame:
+    """Ledger text files as (log_name, line_no, line) rows, ready for `parse_attribution_log`.
+
+    The log name is the file's base name without extension (``confirmed.txt`` ->
+    ``confirmed``) and line_no its 1-based line position.  Each file is read
+    whole so that positions are exact; large histories belong in the Parquet
+    ledger, which the scoring jobs append to.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^([^.]*)", 1).alias("log_name"), "value"
+    )
+    lines = files.select(
+        "log_name", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line")
+    )
+    return lines.select("log_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

@@ -90,3 +90,29 @@ def test_quarantines(spark, data_root, tmp_dir):
     assert lines.count() == Q.parse_attribution_log(spark, tables).where(~F.col("valid")).count()
     roles = spark.read.parquet(J.quarantine_unknown_roles_job(spark, tables, os.path.join(tmp_dir, "qr")))
     assert roles.count() == Q.nomination_quality_report(spark, tables).agg(F.sum("n_unknown_role")).collect()[0][0]
+
+
+def test_text_logs_and_results_csv_round_trip(spark, data_root, tmp_dir):
+    from burnlink.sources import ledger_text as LT
+
+    tables = os.path.join(data_root, "sf0.01")
+    log = Q.parse_attribution_log(spark, tables)
+    # Write the logs as plain text files, one per log, then read them back by file name and position.
+    for name in ("confirmed", "issues", "undefined"):
+        rows = spark.read.parquet(os.path.join(tables, "attribution_log.parquet")).where(F.col("log_name") == name).orderBy("line_no")
+        with open(os.path.join(tmp_dir, f"{name}.txt"), "w") as f:
+            for r in rows.collect():
+                f.write(r["line"] + "\n")
+    back = LT.parse_attribution_log(LT.read_log_files(spark, os.path.join(tmp_dir, "*.txt"))).drop("loc_id")
+    original = spark.read.parquet(os.path.join(tables, "attribution_log.parquet"))
+    # Line numbers in the table may have gaps; compare by the order within each log.
+    from pyspark.sql import Window
+
+    renum = original.withColumn("line_no", F.row_number().over(Window.partitionBy("log_name").orderBy("line_no")).cast("long"))
+    from burnlink.sources.ledger_text import parse_attribution_log
+
+    assert back.exceptAll(parse_attribution_log(renum).drop("loc_id")).count() == 0
+    assert back.count() == log.count()
+    report = J.consolidate_results_job(spark, tables, os.path.join(tmp_dir, "report"))
+    results = J.read_results_csv(spark, report)
+    assert results.count() == Q.consolidate_results(spark, tables).count()
