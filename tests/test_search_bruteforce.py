@@ -106,3 +106,26 @@ def test_lagged_scores(spark, network):
             n, r2, _ = BF.score(pairs)
             assert got[(code, lag)][0] == n
             assert (r2 is None and got[(code, lag)][1] is None) or got[(code, lag)][1] == pytest.approx(r2, rel=1e-9, abs=1e-12)
+
+
+def test_long_chain_needs_few_rounds(spark):
+    from pyspark.sql import functions as F
+
+    from burnlink.operators import network as NW
+
+    # Invented chain: plant i shares location i with plant i + 1, for 300 plants.
+    rows = [(loc, code) for code in range(1, 301) for loc in (code - 1, code) if loc >= 1]
+    mapping = spark.createDataFrame(rows, "location_id long, plant_code long")
+    from burnlink.session import reliable_checkpoint
+
+    cut = reliable_checkpoint(spark)
+    rounds = []
+
+    def counting(df):
+        rounds.append(1)
+        return cut(df)
+
+    got = NW.location_plant_components(mapping, checkpoint=counting).collect()
+    assert {r["component_id"] for r in got} == {1}
+    assert {r["n_plants"] for r in got} == {300} and {r["n_locations"] for r in got} == {300}
+    assert len(rounds) <= 40, len(rounds)
