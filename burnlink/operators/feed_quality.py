@@ -56,8 +56,10 @@ def nomination_quality_report(nominations: DataFrame, location_roles: DataFrame)
 
 
 def unknown_role_rows(nominations: DataFrame, location_roles: DataFrame) -> DataFrame:
-    """Quarantine: nomination rows whose location_role_id has no location_roles row."""
-    return nominations.join(location_roles.select("location_role_id"), "location_role_id", "left_anti")
+    """Quarantine: nomination rows whose location_role_id has no location_roles row (hot roles salted)."""
+    from burnlink.operators.skew import join_dimension
+
+    return join_dimension(nominations, location_roles.select("location_role_id").distinct(), "location_role_id", "left_anti")
 
 
 def late_nominations(nominations: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ per task and month instead of millions, and the join afterwards sees a table
 the size of roles x months.  Multiplying by the role sign and fanning out over
 repeated bridge rows distributes over the sum, so the result equals joining
 row by row first.  Only the row-level star join keeps one output row per
-nomination; there AQE's skew-join split handles a hot role.
+nomination; there the hot roles are salted (`operators.skew`) unless the mapping
+side is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -114,11 +115,12 @@ def nomination_star_join(
     nominations, location_roles, roles, location_plants, plants, start=config.WINDOW_START, end=config.WINDOW_END
 ) -> DataFrame:
     """Row-level nominations in the window, enriched with location, role sign and plant, both signed measures."""
+    from burnlink.operators.skew import join_dimension
+
     lookup = mapping_lookup(location_roles, roles, location_plants, plants)
+    rows = in_window(nominations, start, end).select("gas_day", "location_role_id", "scheduled", "no_notice")
     return (
-        in_window(nominations, start, end)
-        .select("gas_day", "location_role_id", "scheduled", "no_notice")
-        .join(lookup, "location_role_id")
+        join_dimension(rows, lookup, "location_role_id")
         .select(
             "gas_day",
             C.month_bucket("gas_day").alias("month"),
