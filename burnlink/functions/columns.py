@@ -79,9 +79,29 @@ def posted_on_or_after(ts, day) -> Column:
     return F.unix_seconds(col(ts)) >= F.unix_date(col(day)).cast("long") * SECONDS_PER_DAY
 
 
+def _make_score_text():
+    # Built inside a factory so that Spark ships the function to Python workers by value.
+    def score_text(values):
+        return values.map(lambda v: None if v is None or v != v else f"{v:.4f}")
+
+    return score_text
+
+
+_SCORE_TEXT = None
+
+
 def format_score(r2) -> Column:
-    """R-squared with exactly four decimals, correctly rounded from the double; 'undefined' if NULL."""
-    return F.coalesce(F.format_number(col(r2), 4), F.lit("undefined"))
+    """R-squared with exactly four decimals, correctly rounded from the double; 'undefined' if NULL.
+
+    Spark's format_number rounds the shortest decimal form of a double, not its
+    stored binary value (5e-05 becomes 0.0000 although the double is slightly
+    above the tie), so the text comes from Python's correctly rounded
+    formatting in an Arrow-batched pandas UDF.  It runs once per outcome row.
+    """
+    global _SCORE_TEXT
+    if _SCORE_TEXT is None:
+        _SCORE_TEXT = F.pandas_udf(_make_score_text(), "string")
+    return F.coalesce(_SCORE_TEXT(col(r2).cast("double")), F.lit("undefined"))
 
 
 def ledger_line(location_ids, plant_code, r2, run_date) -> Column:

@@ -16,9 +16,11 @@ from builders import monthly_series, series_doc
 
 
 def test_score_text_is_correctly_rounded(spark):
-    df = spark.createDataFrame([(0.03125,), (0.49996,), (0.0,), (1.0,), (None,), (0.96745,)], "r2 double")
+    values = [0.03125, 0.49996, 0.0, 1.0, None, 0.96745, 5e-05, 0.00015, 0.12345]
+    df = spark.createDataFrame([(v,) for v in values], "r2 double")
     got = [r[0] for r in df.select(C.format_score("r2")).collect()]
-    assert got == ["0.0312", "0.5000", "0.0000", "1.0000", "undefined", f"{0.96745:.4f}"]
+    assert got == ["undefined" if v is None else f"{v:.4f}" for v in values]
+    assert got[:2] == ["0.0312", "0.5000"] and got[6] == "0.0001"
 
 
 def test_rounded_text_can_change_the_status(spark):
