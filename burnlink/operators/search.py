@@ -54,7 +54,10 @@ def candidate_location_search(
         .where(F.col("value").isNotNull())
         .join(pipes, "location_id")
     )
-    aligned = plant_months.join(cand_months, ["pipeline_id", "month"]).join(
+    # The busiest pipeline's (pipeline, month) keys are salted unless the plant side is small.
+    from burnlink.operators.skew import join_dimension
+
+    aligned = join_dimension(cand_months, plant_months, ["pipeline_id", "month"]).join(
         own, ["plant_code", "location_id"], "left_anti"
     )
     keys = ["plant_code", "location_id"]

@@ -58,37 +58,44 @@ def _width(t) -> int:
     return 8
 
 
-def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
+def _keys(key):
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(fact: DataFrame, key, min_share: float) -> DataFrame:
     """Keys with at least `min_share` of the fact rows; there can be at most 1 / min_share of them."""
+    keys = _keys(key)
     total = fact.select(F.count(F.lit(1))).scalar()
     return (
-        fact.groupBy(key)
+        fact.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= F.lit(min_share) * total)
-        .select(key)
+        .select(*keys)
     )
 
 
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
-    key: str,
+    key,
     how: str = "inner",
     min_share: float = 0.01,
     buckets: int = 64,
 ) -> DataFrame:
-    """`fact` joined to `dim` on `key`: broadcast when `dim` is provably small, else with hot keys salted."""
+    """`fact` joined to `dim` on `key` (a column or list): broadcast when `dim` is provably small, else
+    with hot keys salted."""
+    keys = _keys(key)
     spark = fact.sparkSession
     limit = broadcast_limit(spark)
     if limit >= 0 and measured_bytes(dim) <= limit:
-        return fact.join(F.broadcast(dim), key, how)
-    hot = F.broadcast(hot_keys(fact, key, min_share).withColumn("_hot", F.lit(True)))
-    salted_fact = fact.join(hot, key, "left").withColumn(
+        return fact.join(F.broadcast(dim), keys, how)
+    hot = F.broadcast(hot_keys(fact, keys, min_share).withColumn("_hot", F.lit(True)))
+    salted_fact = fact.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(buckets))).otherwise(F.lit(0)),
     ).drop("_hot")
-    salted_dim = dim.join(hot, key, "left").withColumn(
+    salted_dim = dim.join(hot, keys, "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    return salted_fact.join(salted_dim, keys + ["_salt"], how).drop("_salt")

@@ -90,3 +90,24 @@ def test_salted_join_keeps_every_join_type_exact(spark):
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         else:
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_candidate_search_is_the_same_when_salted(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "sf0.01")
+    from compare import diff_rows, spark_rows
+
+    plain = spark_rows(Q.candidate_location_search(spark, tables))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        df = Q.candidate_location_search(spark, tables)
+        assert "xxhash64" in df._jdf.queryExecution().executedPlan().toString()
+        salted = spark_rows(df)
+    finally:
+        if old is None:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert diff_rows(salted, plain) == []
