@@ -86,6 +86,8 @@ def greedy_mapping_expansion(
     steps whatever the number of plants.  `checkpoint` cuts the lineage of the
     running state after each step.
     """
+    from burnlink.operators.skew import join_dimension
+
     cut = checkpoint or (lambda df: df)
     base = cut(SC.plant_scores(master, reported).where(F.col("r2").isNotNull()).select("plant_code", "r2"))
     scope = base.select("plant_code")
@@ -116,8 +118,8 @@ def greedy_mapping_expansion(
         if added is not None:
             pairs = pairs.join(added, ["plant_code", "location_id"], "left_anti")
         combined = (
-            pairs.join(series, "plant_code")
-            .unionByName(pairs.join(cand_series, "location_id"))
+            join_dimension(pairs, series, "plant_code")
+            .unionByName(join_dimension(pairs, cand_series, "location_id"))
             .groupBy("plant_code", "location_id", "month")
             .agg(F.sum("value").alias("value"))
         )
