@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnlink.functions import columns as C
 from burnlink.functions import scoring as S
-from burnlink.operators import rollup
 from burnlink.operators import scoring
 from burnlink.sources.ledger_text import log_rank, valid_lines
 

@@ -9,14 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burnlink import config
+from burnlink.operators import approx as AP
+from burnlink.operators import feed_quality as FQ
 from burnlink.operators import ledger as LG
+from burnlink.operators import modeling as MD
+from burnlink.operators import network as NW
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
+from burnlink.operators import search as SR
 from burnlink.operators import worklist as WL
+from burnlink.session import reliable_checkpoint
 from burnlink.sources import ledger_text as LT
 from burnlink.sources import series_docs as SD
 from burnlink.sources.tables import Tables
+from burnlink.streaming import jobs as ST
 
 # Run date stamped on outcomes by the registered jobs, so their output is reproducible.
 DEFAULT_RUN_DATE = "2020-01-31"
@@ -305,13 +311,6 @@ def analyst_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- feed quality and network --------------------------------------------------
 
-from burnlink.operators import approx as AP  # noqa: E402
-from burnlink.operators import feed_quality as FQ  # noqa: E402
-from burnlink.operators import modeling as MD  # noqa: E402
-from burnlink.operators import network as NW  # noqa: E402
-from burnlink.operators import search as SR  # noqa: E402
-from burnlink.session import reliable_checkpoint  # noqa: E402
-
 
 def nomination_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly quality counts of the nomination feed."""
@@ -437,8 +436,6 @@ def approx_heavy_location_roles(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---- streaming -------------------------------------------------------------------
 
-from burnlink.streaming import jobs as ST  # noqa: E402
-
 
 def stream_master_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master kept current by a stream over the nominations."""

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from burnlink import config, schemas
 from burnlink.functions import columns as C
-from burnlink.functions import scoring as S
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
 from burnlink.session import checkpoint_dir

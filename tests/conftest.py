@@ -3,13 +3,12 @@ import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def scratch():

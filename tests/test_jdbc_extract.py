@@ -38,6 +38,7 @@ def test_extract_reads_key_ranges_in_parallel_and_writes_typed_parquet(spark, tm
         "location_plants": spark.createDataFrame([(D(10), D(1)), (D(11), D(7))], "location_id decimal(20,0), plant_id decimal(20,0)"),
     }
     calls = []
+    # The URL and connection options are made up; nothing connects to them.
     written = jdbc.extract_source_tables(
         _Session(spark, tables, calls), "jdbc:example://warehouse", tmp_dir, {"user": "reader"},
         num_partitions=16, tables=["plants", "location_plants"],

@@ -1,7 +1,6 @@
 """The score and verdict rules on hand-computed cases, and the score's invariances."""
 
 import datetime as dt
-import math
 import random
 
 import numpy as np
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from burnlink import schemas
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
-
-from builders import ROLES, ts, write_tables
 from burnlink.plans import queries as Q
 
+from builders import series_doc, ts, write_tables
+
 
 def months(n, start=dt.date(2015, 1, 1)):
     out, y, m = [], start.year, start.month
@@ -71,7 +70,7 @@ def test_hand_computed_cases(spark, name, reported, nominated, r2, status):
 
 def test_uneven_locations_are_summed_per_month(spark):
     # Location 1 has 10, 20, 30; location 2 has 5 in the first month only.
-    row = outcome(spark, [1, 2, 3], None or [0, 0, 0], locations={1: [10, 20, 30], 2: [5, None, None]})
+    row = outcome(spark, [1, 2, 3], [0, 0, 0], locations={1: [10, 20, 30], 2: [5, None, None]})
     assert row["r2"] == pytest.approx(0.9642857142857143, abs=1e-12)
     assert row["status"] == "good"
     assert row["location_ids"] == "1;2"
@@ -148,8 +147,6 @@ def test_splitting_volume_over_rows_and_locations_keeps_score(spark, tmp_dir):
 
 
 def _doc(ms, x):
-    from builders import series_doc
-
     return series_doc([[f"{m.year:04d}{m.month:02d}", v] for m, v in reversed(list(zip(ms, x)))])
 
 

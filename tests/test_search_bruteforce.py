@@ -109,8 +109,6 @@ def test_lagged_scores(spark, network):
 
 
 def test_long_chain_needs_few_rounds(spark):
-    from pyspark.sql import functions as F
-
     from burnlink.operators import network as NW
 
     # Invented chain: plant i shares location i with plant i + 1, for 300 plants.

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from burnlink.plans import queries as Q
@@ -21,7 +22,8 @@ def tables(data_root):
 def split_feed(spark, tables, folder, parts=4, table="nominations", order="posted_at"):
     """Write a table as `parts` Parquet files in arrival order, so a stream sees several batches."""
     df = getattr(Tables(spark, tables), table)
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    # A small test table, so one global ordering window is fine here.
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(folder, f"part{p}")

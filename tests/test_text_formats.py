@@ -100,7 +100,7 @@ def test_documents_bom_missing_series_two_series_and_cut_off(spark):
         (1, t0, series_doc(pts, bom=True)),
         (2, t0, '{"request": {}, "data": {"error": "invalid series_id"}}'),
         (3, t0, series_doc(pts, extra_series=True)),
-        (4, t0, series_doc(pts)[:40]),
+        (4, t0, series_doc(pts)[:40]),  # deliberately cut off, as a failed download would be
     ])
     rep = {(r["plant_code"], r["month"]): r["reported"] for r in SD.load_series_docs(docs).collect()}
     assert rep[(1, dt.date(2014, 1, 1))] == 1.5 and rep[(1, dt.date(2014, 2, 1))] == 2.5
