@@ -54,10 +54,18 @@ def candidate_location_search(
         .where(F.col("value").isNotNull())
         .join(pipes, "location_id")
     )
-    # The busiest pipeline's (pipeline, month) keys are salted unless the plant side is small.
+    # Pipelines holding at least 1% of all locations (at most 100 of them) are salted; they are
+    # found from the locations table, so no extra pass over the nominations is needed.
     from burnlink.operators.skew import join_dimension
 
-    aligned = join_dimension(cand_months, plant_months, ["pipeline_id", "month"]).join(
+    n_locations = locations.select(F.count(F.lit(1))).scalar()
+    hot_pipes = (
+        locations.groupBy("pipeline_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(0.01) * n_locations)
+        .select("pipeline_id")
+    )
+    aligned = join_dimension(cand_months, plant_months, ["pipeline_id", "month"], hot=hot_pipes).join(
         own, ["plant_code", "location_id"], "left_anti"
     )
     keys = ["plant_code", "location_id"]

@@ -81,20 +81,29 @@ def join_dimension(
     how: str = "inner",
     min_share: float = 0.01,
     buckets: int = 64,
+    hot: DataFrame = None,
 ) -> DataFrame:
     """`fact` joined to `dim` on `key` (a column or list): broadcast when `dim` is provably small, else
-    with hot keys salted."""
+    with hot keys salted.
+
+    `hot`, when given, is a small table of keys to salt known from elsewhere (e.g. a dimension); then
+    no size measurement or counting pass over `fact` runs and the salted join is used directly.
+    """
     keys = _keys(key)
-    spark = fact.sparkSession
-    limit = broadcast_limit(spark)
-    if limit >= 0 and measured_bytes(dim) <= limit:
-        return fact.join(F.broadcast(dim), keys, how)
-    hot = F.broadcast(hot_keys(fact, keys, min_share).withColumn("_hot", F.lit(True)))
-    salted_fact = fact.join(hot, keys, "left").withColumn(
+    if hot is None:
+        spark = fact.sparkSession
+        limit = broadcast_limit(spark)
+        if limit >= 0 and measured_bytes(dim) <= limit:
+            return fact.join(F.broadcast(dim), keys, how)
+        hot = hot_keys(fact, keys, min_share)
+    # The hot table may name a prefix of the join key (e.g. a pipeline for pipeline-month keys).
+    hot_on = [k for k in keys if k in hot.columns]
+    hot = F.broadcast(hot.select(*hot_on).distinct().withColumn("_hot", F.lit(True)))
+    salted_fact = fact.join(hot, hot_on, "left").withColumn(
         "_salt",
         F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*fact.columns), F.lit(buckets))).otherwise(F.lit(0)),
     ).drop("_hot")
-    salted_dim = dim.join(hot, keys, "left").withColumn(
+    salted_dim = dim.join(hot, hot_on, "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
