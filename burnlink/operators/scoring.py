@@ -134,23 +134,14 @@ def comparison_series(master: DataFrame, reported: DataFrame) -> DataFrame:
     """
     f = plant_month_frame(master, reported)
     w = Window.partitionBy("plant_code")
-    aligned = F.col("_aligned")
-    xd = F.when(aligned, F.col("reported"))
-    yd = F.when(aligned, F.col("nominated").cast("double"))
     labelled = f.select(
         "plant_code",
         "month",
         "_aligned",
         "reported",
         F.col("nominated").cast("double").alias("nominated"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_locs").over(w)))), ";").alias("location_ids"),
-        F.count_if(aligned).over(w).cast("int").alias("n_months"),
-        F.count_if(aligned & (F.col("reported").isNull() | F.isnan("reported"))).over(w).alias("_n_bad_x"),
-        F.min(xd).over(w).alias("_min_x"),
-        F.max(xd).over(w).alias("_max_x"),
-        F.min(yd).over(w).alias("_min_y"),
-        F.max(yd).over(w).alias("_max_y"),
-        F.regr_r2(yd, xd).over(w).alias("_r2"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_locs").over(w)))), ";").alias("location_ids"),
+        *S.score_aggregates("reported", "nominated", where=F.col("_aligned"), window=w),
     ).where(F.col("_aligned"))
     scored = S.finish_scores(labelled)
     return scored.unpivot(
