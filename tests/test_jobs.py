@@ -116,3 +116,26 @@ def test_text_logs_and_results_csv_round_trip(spark, data_root, tmp_dir):
     report = J.consolidate_results_job(spark, tables, os.path.join(tmp_dir, "report"))
     results = J.read_results_csv(spark, report)
     assert results.count() == Q.consolidate_results(spark, tables).count()
+
+
+def test_live_mode_appends_one_line_per_mapping_row(spark, data_root, tmp_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    ledger = os.path.join(tmp_dir, "live")
+    pairs = J.attribute_pairs_job(spark, tables, ledger, run_date="2020-01-31")
+    logged = spark.read.parquet(ledger)
+    assert logged.count() == pairs.where(F.col("status") != "unscored").count()
+    assert logged.where(~F.col("line").startswith(F.concat(F.lit("loc_id : "), F.col("location_id").cast("string"), F.lit(" |")))).count() == 0
+
+
+def test_text_lines_are_appended_per_log(spark, data_root, tmp_dir):
+    from burnlink.sources import ledger_text as LT
+
+    tables = os.path.join(data_root, "sf0.01")
+    root = os.path.join(tmp_dir, "logs")
+    outcomes = Q.attribute_plants(spark, tables)
+    J.ledger_text_lines_job(outcomes, root)
+    text = spark.read.text(root)
+    assert {r[0] for r in text.select("log_name").distinct().collect()} <= {"confirmed", "issues", "undefined"}
+    assert text.count() == Q.ledger_text_lines(spark, tables).count()
+    parsed = LT.parse_attribution_log(text.select("log_name", F.lit(1).cast("long").alias("line_no"), F.col("value").alias("line")))
+    assert parsed.where(~F.col("valid")).count() == 0
