@@ -21,6 +21,7 @@ from burnlink.operators import ledger as LG
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
 from burnlink.operators import worklist as WL
+from burnlink.session import reliable_checkpoint
 from burnlink.sources import ledger_text as LT
 from burnlink.sources import series_docs as SD
 from burnlink.sources import store
@@ -129,8 +130,8 @@ def attribute_plants_job(
     t = Tables(spark, tables_dir)
     logged = _logged(spark, LT.parse_attribution_log(t.attribution_log), ledger_root)
     outcomes = SC.attribute_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), logged, run_date, threshold)
-    scored = store.write_version(outcomes, f"{ledger_root.rstrip('/')}_runs")
-    result = spark.read.parquet(scored)
+    # Computed once into the shared checkpoint folder, then both appended and returned.
+    result = reliable_checkpoint(spark)(outcomes)
     append_ledger(result, ledger_root)
     return result
 
@@ -201,7 +202,7 @@ def analyst_worklist_job(spark: SparkSession, tables_dir: str, worklist_root: st
     rows = WL.analyst_worklist(results, WL.location_owners(t.locations, t.pipeline_attributes))
     existing = read_worklist(spark, worklist_root)
     new = rows if existing is None else WL.worklist_resume(rows, existing)
-    staged = spark.read.parquet(store.write_version(new, f"{worklist_root.rstrip('/')}_staging"))
+    staged = reliable_checkpoint(spark)(new)
     staged.select(*[F.col(c).alias(h) for c, h in zip(WL.WORKLIST_COLUMNS, WL.WORKLIST_HEADER)]).write.mode(
         "append"
     ).option("header", True).csv(worklist_root)
