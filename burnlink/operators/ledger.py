@@ -77,6 +77,18 @@ def latest_prior(parsed: DataFrame) -> DataFrame:
     )
 
 
+def prior_outcomes(parsed: DataFrame) -> DataFrame:
+    """The latest logged outcome per plant in the merged-ledger layout (source 'prior')."""
+    return latest_prior(parsed).select(
+        "plant_code",
+        F.col("loc_id").alias("location_ids"),
+        "r2",
+        "status",
+        "run_date",
+        F.lit("prior").alias("source"),
+    )
+
+
 def ledger_upsert(parsed: DataFrame, new_outcomes: DataFrame) -> DataFrame:
     """Latest outcome per plant: a new good/bad/N/A outcome replaces every prior line of the plant.
 
@@ -87,15 +99,7 @@ def ledger_upsert(parsed: DataFrame, new_outcomes: DataFrame) -> DataFrame:
     new = new_outcomes.where(F.col("status").isin("good", "bad", "N/A")).select(
         "plant_code", F.lit(0).alias("_p"), "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
     )
-    prior = latest_prior(parsed).select(
-        "plant_code",
-        F.lit(1).alias("_p"),
-        F.col("loc_id").alias("location_ids"),
-        "r2",
-        "status",
-        "run_date",
-        F.lit("prior").alias("source"),
-    )
+    prior = prior_outcomes(parsed).withColumn("_p", F.lit(1))
     merged = new.unionByName(prior).groupBy("plant_code").agg(F.min(F.struct("_p", *cols)).alias("_w"))
     return merged.select("plant_code", *[F.col(f"_w.{c}").alias(c) for c in cols])
 

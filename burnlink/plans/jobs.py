@@ -136,6 +136,38 @@ def attribute_plants_job(
     return result
 
 
+def retry_undefined_plants_job(
+    spark: SparkSession, tables_dir: str, master_root: str, ledger_root: str, run_date=None
+) -> DataFrame:
+    """Rescore plants whose every logged outcome is undefined and append the new loggable outcomes."""
+    t = Tables(spark, tables_dir)
+    parsed = LT.parse_attribution_log(t.attribution_log)
+    outcomes = LG.retry_undefined_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), parsed, run_date)
+    result = reliable_checkpoint(spark)(outcomes)
+    append_ledger(result, ledger_root)
+    return result
+
+
+def rescore_changed_mappings_job(
+    spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None
+) -> str:
+    """Rescore logged plants whose location set changed and merge them into the merged ledger (a new version).
+
+    The base is the current merged ledger when there is one, else the logged lines.
+    """
+    t = Tables(spark, tables_dir)
+    parsed = LT.parse_attribution_log(t.attribution_log)
+    fresh = LG.rescore_changed_mappings(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), parsed, run_date)
+    fresh = fresh.where(F.col("status").isin(*config.LOG_FOR_STATUS)).select(
+        "plant_code", "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
+    )
+    base = store.read_latest(spark, merged_root)
+    if base is None:
+        base = LG.prior_outcomes(parsed)
+    merged = fresh.unionByName(base.join(fresh.select("plant_code"), "plant_code", "left_anti"))
+    return store.write_version(merged, merged_root)
+
+
 def attribute_pairs_job(
     spark: SparkSession, tables_dir: str, ledger_root: str, run_date=None, threshold: float = config.THRESHOLD
 ) -> DataFrame:

@@ -139,3 +139,19 @@ def test_text_lines_are_appended_per_log(spark, data_root, tmp_dir):
     assert text.count() == Q.ledger_text_lines(spark, tables).count()
     parsed = LT.parse_attribution_log(text.select("log_name", F.lit(1).cast("long").alias("line_no"), F.col("value").alias("line")))
     assert parsed.where(~F.col("valid")).count() == 0
+
+
+def test_retry_and_rescore_jobs(spark, data_root, tmp_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    master_root = os.path.join(tmp_dir, "master")
+    J.build_master_job(spark, tables, master_root)
+    ledger = os.path.join(tmp_dir, "ledger")
+    retried = J.retry_undefined_plants_job(spark, tables, master_root, ledger, run_date="2020-01-31")
+    assert retried.count() == Q.retry_undefined_plants(spark, tables).count()
+    merged_root = os.path.join(tmp_dir, "merged")
+    merged = spark.read.parquet(J.rescore_changed_mappings_job(spark, tables, master_root, merged_root, "2020-01-31"))
+    assert merged.groupBy("plant_code").count().where("count > 1").count() == 0
+    changed = {r["plant_code"] for r in Q.rescore_changed_mappings(spark, tables).where(F.col("status") != "unscored").collect()}
+    new_rows = {r["plant_code"] for r in merged.where(F.col("source") == "new").collect()}
+    assert new_rows == changed
+    assert merged.count() == Q.analyzed_plants(spark, tables).count()
