@@ -37,10 +37,14 @@ LEDGER_COLUMNS = ["plant_code", "location_id", "location_ids", "n_months", "r2",
 def build_master_job(
     spark: SparkSession, tables_dir: str, master_root: str, start=config.WINDOW_START, end=config.WINDOW_END
 ) -> str:
-    """Write the master as a new version under `master_root`; the previous one stays current on failure."""
+    """Write the master as a new version under `master_root`; the previous one stays current on failure.
+
+    Files are written per plant hash partition and sorted by plant, location and month inside, so
+    Parquet min/max statistics let per-plant reads (`rollup.plant_slice`) skip row groups.
+    """
     t = Tables(spark, tables_dir)
     master = R.build_master(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants, start, end)
-    return store.write_version(master, master_root)
+    return store.write_version(master.sortWithinPartitions("plant_code", "location_id", "month"), master_root)
 
 
 def read_master(spark: SparkSession, master_root: str) -> DataFrame:
