@@ -33,3 +33,22 @@ def test_render_parse_round_trip(spark, rows):
             assert p["r2_text"] == "undefined" and p["r2"] is None
         else:
             assert p["r2_text"] == f"{r2:.4f}" and abs(p["r2"] - r2) <= 5e-5 + 1e-12
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(-10**6, 10**6), st.integers(-10**6, 10**6)), min_size=1, max_size=30),
+    st.sampled_from([-3.0, -0.5, 0.25, 7.0]),
+    st.sampled_from([-2, 1, 9]),
+)
+def test_score_is_blind_to_sign_scale_and_order(spark, pairs, sx, sy):
+    from burnlink.functions import scoring as S
+
+    rows = [(0, float(x), y) for x, y in pairs]
+    rows += [(1, sx * x, sy * y) for _, x, y in rows]
+    rows += [(2, x, y) for _, x, y in reversed(rows[: len(pairs)])]
+    df = spark.createDataFrame(rows, "g int, reported double, nominated long").repartition(3)
+    got = {r["g"]: r["r2"] for r in S.finish_scores(df.groupBy("g").agg(*S.score_aggregates())).collect()}
+    assert got[0] is not None and 0.0 <= got[0] <= 1.0 + 1e-12
+    for g in (1, 2):
+        assert abs(got[g] - got[0]) <= 1e-9 * max(1.0, got[0])
