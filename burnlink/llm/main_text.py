@@ -105,7 +105,7 @@ class Field:
         best, back = np.zeros(2), []
         for k, block in enumerate(blocks):
             own = np.sum([self.weights.get(f, (0.0, 0.0)) for f in sorted(block_features(block))], axis=0)
-            paths = best[:, None] + (self.moves if k else 0)
+            paths = best[:, None] + self.moves * (k > 0)
             back.append(paths.argmax(axis=0))
             best = paths.max(axis=0) + own
         label, chosen = int(best.argmax()), []

@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash signatures joined through a multi-index, confirmed on full sets.
 
 1. Documents with equal shingle sets form a class, which its smallest id stands for.
-2. A class's signature holds 128 MinHash values of 8 bits. Its first 32 values, with 16 bits each, are split
+2. A class's signature holds 256 MinHash values of 8 bits. Its first 32 values, with 16 bits each, are split
    into 7 chunks. By the pigeonhole principle, two signatures that differ in up to 13 of those
    32 values agree in some chunk but for one value at most, so a key for every chunk with
    each value left out in turn (32 keys) brings every such pair together.
@@ -11,7 +11,7 @@
 4. A pair is linked if its full shingle sets confirm it.
 
 At a similarity of 0.85, a pair differs in 4.8 of 32 values on average and exceeds 13 in under
-one case in 10,000; likewise for 33 of all 128 values, the bound for a comparison on full sets.
+one case in 1,000; as few exceed 58 of all 256, the bound for a comparison on full sets.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from burnlink.operators.components import connected_components
 
 CHUNKS = [list(c) for c in np.array_split(np.arange(32), 7)]
 MASKED = [(c, [v for v in chunk if v != out]) for c, chunk in enumerate(CHUNKS) for out in chunk]
-MAX_DIFFERENT = 33
+MAX_DIFFERENT = 58
 SIGNATURE = "doc_id long, n_shingles long, same_set binary, keys array<long>, signature array<long>"
 
 
@@ -75,7 +75,7 @@ def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def values_apart(a: str, b: str) -> Column:
-    """How many of the 128 one-byte values differ between two signature columns."""
+    """How many of the 256 one-byte values differ between two signature columns."""
 
     def bytes_set(word: int) -> Column:
         x = F.col(a)[word].bitwiseXOR(F.col(b)[word])
@@ -83,14 +83,14 @@ def values_apart(a: str, b: str) -> Column:
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
         return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
 
-    return reduce(lambda x, y: x + y, [bytes_set(word) for word in range(16)])
+    return reduce(lambda x, y: x + y, [bytes_set(word) for word in range(32)])
 
 
 def pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of documents of different parts within the signature bound, for one pair of blocks at a time."""
     for group in sorted_groups(batches, ["key", "low", "high"]):
         ids, part, own = (group.column(c).to_numpy() for c in ("doc_id", "part", "own"))
-        signed = matrix(group.column("signature"), 16).view(np.uint8)
+        signed = matrix(group.column("signature"), 32).view(np.uint8)
         low, high = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("low", "high"))
         for at in range(0, len(low), 64):
             rows = low[at : at + 64]

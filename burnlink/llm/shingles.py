@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
-N_HASHES = 128
+N_HASHES = 256
 _random = np.random.default_rng(20240229)
 _PLACE = _random.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _SCALE = _random.integers(1, 1 << 32, N_HASHES, dtype=np.uint32) | np.uint32(1)
@@ -35,7 +35,7 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The 128 MinHash values (32 bits each) of a non-empty shingle set."""
+    """The 256 MinHash values (32 bits each) of a non-empty shingle set."""
     folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
     least = np.full(N_HASHES, np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(folded), 4096):
