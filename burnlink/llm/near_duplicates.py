@@ -87,17 +87,25 @@ def values_apart(a: str, b: str) -> Column:
 
 
 def pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of different parts within the signature bound, for one pair of blocks at a time."""
+    """Pairs of documents of different parts within the signature bound, for one pair of blocks at a time.
+
+    A pair comes from the first key that its documents share, and from no other.
+    """
     for group in sorted_groups(batches, ["key", "low", "high"]):
         ids, part, own = (group.column(c).to_numpy() for c in ("doc_id", "part", "own"))
         signed = matrix(group.column("signature"), 32).view(np.uint8)
+        keys, key = matrix(group.column("keys"), 32), group.column("key")[0].as_py()
         low, high = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("low", "high"))
         for at in range(0, len(low), 64):
             rows = low[at : at + 64]
             apart = np.count_nonzero(signed[rows, None] != signed[None, high], axis=2)
             near = (apart <= MAX_DIFFERENT) & (part[rows, None] != part[None, high])
             i, j = np.nonzero(near)
-            a, b = ids[rows[i]], ids[high[j]]
+            i, j = rows[i], high[j]
+            once = keys[i, (keys[i] == keys[j]).argmax(axis=1)] == key
+            if group.column("low")[0] == group.column("high")[0]:
+                once &= ids[i] < ids[j]
+            a, b = ids[i[once]], ids[j[once]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
@@ -146,8 +154,8 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     labelled = met.select("key", "doc_id").join(part.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = cut(labelled.select("key", "doc_id", F.coalesce("rep", "doc_id").alias("part")))
     parts = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    mixed = labelled.join(parts.where("low < high").select("key"), "key").join(classes.select("doc_id", "signature"), "doc_id")
-    across = paired_blocks(mixed, ["key"], "doc_id").mapInArrow(pairs_across, "a long, b long").distinct()
+    mixed = labelled.join(parts.where("low < high").select("key"), "key").join(classes.drop("same_set"), "doc_id")
+    across = paired_blocks(mixed, ["key"], "doc_id").mapInArrow(pairs_across, "a long, b long")
     further = cut(_confirmed(across, sets, percent))
     whole = connected_components(links.unionByName(further), cut)
 
