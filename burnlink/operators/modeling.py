@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burnlink import config
 from burnlink.functions import scoring as S
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
@@ -222,8 +221,7 @@ def mapping_status_classifier(master: DataFrame, reported: DataFrame, prior_late
     Labels are the latest logged line per plant with status good (1) or bad
     (0).  Output: plant_code, the features, p_confirmed, predicted_status and
     method.  With fewer than two labelled classes there is nothing to learn
-    from, so the prediction falls back to the score rule (method 'rule',
-    p_confirmed NULL) instead of failing.
+    from, so p_confirmed and predicted_status are NULL.
     """
     feats = plant_features(master, reported)
     labels = prior_latest.where(F.col("status").isin("good", "bad")).select(
@@ -232,20 +230,19 @@ def mapping_status_classifier(master: DataFrame, reported: DataFrame, prior_late
     unlogged = feats.join(prior_latest.select("plant_code"), "plant_code", "left_anti")
     n_classes = feats.join(labels, "plant_code").agg(F.count_distinct("label")).collect()[0][0]
     if n_classes < 2:
-        rule = F.when(F.round("f_r2", config.THRESHOLD_DECIMALS) >= config.THRESHOLD, "good").otherwise("bad")
-        return unlogged.select(
-            "*", F.lit(None).cast("double").alias("p_confirmed"), rule.alias("predicted_status"), F.lit("rule").alias("method")
-        )
+        nothing = [F.lit(None).cast("double").alias("p_confirmed"), F.lit(None).cast("string").alias("predicted_status")]
+        return unlogged.select("*", *nothing, F.lit("logistic").alias("method"))
     model = train_status_classifier(feats, labels)
     return unlogged.join(predict_status(model, unlogged), "plant_code").withColumn("method", F.lit("logistic"))
 
 
 def burn_forecast(monthly: DataFrame, reported: DataFrame) -> DataFrame:
-    """Next month's reported burn per plant from a line fitted of reported on nominated volume.
+    """The reported burn to expect in the month after each plant's last reported value.
 
-    `monthly` is the plant's monthly nominated volume (plant_code, month,
-    nominated) over all the nominations to date.  The forecast month is the
-    month after the plant's last reported value; it needs a nominated value.
+    `monthly` is the plant's monthly nominated volume (plant_code, month, nominated) over all nominations to
+    date. Every plant with nominations and a reported value has a row. `method` says where its forecast
+    comes from: 'line', fitted of reported on nominated volume and read at the month's nominations, or
+    'mean', its mean reported burn, when the month has no nominations or no line can be fitted.
     """
     aligned = SC.aligned_series(monthly, reported).where(F.col("reported").isNotNull())
     x = F.col("nominated").cast("double")
@@ -253,14 +250,22 @@ def burn_forecast(monthly: DataFrame, reported: DataFrame) -> DataFrame:
         F.regr_slope("reported", x).alias("slope"),
         F.regr_intercept("reported", x).alias("intercept"),
         F.count(F.lit(1)).cast("int").alias("n_months"),
-        F.avg("reported").alias("_mean"),
     )
-    last = reported.where(F.col("reported").isNotNull()).groupBy("plant_code").agg(F.max("month").alias("_last"))
-    target = last.select("plant_code", F.add_months("_last", 1).alias("month"))
-    nxt = target.join(monthly.where(F.col("nominated").isNotNull()), ["plant_code", "month"])
-    forecast = F.when(F.col("slope").isNotNull(), F.col("slope") * F.col("nominated") + F.col("intercept")).otherwise(
-        F.col("_mean")
+    told = reported.where(F.col("reported").isNotNull()).groupBy("plant_code")
+    last = told.agg(F.add_months(F.max("month"), 1).alias("month"), F.avg("reported").alias("_mean"))
+    rows = (
+        last.join(monthly.select("plant_code"), "plant_code", "left_semi")
+        .join(monthly.select("plant_code", "month", "nominated"), ["plant_code", "month"], "left")
+        .join(fit, "plant_code", "left")
     )
-    return nxt.join(fit, "plant_code").select(
-        "plant_code", "month", "nominated", forecast.alias("forecast"), "slope", "intercept", "n_months"
+    on_line = F.col("slope") * F.col("nominated") + F.col("intercept")
+    return rows.select(
+        "plant_code",
+        "month",
+        "nominated",
+        F.coalesce(on_line, "_mean").alias("forecast"),
+        F.when(on_line.isNotNull(), "line").otherwise("mean").alias("method"),
+        "slope",
+        "intercept",
+        F.coalesce("n_months", F.lit(0)).alias("n_months"),
     )

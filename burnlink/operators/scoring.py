@@ -272,7 +272,7 @@ def best_location_subset(master: DataFrame, reported: DataFrame) -> DataFrame:
         F.min(
             F.when(
                 F.col("r2").isNotNull(),
-                F.struct((-F.col("r2")).alias("neg"), F.size("_ids").alias("n"), F.col("_ids"), "n_months", "r2"),
+                F.struct((-F.round("r2", config.THRESHOLD_DECIMALS)).alias("neg"), F.size("_ids").alias("n"), F.col("_ids"), "n_months", "r2"),
             )
         ).alias("b"),
         F.max(F.when(full, F.col("r2"))).alias("r2_all"),
@@ -304,8 +304,8 @@ def lagged_r2(master: DataFrame, reported: DataFrame, lags=(-1, 0, 1)) -> DataFr
 
 
 def score_distribution(outcomes_df: DataFrame) -> DataFrame:
-    """Plants per (status, bin) with bin = floor(r2 * 10) / 10 and r2 = 1 in bin 0.9."""
-    b = F.least(F.floor(F.col("r2") * 10), F.lit(9)) / 10.0
+    """Plants per (status, bin) with bin = floor(r2 * 10) / 10 and r2 = 1 in bin 0.9; without a score, bin is NULL."""
+    b = F.when(F.col("r2").isNotNull(), F.least(F.floor(F.col("r2") * 10), F.lit(9)) / 10.0)
     return outcomes_df.groupBy("status", b.cast("double").alias("bin")).agg(F.count(F.lit(1)).alias("n_plants"))
 
 

@@ -72,7 +72,7 @@ def candidate_location_search(
     scored = S.finish_scores(aligned.groupBy(*keys).agg(*S.score_aggregates("reported", "value"))).where(
         F.col("r2").isNotNull()
     )
-    w = Window.partitionBy("plant_code").orderBy(F.col("r2").desc(), F.col("location_id"))
+    w = Window.partitionBy("plant_code").orderBy(F.round("r2", config.THRESHOLD_DECIMALS).desc(), F.col("location_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
@@ -137,7 +137,7 @@ def greedy_mapping_expansion(
             F.col("r2").isNotNull()
         )
         best = scored.groupBy("plant_code").agg(
-            F.max(F.struct(F.col("r2"), (-F.col("location_id")).alias("neg_id"))).alias("b")
+            F.max(F.struct(F.round("r2", config.THRESHOLD_DECIMALS).alias("tie"), (-F.col("location_id")).alias("neg_id"), "r2")).alias("b")
         ).select("plant_code", F.col("b.r2").alias("new_r2"), (-F.col("b.neg_id")).alias("location_id"))
         accepted = cut(
             best.join(current, "plant_code")

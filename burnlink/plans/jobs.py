@@ -28,6 +28,9 @@ from burnlink.sources import store
 from burnlink.sources.tables import Tables
 
 # Columns of the Parquet ledger (partitioned by status on disk).
+LEDGER_SCHEMA = (
+    "plant_code long, location_id long, location_ids string, n_months int, r2 double, run_date date, log_name string, line string, status string"
+)
 LEDGER_COLUMNS = ["plant_code", "location_id", "location_ids", "n_months", "r2", "run_date", "log_name", "line", "status"]
 
 
@@ -94,15 +97,17 @@ def read_ledger(spark: SparkSession, ledger_root: str) -> Optional[DataFrame]:
     """The Parquet ledger appended to by the scoring jobs, or None before the first append."""
     if not store.exists(spark, ledger_root):
         return None
-    return spark.read.parquet(ledger_root)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
 
 
-def _logged(spark: SparkSession, parsed: DataFrame, ledger_root: Optional[str]) -> DataFrame:
-    logged = LG.logged_plants(parsed)
+def parsed_ledger(spark: SparkSession, tables_dir: str, ledger_root: Optional[str] = None) -> DataFrame:
+    """Every ledger line as typed fields: those landed with the tables, then those the scoring jobs appended."""
+    lines = Tables(spark, tables_dir).attribution_log.select("log_name", "line_no", "line")
     ledger = read_ledger(spark, ledger_root) if ledger_root else None
     if ledger is not None:
-        logged = logged.unionByName(ledger.select("plant_code")).distinct()
-    return logged
+        later = (F.lit(1 << 62) + F.monotonically_increasing_id()).alias("line_no")
+        lines = lines.unionByName(ledger.select("log_name", later, "line"))
+    return LT.parse_attribution_log(lines)
 
 
 def _ledger_rows(outcomes: DataFrame) -> DataFrame:
@@ -132,7 +137,7 @@ def attribute_plants_job(
     scored, unscored ones included.
     """
     t = Tables(spark, tables_dir)
-    logged = _logged(spark, LT.parse_attribution_log(t.attribution_log), ledger_root)
+    logged = LG.logged_plants(parsed_ledger(spark, tables_dir, ledger_root))
     outcomes = SC.attribute_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), logged, run_date, threshold)
     # Computed once into the shared checkpoint folder, then both appended and returned.
     result = reliable_checkpoint(spark)(outcomes)
@@ -143,15 +148,33 @@ def attribute_plants_job(
 def retry_undefined_plants_job(
     spark: SparkSession, tables_dir: str, master_root: str, ledger_root: str, run_date=None
 ) -> DataFrame:
-    """Rescore plants whose every logged outcome is undefined and append the new loggable outcomes."""
+    """Rescore plants whose every logged outcome is undefined and append the new loggable outcomes.
+
+    A line that the ledger already holds isn't appended again, so a rerun on the same day adds nothing.
+    """
     t = Tables(spark, tables_dir)
-    parsed = LT.parse_attribution_log(t.attribution_log)
+    parsed = parsed_ledger(spark, tables_dir, ledger_root)
     outcomes = LG.retry_undefined_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), parsed, run_date)
-    result = reliable_checkpoint(spark)(outcomes)
+    rows = LT.with_ledger_line(outcomes)
+    ledger = read_ledger(spark, ledger_root)
+    if ledger is not None:
+        rows = rows.join(ledger.select("plant_code", "line"), ["plant_code", "line"], "left_anti")
+    result = reliable_checkpoint(spark)(rows.select(*outcomes.columns))
     append_ledger(result, ledger_root)
     return result
 
 
+def _merge(spark: SparkSession, parsed: DataFrame, outcomes: DataFrame, merged_root: str) -> str:
+    """Write the merged ledger with `outcomes` in place of their plants' rows; it starts from the logged lines."""
+    fresh = outcomes.where(F.col("status").isin(*config.LOG_FOR_STATUS)).select(
+        "plant_code", "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
+    )
+    base = store.read_latest(spark, merged_root)
+    if base is None:
+        base = LG.prior_outcomes(parsed)
+    return store.write_version(fresh.unionByName(base.join(fresh.select("plant_code"), "plant_code", "left_anti")), merged_root)
+
+
 def rescore_changed_mappings_job(
     spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None
 ) -> str:
@@ -162,14 +185,7 @@ def rescore_changed_mappings_job(
     t = Tables(spark, tables_dir)
     parsed = LT.parse_attribution_log(t.attribution_log)
     fresh = LG.rescore_changed_mappings(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), parsed, run_date)
-    fresh = fresh.where(F.col("status").isin(*config.LOG_FOR_STATUS)).select(
-        "plant_code", "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
-    )
-    base = store.read_latest(spark, merged_root)
-    if base is None:
-        base = LG.prior_outcomes(parsed)
-    merged = fresh.unionByName(base.join(fresh.select("plant_code"), "plant_code", "left_anti"))
-    return store.write_version(merged, merged_root)
+    return _merge(spark, parsed, fresh, merged_root)
 
 
 def attribute_pairs_job(
@@ -190,9 +206,12 @@ def ledger_text_lines_job(outcomes: DataFrame, log_root: str) -> None:
     LT.render_ledger_lines(outcomes).select("log_name", "line").write.mode("append").partitionBy("log_name").text(log_root)
 
 
-def consolidate_results_job(spark: SparkSession, tables_dir: str, report_root: str) -> str:
-    """Write the results report as one CSV with header date_attr,plant_code,loc_id,R2,status (a new version)."""
-    results = LG.consolidate_results(LT.parse_attribution_log(Tables(spark, tables_dir).attribution_log))
+def consolidate_results_job(spark: SparkSession, tables_dir: str, report_root: str, ledger_root: Optional[str] = None) -> str:
+    """Write the results report as one CSV with header date_attr,plant_code,loc_id,R2,status (a new version).
+
+    With `ledger_root`, the outcomes that the scoring jobs appended there are part of it.
+    """
+    results = LG.consolidate_results(parsed_ledger(spark, tables_dir, ledger_root))
     report = results.orderBy("log_name", "line_no").select(
         F.date_format("date_attr", "yyyy-MM-dd").alias("date_attr"), "plant_code", "loc_id", F.col("r2").alias("R2"), "status"
     )
@@ -208,12 +227,13 @@ def quarantine_log_lines_job(spark: SparkSession, tables_dir: str, quarantine_ro
 def ledger_upsert_job(spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None) -> str:
     """Merge new outcomes into the latest-outcome-per-plant ledger, keyed by plant_code, as a new version.
 
-    The merge is deterministic, so rerunning it on the same inputs writes the same table.
+    The merge starts from the current merged ledger, so plants that another job rescored keep their outcome, and
+    rerunning it on the same inputs writes the same table.
     """
     t = Tables(spark, tables_dir)
     parsed = LT.parse_attribution_log(t.attribution_log)
     new = SC.attribute_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), LG.logged_plants(parsed), run_date)
-    return store.write_version(LG.ledger_upsert(parsed, new), merged_root)
+    return _merge(spark, parsed, new, merged_root)
 
 
 # ---- worklist -------------------------------------------------------------------
@@ -231,10 +251,13 @@ def read_worklist(spark: SparkSession, worklist_root: str) -> Optional[DataFrame
     ).select(*WL.WORKLIST_COLUMNS)
 
 
-def analyst_worklist_job(spark: SparkSession, tables_dir: str, worklist_root: str) -> DataFrame:
-    """Append the worklist rows not yet on the worklist (by plant and primary location); returns them."""
+def analyst_worklist_job(spark: SparkSession, tables_dir: str, worklist_root: str, ledger_root: Optional[str] = None) -> DataFrame:
+    """Append the worklist rows not yet on the worklist (by plant and primary location); returns them.
+
+    With `ledger_root`, the outcomes that the scoring jobs appended there are part of it.
+    """
     t = Tables(spark, tables_dir)
-    results = LG.consolidate_results(LT.parse_attribution_log(t.attribution_log))
+    results = LG.consolidate_results(parsed_ledger(spark, tables_dir, ledger_root))
     rows = WL.analyst_worklist(results, WL.location_owners(t.locations, t.pipeline_attributes))
     existing = read_worklist(spark, worklist_root)
     new = rows if existing is None else WL.worklist_resume(rows, existing)

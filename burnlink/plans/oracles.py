@@ -255,7 +255,7 @@ universe AS (SELECT DISTINCT m.plant_code, l.lag FROM master m CROSS JOIN lags l
 SELECT plant_code, CAST(lag AS INTEGER) AS lag, n_months, r2 FROM scores"""
 
 SCORE_DISTRIBUTION_SQL = f"""WITH {PLANTS_SCORED_CTE}
-SELECT {STATUS} AS status, CAST(least(floor(r2 * 10), 9) / 10.0 AS DOUBLE) AS bin, COUNT(*) AS n_plants
+SELECT {STATUS} AS status, CASE WHEN r2 IS NOT NULL THEN CAST(least(floor(r2 * 10), 9) / 10.0 AS DOUBLE) END AS bin, COUNT(*) AS n_plants
 FROM scores GROUP BY 1, 2"""
 
 THRESHOLD_SENSITIVITY_SQL = f"""WITH {PLANTS_SCORED_CTE},

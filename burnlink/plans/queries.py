@@ -413,8 +413,8 @@ def mapping_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 def burn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's reported burn per plant from nominations to date."""
     t = Tables(spark, tables_dir)
-    last_day = "9999-12-31"
-    master = R.build_master(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants, end=last_day)
+    always = {"start": "0001-01-01", "end": "9999-12-31"}
+    master = R.build_master(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants, **always)
     return MD.burn_forecast(R.plant_monthly_nominated(master), _reported(t))
 
 

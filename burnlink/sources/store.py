@@ -41,7 +41,8 @@ def list_dirs(spark: SparkSession, root: str, prefix: str) -> list[str]:
 
 
 def new_version_name() -> str:
-    return f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, nanoseconds = divmod(time.time_ns(), 10**9)
+    return f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime(seconds))}{nanoseconds:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by=(), **options) -> str:
