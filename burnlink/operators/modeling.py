@@ -9,9 +9,13 @@ the small non-negative least-squares solve, run per plant with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from burnlink import config
+from burnlink.functions import columns as C
 from burnlink.functions import scoring as S
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
@@ -72,13 +76,19 @@ def _make_nnls():
     # Built inside a factory so that Spark ships the solver to Python workers by value.
     import numpy as np
 
-    def nnls(a, b, max_iter: int = 500):
-        """Non-negative least squares min ||a w - b|| subject to w >= 0 (Lawson-Hanson active set)."""
+    def nnls(a, b):
+        """Non-negative least squares min ||a w - b|| subject to w >= 0 (Lawson-Hanson active set).
+
+        Every step fits a new set of columns better than all before, so the loop ends; it also ends when
+        rounding leaves nothing to gain.
+        """
         m, n = a.shape
         w = np.zeros(n)
         passive = np.zeros(n, dtype=bool)
         tol = 1e-10 * max(1.0, np.abs(a).max(initial=0.0)) * max(m, n)
-        for _ in range(max_iter):
+        error = np.inf
+        while (now := float(((b - a @ w) ** 2).sum())) < error:
+            error = now
             grad = a.T @ (b - a @ w)
             if passive.all() or grad[~passive].max(initial=-np.inf) <= tol:
                 break
@@ -177,8 +187,8 @@ def plant_features(master: DataFrame, reported: DataFrame) -> DataFrame:
         F.col("r2").isNull().cast("double").alias("f_r2_missing"),
         (num("n_months") / 53.0).alias("f_months"),
         num("_lag_r2").alias("f_lag_r2"),
-        F.least(num("_cv_nom"), F.lit(10.0)).alias("f_cv_nominated"),
-        F.least(num("_cv_rep"), F.lit(10.0)).alias("f_cv_reported"),
+        F.log1p(num("_cv_nom")).alias("f_cv_nominated"),
+        F.log1p(num("_cv_rep")).alias("f_cv_reported"),
         (num("_slope") > 0).cast("double").alias("f_positive"),
         num("n_locations").alias("f_locations"),
     )
@@ -215,15 +225,17 @@ def predict_status(model, features: DataFrame) -> DataFrame:
     )
 
 
-def mapping_status_classifier(master: DataFrame, reported: DataFrame, prior_latest: DataFrame) -> DataFrame:
+def mapping_status_classifier(
+    master: DataFrame, reported: DataFrame, prior_latest: DataFrame, cut: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Predict the verdict of each unlogged master plant from a classifier trained on logged verdicts.
 
     Labels are the latest logged line per plant with status good (1) or bad
     (0).  Output: plant_code, the features, p_confirmed, predicted_status and
     method.  With fewer than two labelled classes there is nothing to learn
-    from, so p_confirmed and predicted_status are NULL.
+    from, so p_confirmed and predicted_status are NULL. `cut` writes the features, which training reads many times.
     """
-    feats = plant_features(master, reported)
+    feats = cut(plant_features(master, reported))
     labels = prior_latest.where(F.col("status").isin("good", "bad")).select(
         "plant_code", (F.col("status") == "good").cast("double").alias("label")
     )
@@ -269,3 +281,83 @@ def burn_forecast(monthly: DataFrame, reported: DataFrame) -> DataFrame:
         "intercept",
         F.coalesce("n_months", F.lit(0)).alias("n_months"),
     )
+
+
+def daily_burn_estimate(
+    nominations: DataFrame, lookup: DataFrame, reported: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END
+) -> DataFrame:
+    """The daily burn of plants with a good score: each reported month spread over its gas days as nominated.
+
+    The feed is read once, and summed by day and role before the join. A plant's month then holds its days (31 at most),
+    so the month's total, the plant's score and the days themselves come from the same rows.
+    """
+    daily = (
+        R.in_window(nominations, start, end)
+        .groupBy("gas_day", "location_role_id")
+        .agg(F.sum(C.total_volume()).alias("volume"))
+        .join(lookup, "location_role_id")
+        .groupBy("plant_code", "gas_day")
+        .agg(F.sum(C.signed("volume")).alias("nominated"))
+    )
+    months = daily.groupBy("plant_code", C.month_bucket("gas_day").alias("month")).agg(
+        F.sum("nominated").alias("total"), F.collect_list(F.struct("gas_day", "nominated")).alias("days")
+    )
+    aligned = months.where("total is not null").join(reported, ["plant_code", "month"])
+    scores = S.score_aggregates("reported", "total", window=Window.partitionBy("plant_code"))
+    scored = SC.classify(S.finish_scores(aligned.select("*", *scores))).where("status = 'good'")
+    days = scored.select("plant_code", "reported", "total", F.inline("days"))
+    burn = F.when(F.col("total") != 0, F.col("reported") * F.col("nominated") / F.col("total"))
+    return days.select("plant_code", "gas_day", "nominated", burn.alias("burn"))
+
+
+MIN_PART_MONTHS = 6
+
+
+def mapping_breaks(master: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per plant, the month from which its nominations follow another line of reported burn than before.
+
+    Each cut of a plant's common months into two parts of at least six is tried, with a least-squares line of nominated on
+    reported volume in each part; the cut with the least squared error wins, the earliest if several are equally
+    good. Plants with under 12 common months, a constant series or a perfect score have no row. All
+    fits are window aggregates over a plant's months.
+    """
+    x, y = F.col("reported"), F.col("nominated").cast("double")
+    plant = Window.partitionBy("plant_code")
+    ordered = plant.orderBy("month")
+    parts = {
+        "all": plant,
+        "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
+        "after": ordered.rowsBetween(0, Window.unboundedFollowing),
+    }
+
+    def fits(name: str, w) -> list:
+        flat_x, flat_y = (F.min(c).over(w) == F.max(c).over(w) for c in (x, y))
+        spread = F.regr_syy(y, x).over(w)
+        explained = F.regr_sxy(y, x).over(w) ** 2 / F.when(~flat_x, F.regr_sxx(y, x).over(w))
+        return [
+            F.count(F.lit(1)).over(w).cast("int").alias(f"n_{name}"),
+            spread.alias(f"spread_{name}"),
+            F.greatest(spread - F.coalesce(explained, F.lit(0.0)), F.lit(0.0)).alias(f"error_{name}"),
+            F.when(flat_x | flat_y, 0.0).otherwise(F.regr_r2(y, x).over(w)).alias(f"r2_{name}"),
+        ]
+
+    unread = F.count_if(x.isNull() | F.isnan(x)).over(plant).alias("unread")
+    aligned = SC.aligned_series(R.plant_monthly_nominated(master), reported)
+    cuts = aligned.select("plant_code", "month", unread, *[c for name, w in parts.items() for c in fits(name, w)]).where(
+        (F.col("unread") == 0)
+        & (F.least("n_before", "n_after") >= MIN_PART_MONTHS)
+        & (F.col("r2_all") > 0)
+        & (F.round("r2_all", 6) < 1)
+    )
+    error = F.col("error_before") + F.col("error_after")
+    near = error <= F.min(error).over(plant) + 1e-9 * F.col("spread_all")
+    chosen = cuts.withColumn("near", near).where("near").withColumn("error", error)
+    first = F.min(F.struct("month", "n_all", "r2_before", "r2_after", "error", "error_all")).alias("first")
+    return chosen.groupBy("plant_code").agg(first).select(
+        "plant_code",
+        F.col("first.n_all").alias("n_months"),
+        F.col("first.month").alias("break_month"),
+        "first.r2_before",
+        "first.r2_after",
+        (1 - F.col("first.error") / F.col("first.error_all")).alias("gain"),
+    )

@@ -73,6 +73,17 @@ def monthly_role_volume(
     )
 
 
+def monthly_feed(nominations: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
+    """The window's nominations with one row per month and role, in the layout of the feed.
+
+    A monthly rollup of it equals that of the feed itself. A job with several rollups writes it once and reads
+    that small table for each, instead of the feed.
+    """
+    return monthly_role_volume(nominations, start, end).select(
+        F.greatest("month", F.lit(_as_date(start))).alias("gas_day"), "location_role_id", F.col("volume").alias("scheduled"), F.lit(0).cast("long").alias("no_notice")
+    )
+
+
 def monthly_role_counts(
     nominations: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END
 ) -> DataFrame:
@@ -102,9 +113,13 @@ def build_master(
     per-plant step downstream can reuse without another shuffle.
     """
     lookup = mapping_lookup(location_roles, roles, location_plants, plants)
+    return master_of_roles(monthly_role_volume(nominations, start, end), lookup)
+
+
+def master_of_roles(role_volume: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The master from volumes per (month, location_role_id) and a `mapping_lookup`."""
     return (
-        monthly_role_volume(nominations, start, end)
-        .join(lookup, "location_role_id")
+        role_volume.join(lookup, "location_role_id")
         .repartition("plant_code")
         .groupBy("month", "location_id", "plant_code")
         .agg(F.sum(C.signed("volume")).alias("nominated"))
@@ -151,9 +166,9 @@ def plant_monthly_scheduled(
     )
 
 
-def plant_slice(master: DataFrame, plant_codes) -> DataFrame:
-    """The (month, location_id, nominated) rows of the given plants, a filter Parquet can push down."""
-    return master.where(F.col("plant_code").isin(list(plant_codes))).select("plant_code", "month", "location_id", "nominated")
+def plant_slice(master: DataFrame, plant_code: int) -> DataFrame:
+    """The (month, nominated) rows of one plant, one per location and month; a filter that Parquet can push down."""
+    return master.where(F.col("plant_code") == plant_code).select("month", "nominated")
 
 
 def plant_monthly_nominated(master: DataFrame) -> DataFrame:
@@ -252,3 +267,13 @@ def plant_code_conflicts(plants: DataFrame, location_plants: DataFrame) -> DataF
         F.coalesce("n_locations", F.lit(0)).alias("n_locations"),
         F.coalesce("n_bridge_rows", F.lit(0)).alias("n_bridge_rows"),
     )
+
+
+def plant_month_contributions(master: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per plant and month: its nominated volume, the part from locations that other plants also map, and that part's share."""
+    shared = shared_locations(mapping).select("location_id", F.lit(True).alias("_shared"))
+    totals = master.join(shared, "location_id", "left").groupBy("plant_code", "month").agg(
+        F.sum("nominated").alias("nominated"),
+        F.coalesce(F.sum(F.when(F.col("_shared"), F.col("nominated"))), F.lit(0)).alias("shared_nominated"),
+    )
+    return totals.withColumn("share", F.when(F.col("nominated") != 0, F.col("shared_nominated") / F.col("nominated")))

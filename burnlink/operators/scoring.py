@@ -81,15 +81,19 @@ def plant_r2_scores(master: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def classify(scores: DataFrame, threshold: float = config.THRESHOLD) -> DataFrame:
-    """Add the verdict: good, bad, unscored or N/A."""
+def classify(scores: DataFrame, threshold: float = config.THRESHOLD, min_months: int = 1) -> DataFrame:
+    """Add the verdict: good, bad, unscored or N/A. With fewer than `min_months` common months there is no score."""
+    enough = F.col("n_months") >= min_months
+    scores = scores.withColumn("r2", F.when(enough, F.col("r2"))).withColumn("_unscored", F.col("_unscored") & enough)
     return scores.withColumn("status", S.verdict("r2", "_unscored", threshold)).drop("_unscored")
 
 
-def outcomes(master: DataFrame, reported: DataFrame, run_date=None, threshold: float = config.THRESHOLD) -> DataFrame:
+def outcomes(
+    master: DataFrame, reported: DataFrame, run_date=None, threshold: float = config.THRESHOLD, min_months: int = 1
+) -> DataFrame:
     """One outcome per plant of `master`: location_ids, n_months, r2, status, run_date."""
     run = F.current_date() if run_date is None else F.lit(run_date).cast("date")
-    return classify(plant_stats(master, reported), threshold).select(
+    return classify(plant_stats(master, reported), threshold, min_months).select(
         "plant_code", "location_ids", "n_months", "r2", "status", run.alias("run_date")
     )
 
@@ -100,6 +104,7 @@ def attribute_plants(
     logged_plants: DataFrame,
     run_date=None,
     threshold: float = config.THRESHOLD,
+    min_months: int = 1,
 ) -> DataFrame:
     """Score and classify every plant of the master that is not in `logged_plants`.
 
@@ -107,7 +112,7 @@ def attribute_plants(
     join; the master stays partitioned by plant_code through it.
     """
     pending = master.join(logged_plants.select("plant_code"), "plant_code", "left_anti")
-    return outcomes(pending, reported, run_date, threshold)
+    return outcomes(pending, reported, run_date, threshold, min_months)
 
 
 def attribute_pairs(
@@ -320,3 +325,16 @@ def threshold_sensitivity(scores: DataFrame, thresholds=None) -> DataFrame:
         .groupBy("threshold")
         .agg(F.count_if(F.col("r") >= F.col("threshold")).alias("n_good"), F.count_if(F.col("r") < F.col("threshold")).alias("n_bad"))
     )
+
+
+def min_overlap_effect(outcomes_df: DataFrame, most: int) -> DataFrame:
+    """Plants per verdict if a score needed at least 1, 2, .. `most` common months.
+
+    Plants are first counted by overlap and verdict, so only those few counts are repeated per minimum.
+    """
+    counts = outcomes_df.groupBy("n_months", "status").agg(F.count(F.lit(1)).alias("n"))
+    none = outcomes_df.sparkSession.range(1).select(F.lit(0).alias("n_months"), F.lit("N/A").alias("status"), F.lit(0).cast("long").alias("n"))
+    rows = counts.unionByName(none).withColumn("min_months", F.explode(F.sequence(F.lit(1), F.lit(most))))
+    status = F.when(F.col("n_months") < F.col("min_months"), F.lit("N/A")).otherwise(F.col("status"))
+    names = {"n_good": "good", "n_bad": "bad", "n_undefined": "N/A", "n_unscored": "unscored"}
+    return rows.groupBy("min_months").agg(*[F.sum(F.when(status == s, F.col("n")).otherwise(0)).alias(name) for name, s in names.items()])

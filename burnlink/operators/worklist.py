@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnlink import config
@@ -115,3 +117,22 @@ def analyst_workload(worklist_with_status: DataFrame) -> DataFrame:
     return worklist_with_status.groupBy("analyst", "status").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("plant_code").alias("n_plants")
     )
+
+
+def worklist_by_status(worklist: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The worklist with `position`: good results first, then bad, then undefined; within good and bad, the best score first.
+
+    `worklist` carries log_name, line_no and status. Rows are sorted over all tasks by range; a row's position is its
+    place in its task after the rows of the tasks before it, so no task holds the whole list. `cut` writes a
+    table to shared storage and returns it, which fixes the ranges.
+    """
+    rank = F.when(F.col("status") == "good", 0).when(F.col("status") == "bad", 1).otherwise(2)
+    rows = worklist.withColumn("_rank", rank).withColumn("_below", F.when(F.col("_rank") < 2, -C.decimal_value("r2")))
+    order = ["_rank", "_below", "plant_code", "log_name", "line_no"]
+    ranged = cut(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    placed = ranged.withColumn("_place", place).join(offsets, "_part")
+    return placed.select((F.col("_before") + F.col("_place")).alias("position"), "status", "log_name", "line_no", *WORKLIST_COLUMNS)

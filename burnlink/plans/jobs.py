@@ -268,6 +268,18 @@ def analyst_worklist_job(spark: SparkSession, tables_dir: str, worklist_root: st
     return staged
 
 
+def attribution_round_job(
+    spark: SparkSession, tables_dir: str, master_root: str, ledger_root: str, report_root: str, worklist_root: str, run_date=None
+) -> DataFrame:
+    """One full round: log the pending plants, report the whole ledger, and extend the worklist; returns its new rows.
+
+    Each step skips what is there already, so a round that was stopped can simply be run again.
+    """
+    attribute_plants_job(spark, tables_dir, master_root, ledger_root, run_date)
+    consolidate_results_job(spark, tables_dir, report_root, ledger_root)
+    return analyst_worklist_job(spark, tables_dir, worklist_root, ledger_root)
+
+
 # ---- feed quality ---------------------------------------------------------------
 
 

@@ -608,6 +608,74 @@ OUTCOME_COUNTS_SQL = f"""WITH {PLANTS_SCORED_CTE},
 per AS (SELECT {RUN_DATE} AS run_date, {STATUS} AS status, COUNT(*) AS n_plants FROM scores GROUP BY 1, 2)
 SELECT run_date, status, n_plants, n_plants / SUM(n_plants) OVER (PARTITION BY run_date) AS share FROM per"""
 
+PLANT_SLICE_SQL = f"WITH {MASTER_CTE}\nSELECT month, nominated FROM master WHERE plant_code = 50007"
+
+PLANT_MONTH_CONTRIBUTIONS_SQL = f"""WITH {MASTER_CTE}, {MAPPING_CTE},
+shared AS (SELECT location_id FROM mapping GROUP BY location_id HAVING COUNT(DISTINCT plant_code) >= 2),
+totals AS (
+  SELECT plant_code, month, CAST(SUM(nominated) AS BIGINT) AS nominated,
+         CAST(COALESCE(SUM(nominated) FILTER (WHERE location_id IN (SELECT location_id FROM shared)), 0) AS BIGINT) AS shared_nominated
+  FROM master GROUP BY plant_code, month)
+SELECT *, CASE WHEN nominated <> 0 THEN shared_nominated / CAST(nominated AS DOUBLE) END AS share FROM totals"""
+
+MIN_OVERLAP_EFFECT_SQL = f"""WITH {PLANTS_SCORED_CTE},
+verdicts AS (SELECT n_months, {STATUS} AS status FROM scores),
+minimums AS (SELECT CAST(range AS INTEGER) AS min_months FROM range(1, 54))
+SELECT min_months,
+       COUNT(*) FILTER (WHERE n_months >= min_months AND status = 'good') AS n_good,
+       COUNT(*) FILTER (WHERE n_months >= min_months AND status = 'bad') AS n_bad,
+       COUNT(*) FILTER (WHERE n_months < min_months OR status = 'N/A') AS n_undefined,
+       COUNT(*) FILTER (WHERE n_months >= min_months AND status = 'unscored') AS n_unscored
+FROM minimums LEFT JOIN verdicts ON true GROUP BY min_months"""
+
+WORKLIST_BY_STATUS_ORDER_SQL = f"""WITH {PARSED_CTE}, {OWNERS_CTE},
+{WORKLIST_CTE.replace("v.log_name,", "v.log_name, v.line_no, v.r2 AS score,").strip()}
+SELECT row_number() OVER (
+         ORDER BY CASE status WHEN 'good' THEN 0 WHEN 'bad' THEN 1 ELSE 2 END,
+                  CASE WHEN status <> 'N/A' THEN -score END, plant_code, log_name, line_no) AS position,
+       status, log_name, line_no, analyst, pipeline_id, location_name, location_ids, facility_id, county, state, plant_code, r2
+FROM worklist"""
+
+DAILY_BURN_ESTIMATE_SQL = f"""WITH {PLANTS_SCORED_CTE},
+good AS (SELECT plant_code FROM scores WHERE {STATUS} = 'good'),
+days AS (SELECT plant_code, month, gas_day, CAST(SUM(signed_total) AS BIGINT) AS nominated FROM star GROUP BY 1, 2, 3)
+SELECT d.plant_code, d.gas_day, d.nominated,
+       CASE WHEN a.nominated <> 0 THEN a.reported * d.nominated / a.nominated END AS burn
+FROM days d JOIN aligned a USING (plant_code, month) JOIN good USING (plant_code)"""
+
+MAPPING_BREAKS_SQL = f"""WITH {PLANTS_SCORED_CTE},
+pairs AS (
+  SELECT a.plant_code, a.month, a.reported AS x, CAST(a.nominated AS DOUBLE) AS y
+  FROM aligned a JOIN scores s USING (plant_code) WHERE s.n_months >= 12 AND s.r2 > 0 AND round(s.r2, 6) < 1),
+parts AS (
+  SELECT c.plant_code, c.month AS cut, p.month >= c.month AS later, COUNT(*) AS n,
+         regr_syy(p.y, p.x) - CASE WHEN MIN(p.x) = MAX(p.x) THEN 0 ELSE regr_sxy(p.y, p.x) ** 2 / regr_sxx(p.y, p.x) END AS error,
+         CASE WHEN MIN(p.x) = MAX(p.x) OR MIN(p.y) = MAX(p.y) THEN 0 ELSE regr_r2(p.y, p.x) END AS r2
+  FROM pairs c JOIN pairs p USING (plant_code) GROUP BY 1, 2, 3),
+whole AS (
+  SELECT plant_code, COUNT(*) AS n, regr_syy(y, x) AS spread, regr_syy(y, x) - regr_sxy(y, x) ** 2 / regr_sxx(y, x) AS error
+  FROM pairs GROUP BY plant_code),
+cuts AS (
+  SELECT b.plant_code, b.cut, b.r2 AS r2_before, a.r2 AS r2_after, a.error + b.error AS error
+  FROM parts b JOIN parts a ON a.plant_code = b.plant_code AND a.cut = b.cut AND a.later AND NOT b.later
+  WHERE a.n >= 6 AND b.n >= 6),
+near AS (
+  SELECT c.*, w.n, w.error AS line_error FROM cuts c JOIN whole w USING (plant_code)
+  QUALIFY c.error <= MIN(c.error) OVER (PARTITION BY c.plant_code) + 1e-9 * w.spread)
+SELECT plant_code, CAST(n AS INTEGER) AS n_months, cut AS break_month, r2_before, r2_after, 1 - error / line_error AS gain
+FROM near QUALIFY row_number() OVER (PARTITION BY plant_code ORDER BY cut) = 1"""
+
+# The ledger after a round: its lines so far, and one for each plant that was pending.
+ATTRIBUTION_ROUND_SQL = f"""WITH new_lines AS ({LEDGER_TEXT_LINES_SQL}),
+ledger AS (
+  SELECT log_name, line_no, line FROM attribution_log
+  UNION ALL SELECT log_name, -1, line FROM new_lines),
+{PARSED_CTE.replace("FROM attribution_log", "FROM ledger").strip()}, {OWNERS_CTE},
+{WORKLIST_CTE.replace("v.log_name,", "v.log_name, v.line_no, v.run_date,").strip()}
+SELECT CASE WHEN line_no = -1 THEN 'new' ELSE 'prior' END AS source, run_date, status,
+       analyst, pipeline_id, location_name, location_ids, facility_id, county, state, plant_code, r2
+FROM worklist"""
+
 ORACLE_SQL = {
     "build_master": BUILD_MASTER_SQL,
     "location_plant_map": LOCATION_PLANT_MAP_SQL,
@@ -670,4 +738,11 @@ ORACLE_SQL = {
     "latest_readable_series": LATEST_READABLE_SERIES_SQL,
     "plant_code_conflicts": PLANT_CODE_CONFLICTS_SQL,
     "outcome_counts": OUTCOME_COUNTS_SQL,
+    "plant_slice": PLANT_SLICE_SQL,
+    "plant_month_contributions": PLANT_MONTH_CONTRIBUTIONS_SQL,
+    "min_overlap_effect": MIN_OVERLAP_EFFECT_SQL,
+    "worklist_by_status_order": WORKLIST_BY_STATUS_ORDER_SQL,
+    "daily_burn_estimate": DAILY_BURN_ESTIMATE_SQL,
+    "mapping_breaks": MAPPING_BREAKS_SQL,
+    "attribution_round": ATTRIBUTION_ROUND_SQL,
 }

@@ -8,6 +8,7 @@ reports) have a companion in `burnlink.plans.jobs`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnlink.operators import approx as AP
 from burnlink.operators import feed_quality as FQ
@@ -27,11 +28,23 @@ from burnlink.streaming import jobs as ST
 # Run date stamped on outcomes by the registered jobs, so their output is reproducible.
 DEFAULT_RUN_DATE = "2020-01-31"
 
+# Months of the default window, the most that two series can have in common.
+WINDOW_MONTHS = 53
+
+# The plant that `plant_slice` shows unless told otherwise.
+SAMPLE_PLANT = 50007
+
 
 def _master(t: Tables) -> DataFrame:
     return R.build_master(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants)
 
 
+def _rolled_up(t: Tables) -> Tables:
+    """The tables with the nominations rolled up by month and role, written once for jobs that need them several times."""
+    t.nominations = reliable_checkpoint(t.spark)(R.monthly_feed(t.nominations))
+    return t
+
+
 def _reported(t: Tables) -> DataFrame:
     return SD.load_series_docs(t.plant_series_docs)
 
@@ -371,7 +384,7 @@ def location_plant_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def candidate_location_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five best unmapped locations on each plant's pipelines."""
-    t = Tables(spark, tables_dir)
+    t = _rolled_up(Tables(spark, tables_dir))
     return SR.candidate_location_search(
         _master(t), _reported(t), t.nominations, t.location_roles, t.roles, t.locations
     )
@@ -379,7 +392,7 @@ def candidate_location_search(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def greedy_mapping_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each plant's mapping grown greedily while the score improves."""
-    t = Tables(spark, tables_dir)
+    t = _rolled_up(Tables(spark, tables_dir))
     return SR.greedy_mapping_expansion(
         _master(t), _reported(t), t.nominations, t.location_roles, t.roles, t.locations,
         checkpoint=reliable_checkpoint(spark),
@@ -406,8 +419,8 @@ def nonneg_location_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mapping_status_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted verdict of unlogged plants from a classifier trained on logged ones."""
-    t = Tables(spark, tables_dir)
-    return MD.mapping_status_classifier(_master(t), _reported(t), LG.latest_prior(_parsed_log(t)))
+    t = _rolled_up(Tables(spark, tables_dir))
+    return MD.mapping_status_classifier(_master(t), _reported(t), LG.latest_prior(_parsed_log(t)), reliable_checkpoint(spark))
 
 
 def burn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,7 +444,7 @@ def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_location_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location roles with at least 1% of all nomination rows."""
-    return AP.approx_heavy_location_roles(Tables(spark, tables_dir).nominations)
+    return AP.approx_heavy_location_roles(Tables(spark, tables_dir).nominations, reliable_checkpoint(spark))
 
 
 # ---- streaming -------------------------------------------------------------------
@@ -480,3 +493,52 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plants per verdict of a scoring run with an empty ledger, and their share of the run."""
     t = Tables(spark, tables_dir)
     return LG.outcome_counts(SC.outcomes(_master(t), _reported(t), DEFAULT_RUN_DATE))
+
+
+def plant_slice(spark: SparkSession, tables_dir: str, plant_code: int = SAMPLE_PLANT) -> DataFrame:
+    """One plant's monthly volumes, a row per location and month."""
+    return R.plant_slice(_master(Tables(spark, tables_dir)), plant_code)
+
+
+def plant_month_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each plant month comes from locations that several plants share."""
+    t = Tables(spark, tables_dir)
+    return R.plant_month_contributions(_master(t), R.location_plant_map(t.location_plants, t.plants))
+
+
+def min_overlap_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plants per verdict for each minimum number of common months, up to the whole window."""
+    t = Tables(spark, tables_dir)
+    return SC.min_overlap_effect(SC.outcomes(_master(t), _reported(t), DEFAULT_RUN_DATE), WINDOW_MONTHS)
+
+
+def worklist_by_status_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The worklist in the order of review, with each row's position."""
+    rows = _worklist(Tables(spark, tables_dir), keep=("log_name", "line_no", "status"))
+    return WL.worklist_by_status(rows, reliable_checkpoint(spark))
+
+
+def daily_burn_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimated burn per gas day of plants with a confirmed mapping."""
+    t = Tables(spark, tables_dir)
+    lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
+    return MD.daily_burn_estimate(t.nominations, lookup, _reported(t))
+
+
+def mapping_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month from which a plant's nominations relate differently to its reported burn."""
+    t = Tables(spark, tables_dir)
+    return MD.mapping_breaks(_master(t), _reported(t))
+
+
+def attribution_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The worklist over the ledger as a scoring round leaves it: its lines so far and those of the pending plants."""
+    t = Tables(spark, tables_dir)
+    parsed = _parsed_log(t)
+    scored = SC.attribute_plants(_master(t), _reported(t), LG.logged_plants(parsed), run_date=DEFAULT_RUN_DATE)
+    new = LT.with_ledger_line(scored).select("log_name", F.lit(None).cast("long").alias("line_no"), "line")
+    results = [LG.consolidate_results(p).withColumn("source", F.lit(s)) for p, s in ((parsed, "prior"), (LT.parse_attribution_log(new), "new"))]
+    both = results[0].unionByName(results[1]).withColumnRenamed("date_attr", "run_date")
+    kept = ("source", "run_date", "status")
+    rows = WL.analyst_worklist(both, WL.location_owners(t.locations, t.pipeline_attributes), kept)
+    return rows.select(*kept, *WL.WORKLIST_COLUMNS)

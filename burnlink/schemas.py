@@ -45,23 +45,10 @@ TABLES = {
     "attribution_log": ATTRIBUTION_LOG,
 }
 
-# One landed burn document: a 'series' array whose elements carry position,
-# period range and [period, value] pairs.  Values are numbers or text, so the
-# pairs are read as text and cast afterwards.
-SERIES = _struct(
-    ("series_id", S),
-    ("lat", S),
-    ("lon", S),
-    ("start", S),
-    ("end", S),
-    ("data", T.ArrayType(T.ArrayType(S))),
-)
-SERIES_DOC = T.StructType(
-    [
-        T.StructField("series", T.ArrayType(SERIES), True),
-        T.StructField("_corrupt_record", S, True),
-    ]
-)
+# One landed burn document: an object whose 'series' array holds series like this. Every field may hold any JSON value,
+# so one odd value doesn't make the others unreadable.
+SERIES_DOC = "struct<series:variant>"
+SERIES = "struct<lat:variant,lon:variant,start:variant,end:variant,data:variant>"
 
 # Master table: monthly signed volume per location and plant.
 MASTER = _struct(("month", T.DateType()), ("location_id", L), ("plant_code", L), ("nominated", L))

@@ -7,15 +7,16 @@ then `num_partitions` range queries run concurrently, one per task.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
 from burnlink import schemas
 
-# Key column used to split each source table into ranges.
+# Column used to split each source table into ranges; nominations go by day, as one role may hold a large share of them.
 PARTITION_KEYS = {
-    "nominations": "location_role_id",
+    "nominations": "gas_day",
     "location_roles": "location_role_id",
     "roles": "role_id",
     "locations": "location_id",
@@ -32,6 +33,15 @@ def key_bounds(spark: SparkSession, url: str, table: str, column: str, propertie
     return row["lo"], row["hi"]
 
 
+def day_ranges(column: str, first: dt.date, last: dt.date, n: int) -> list[str]:
+    """At most `n` conditions that split the days from `first` to `last` evenly; NULL days go with the first."""
+    days = (last - first).days + 1
+    n = max(1, min(n, days))
+    starts = [first + dt.timedelta(days=days * k // n) for k in range(n + 1)]
+    found = [f"{column} >= DATE '{a}' AND {column} < DATE '{b}'" for a, b in zip(starts, starts[1:])]
+    return [f"({found[0]}) OR {column} IS NULL", *found[1:]]
+
+
 def read_partitioned(
     spark: SparkSession, url: str, table: str, column: str, num_partitions: int, properties: dict,
     bounds: Optional[tuple] = None,
@@ -40,6 +50,8 @@ def read_partitioned(
     lo, hi = bounds if bounds is not None else key_bounds(spark, url, table, column, properties)
     if lo is None:
         return spark.read.jdbc(url, table, properties=properties)
+    if isinstance(lo, dt.date):
+        return spark.read.jdbc(url, table, predicates=day_ranges(column, lo, hi, num_partitions), properties=properties)
     return spark.read.jdbc(
         url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,
         numPartitions=max(1, num_partitions), properties=properties,

@@ -21,13 +21,17 @@ def _value(field):
     return F.regexp_extract(field, r"(?s)^[^:]*:(.*)$", 1)
 
 
-def parse_attribution_log(log: DataFrame) -> DataFrame:
-    """One row per log line: log_name, line_no, valid, location_ids, plant_code, r2_text, r2, run_date."""
+def parse_attribution_log(log: DataFrame, keep=()) -> DataFrame:
+    """One row per log line: log_name, line_no, valid, location_ids, plant_code, r2_text, r2, run_date.
+
+    Columns of `log` named in `keep` are carried along.
+    """
     fields = F.split(F.regexp_replace("line", r"\s+$", ""), r"\|")
     f = [F.get(F.col("_f"), i) for i in range(4)]
-    parsed = log.select("log_name", "line_no", fields.alias("_f")).select(
+    parsed = log.select("log_name", "line_no", *keep, fields.alias("_f")).select(
         "log_name",
         "line_no",
+        *keep,
         F.size("_f").alias("_n"),
         F.trim(_value(f[0])).alias("loc_id"),
         C.integer_value(_value(f[1])).alias("_plant"),
@@ -36,7 +40,7 @@ def parse_attribution_log(log: DataFrame) -> DataFrame:
     )
     valid = (F.col("_n") >= 4) & F.col("_plant").isNotNull() & F.col("_run_date").isNotNull()
 
-    def keep(c):
+    def readable(c):
         return F.when(F.col("valid"), c)
 
     ids = F.transform(F.split(F.col("loc_id"), ";"), lambda t: C.integer_value(t))
@@ -44,12 +48,13 @@ def parse_attribution_log(log: DataFrame) -> DataFrame:
         "log_name",
         "line_no",
         "valid",
-        keep(ids).alias("location_ids"),
-        keep(F.col("_plant")).alias("plant_code"),
-        keep(F.col("_r2_text")).alias("r2_text"),
-        keep(C.decimal_value("_r2_text")).alias("r2"),
-        keep(F.col("_run_date")).alias("run_date"),
-        keep(F.col("loc_id")).alias("loc_id"),
+        readable(ids).alias("location_ids"),
+        readable(F.col("_plant")).alias("plant_code"),
+        readable(F.col("_r2_text")).alias("r2_text"),
+        readable(C.decimal_value("_r2_text")).alias("r2"),
+        readable(F.col("_run_date")).alias("run_date"),
+        readable(F.col("loc_id")).alias("loc_id"),
+        *keep,
     )
 
 

@@ -2,44 +2,44 @@
 
 A document is one JSON text per (plant_code, fetched_at).  It may start with a
 byte-order mark, be cut off, carry an error object instead of a series, or hold
-more than one series.  Bodies are parsed with a declared nested schema; the
+more than one series.  Bodies are parsed with a declared schema of loosely typed fields; the
 plant code comes from the row, not from the body.  All work is row-local or a
 small per-plant aggregation, so it scales with the number of documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnlink import config, schemas
 from burnlink.functions import columns as C
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+def _read(value: Column, kind: str) -> Column:
+    """A JSON value as `kind`, or NULL if it is of another kind."""
+    return F.try_variant_get(value, "$", kind)
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add has_bom, the parsed document `doc` and `state`: 'invalid_json', 'no_series' or 'ok'.
+    """Add has_bom, `state` ('invalid_json', 'no_series' or 'ok'), n_series and `first`, the first series.
 
-    A body is invalid JSON only when it fails both a syntax-only parse and the
-    schema-driven parse, so a well-formed body whose 'series' has an unexpected
-    shape counts as having no series.
+    `first` holds lat, lon, start and end as text and `data`, an array of (period, value) texts; what isn't a pair
+    has a NULL period. The body is read as the only element of an array, so an empty body or text after
+    the document makes it invalid, as does an object with a repeated key.
     """
-    text = C.strip_bom("body")
-    parsed = docs.select(
-        "*",
-        F.col("body").startswith(C.BYTE_ORDER_MARK).alias("has_bom"),
-        F.from_json(text, schemas.SERIES_DOC, _JSON_OPTIONS).alias("doc"),
-    )
-    series = F.col("doc.series")
-    # The syntax-only parse runs only for the few bodies the schema parse rejects.
-    corrupt = F.col("doc._corrupt_record").isNotNull()
-    return parsed.withColumn(
-        "state",
-        F.when(corrupt & F.try_parse_json(text).isNull(), F.lit("invalid_json"))
-        .when(series.isNull() | (F.size(series) == 0), F.lit("no_series"))
-        .otherwise(F.lit("ok")),
+    whole = F.try_parse_json(F.concat(F.lit("["), C.strip_bom("body"), F.lit("]")))
+    parsed = docs.select("*", F.col("body").startswith(C.BYTE_ORDER_MARK).alias("has_bom"), _read(whole, "array<variant>").alias("_docs"))
+    series = _read(_read(F.get("_docs", F.lit(0)), schemas.SERIES_DOC)["series"], "array<variant>")
+    parsed = parsed.withColumn("_series", series).withColumn("_first", _read(F.get("_series", F.lit(0)), schemas.SERIES))
+    pair = lambda e: F.struct(F.try_variant_get(e, "$[0]", "string").alias("period"), F.try_variant_get(e, "$[1]", "string").alias("value"))
+    texts = [_read(F.col("_first")[name], "string").alias(name) for name in ("lat", "lon", "start", "end")]
+    data = F.transform(_read(F.col("_first")["data"], "array<variant>"), pair).alias("data")
+    state = (
+        F.when(F.col("_docs").isNull() | (F.size("_docs") != 1), F.lit("invalid_json"))
+        .when(F.col("_series").isNull() | (F.size("_series") == 0), F.lit("no_series"))
+        .otherwise(F.lit("ok"))
     )
+    return parsed.select(*docs.columns, "has_bom", state.alias("state"), F.size("_series").alias("n_series"), F.struct(*texts, data).alias("first"))
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
@@ -54,18 +54,12 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def series_points(parsed: DataFrame) -> DataFrame:
-    """(plant_code, pos, month, reported) for each element of the first series' data that has a valid period."""
-    first = F.get(F.col("doc.series"), 0)
+def series_points(parsed: DataFrame, keys=("plant_code",)) -> DataFrame:
+    """(*keys, pos, month, reported) for each element of the first series' data that has a valid period."""
     return (
         parsed.where(F.col("state") == "ok")
-        .select("plant_code", F.posexplode(first["data"]).alias("pos", "pair"))
-        .select(
-            "plant_code",
-            "pos",
-            C.parse_period(F.get(F.col("pair"), 0)).alias("month"),
-            C.decimal_value(F.get(F.col("pair"), 1)).alias("reported"),
-        )
+        .select(*keys, F.posexplode("first.data").alias("pos", "pair"))
+        .select(*keys, "pos", C.parse_period("pair.period").alias("month"), C.decimal_value("pair.value").alias("reported"))
         .where(F.col("month").isNotNull())
     )
 
@@ -95,17 +89,16 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
 
 def series_metadata(docs: DataFrame) -> DataFrame:
     """Position and period range of each plant's first series in its chosen document."""
-    first = F.get(F.col("doc.series"), 0)
     return (
         parse_documents(latest_documents(docs))
         .where(F.col("state") == "ok")
         .select(
             "plant_code",
-            C.decimal_value(first["lat"]).alias("lat"),
-            C.decimal_value(first["lon"]).alias("lon"),
-            first["start"].alias("start_period"),
-            first["end"].alias("end_period"),
-            C.array_length(first["data"]).cast("int").alias("n_points"),
+            C.decimal_value("first.lat").alias("lat"),
+            C.decimal_value("first.lon").alias("lon"),
+            F.col("first.start").alias("start_period"),
+            F.col("first.end").alias("end_period"),
+            C.array_length("first.data").cast("int").alias("n_points"),
         )
     )
 
@@ -116,9 +109,8 @@ def series_doc_quality(docs: DataFrame) -> DataFrame:
         F.first("body").alias("body"), F.count(F.lit(1)).alias("n_copies")
     )
     parsed = parse_documents(distinct)
-    first = F.get(F.col("doc.series"), 0)
     ok = F.col("state") == "ok"
-    non_numeric = C.array_length(F.filter(first["data"], lambda p: C.decimal_value(F.get(p, 1)).isNull()))
+    non_numeric = C.array_length(F.filter("first.data", lambda pair: C.decimal_value(pair["value"]).isNull()))
     chosen = docs.groupBy("plant_code").agg(F.max("fetched_at").alias("_latest"))
     return parsed.join(chosen, "plant_code").select(
         "plant_code",
@@ -126,8 +118,8 @@ def series_doc_quality(docs: DataFrame) -> DataFrame:
         "n_copies",
         "has_bom",
         "state",
-        F.when(ok, F.size("doc.series")).cast("int").alias("n_series"),
-        F.when(ok, C.array_length(first["data"])).cast("int").alias("n_points"),
+        F.when(ok, F.col("n_series")).cast("int").alias("n_series"),
+        F.when(ok, C.array_length("first.data")).cast("int").alias("n_points"),
         F.when(ok, F.coalesce(non_numeric, F.lit(0))).cast("int").alias("n_non_numeric"),
         (F.col("fetched_at") == F.col("_latest")).alias("chosen"),
     )
@@ -145,18 +137,7 @@ def series_revisions(docs: DataFrame) -> DataFrame:
         .where((F.col("fetched_at") == F.col("_first")) | (F.col("fetched_at") == F.col("_last")))
         .withColumn("version", F.when(F.col("fetched_at") == F.col("_first"), F.lit("old")).otherwise(F.lit("new")))
     )
-    first = F.get(F.col("doc.series"), 0)
-    points = (
-        ends.select("plant_code", "version", F.posexplode(first["data"]).alias("pos", "pair"))
-        .select(
-            "plant_code",
-            "version",
-            "pos",
-            C.parse_period(F.get(F.col("pair"), 0)).alias("month"),
-            C.decimal_value(F.get(F.col("pair"), 1)).alias("reported"),
-        )
-        .where(F.col("month").isNotNull())
-    )
+    points = series_points(ends, keys=("plant_code", "version"))
     per_month = first_per_month(points, keys=("plant_code", "version"))
     wide = per_month.groupBy("plant_code", "month").agg(
         F.max(F.when(F.col("version") == "old", F.col("reported"))).alias("old_value"),
@@ -208,16 +189,5 @@ def latest_readable_series(docs: DataFrame) -> DataFrame:
     ok = parse_documents(distinct).where(F.col("state") == "ok")
     newest = ok.groupBy("plant_code").agg(F.max("fetched_at").alias("fetched_at"))
     chosen = ok.join(newest, ["plant_code", "fetched_at"])
-    first = F.get(F.col("doc.series"), 0)
-    points = (
-        chosen.select("plant_code", "fetched_at", F.posexplode(first["data"]).alias("pos", "pair"))
-        .select(
-            "plant_code",
-            "fetched_at",
-            "pos",
-            C.parse_period(F.get(F.col("pair"), 0)).alias("month"),
-            C.decimal_value(F.get(F.col("pair"), 1)).alias("reported"),
-        )
-        .where(F.col("month").isNotNull())
-    )
+    points = series_points(chosen, keys=("plant_code", "fetched_at"))
     return first_per_month(points, keys=("plant_code", "fetched_at")).select("plant_code", "month", "reported", "fetched_at")

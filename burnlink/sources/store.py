@@ -73,52 +73,3 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", schema=Non
     if schema is not None:
         r = r.schema(schema)
     return r.load(path)
-
-
-class BatchStore:
-    """Per-batch outputs of an incremental job: ``<root>/batch=<id>/attempt=<uuid>``.
-
-    A batch replayed after a restart writes a new attempt with the same
-    content; readers use the first committed attempt of each batch, so every
-    batch counts exactly once and nothing has to be deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _attempt(self, batch_id: int) -> Optional[str]:
-        base = f"{self.root}/batch={batch_id:012d}"
-        for name in list_dirs(self.spark, base, "attempt="):
-            path = f"{base}/{name}"
-            if complete(self.spark, path):
-                return path
-        return None
-
-    def has(self, batch_id: int) -> bool:
-        return self._attempt(batch_id) is not None
-
-    def write(self, batch_id: int, df: DataFrame) -> str:
-        path = f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return path
-
-    def batch_ids(self) -> list[int]:
-        ids = [int(n.split("=", 1)[1]) for n in list_dirs(self.spark, self.root, "batch=")]
-        return [i for i in ids if self.has(i)]
-
-    def read(self, batch_id: int) -> Optional[DataFrame]:
-        path = self._attempt(batch_id)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def latest_before(self, batch_id: int) -> Optional[DataFrame]:
-        earlier = [i for i in self.batch_ids() if i < batch_id]
-        return self.read(max(earlier)) if earlier else None
-
-    def latest(self) -> Optional[DataFrame]:
-        ids = self.batch_ids()
-        return self.read(max(ids)) if ids else None
-
-    def read_all(self) -> Optional[DataFrame]:
-        paths = [self._attempt(i) for i in self.batch_ids()]
-        return self.spark.read.parquet(*paths) if paths else None

@@ -1 +1 @@
-"""Incremental versions of the rollup, scoring and ledger jobs on Structured Streaming."""
+"""The rollup, scoring and ledger jobs on growing tables, with Structured Streaming."""

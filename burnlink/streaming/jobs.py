@@ -1,264 +1,145 @@
 """Streaming versions of the rollup, scoring and ledger jobs.
 
-Every job reads its growing input as a file stream with a declared schema,
-folds each micro-batch into its state with `IncrementalJob`, and exposes the
-current state as a DataFrame.  Dimension tables and reported series are
-static inputs joined to each batch.
+Every job reads its growing input once, as a file stream with a declared schema. Nominations are aggregated by location role
+before anything is joined, so a role with a large share of the feed is one row per task in the shuffle and
+one value per month (or day) in the state. The mapping is joined when the current table is read.
+
+`root` is a job's folder on shared storage; a later call with the same folder goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
 import uuid
-from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnlink import config, schemas
+from burnlink import schemas
 from burnlink.functions import columns as C
+from burnlink.functions.scoring import status_from_text
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
 from burnlink.session import checkpoint_dir
 from burnlink.sources import ledger_text as LT
 from burnlink.sources import series_docs as SD
+from burnlink.sources import store
 from burnlink.sources.tables import Tables, table_path
-from burnlink.streaming.incremental import IncrementalJob
+from burnlink.streaming.changes import changes, follow, latest
 
 MASTER_KEYS = ["month", "location_id", "plant_code"]
+ROLE_MONTH = ["month", "location_role_id"]
+ROLE_DAY = ["gas_day", "location_role_id"]
+SCORE_COLUMNS = ["plant_code", "n_months", "r2", "status"]
 
-
-def table_files(tables_dir: str, table: str) -> str:
-    """Glob matching a table's Parquet file(s) in a folder of tables, usable as a stream source."""
-    return table_path(tables_dir, table).replace(".parquet", "*.parquet")
-
-
-def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream of `table` rows from `path` (a folder or a glob), `max_files_per_trigger` files per batch."""
-    return (
-        spark.readStream.schema(schemas.TABLES[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
-
-
-# ---- master ------------------------------------------------------------------
+# A gas day closes this many days after it starts; rows posted later are dropped.
+CLOSE_AFTER_DAYS = 8
 
 
-def master_delta(batch: DataFrame, lookup: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
-    """The master contribution of one batch of nominations."""
-    return (
-        R.monthly_role_volume(batch, start, end)
-        .join(lookup, "location_role_id")
-        .groupBy(*MASTER_KEYS)
-        .agg(F.sum(C.signed("volume")).alias("nominated"))
-    )
+def read_stream(spark: SparkSession, tables_dir: str, table: str, source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """A stream of a table's rows from `source` (a folder or a glob), by default the table's own files."""
+    path = source or table_path(tables_dir, table).replace(".parquet", "*.parquet")
+    return spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def master_job(spark: SparkSession, tables_dir: str, state_root: str) -> IncrementalJob:
-    """Keeps the monthly master current as nominations arrive (late corrections included)."""
-    t = Tables(spark, tables_dir)
-    lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
+def new_root(spark: SparkSession) -> str:
+    """A fresh job folder in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{uuid.uuid4().hex}"
 
-    def step(batch, prev):
-        return {"state": master_delta(batch, lookup)}
 
-    return IncrementalJob(spark, state_root, {"state": (MASTER_KEYS, "sum")}, step)
+def _lookup(t: Tables) -> DataFrame:
+    return R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
 
 
-# ---- late adjustments ----------------------------------------------------------
+def stream_master_monthly(spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None) -> DataFrame:
+    """The monthly master over all nominations that have arrived; late rows correct past months."""
+    root = root or new_root(spark)
+    follow(R.monthly_role_volume(read_stream(spark, tables_dir, "nominations", source)), root)
+    return R.master_of_roles(latest(changes(spark, root), ROLE_MONTH), _lookup(Tables(spark, tables_dir)))
 
 
-def late_split_delta(batch: DataFrame, lookup: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
-    """One batch's signed volume per master key, split by arrival before or after its month closed."""
+def stream_late_adjustments(spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None) -> DataFrame:
+    """Each master cell split into volume posted before its month closed and later corrections."""
+    root = root or new_root(spark)
     late = C.posted_on_or_after("posted_at", F.add_months(C.month_bucket("gas_day"), 1))
-    per_role = (
-        R.in_window(batch, start, end)
-        .groupBy(C.month_bucket("gas_day").alias("month"), "location_role_id", late.alias("_late"))
-        .agg(F.sum(C.total_volume()).alias("volume"), F.count(F.lit(1)).alias("n_rows"))
-    )
-    signed = C.signed("volume")
-    return (
-        per_role.join(lookup, "location_role_id")
-        .groupBy(*MASTER_KEYS)
+    split = (
+        R.in_window(read_stream(spark, tables_dir, "nominations", source))
+        .groupBy(C.month_bucket("gas_day").alias("month"), "location_role_id")
         .agg(
-            F.sum(F.when(~F.col("_late"), signed)).alias("on_time"),
-            F.sum(F.when(F.col("_late"), signed)).alias("late"),
-            F.sum(F.when(F.col("_late"), F.col("n_rows")).otherwise(F.lit(0))).alias("n_late"),
+            F.sum(F.when(~late, C.total_volume())).alias("on_time"),
+            F.sum(F.when(late, C.total_volume())).alias("late"),
+            F.count_if(late).alias("n_late"),
         )
     )
+    follow(split, root)
+    signed = [F.sum(C.signed(c)).alias(c) for c in ("on_time", "late")]
+    joined = latest(changes(spark, root), ROLE_MONTH).join(_lookup(Tables(spark, tables_dir)), "location_role_id")
+    return joined.groupBy(*MASTER_KEYS).agg(*signed, F.sum("n_late").alias("n_late"))
 
 
-def late_adjustments_job(spark: SparkSession, tables_dir: str, state_root: str) -> IncrementalJob:
-    t = Tables(spark, tables_dir)
-    lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
-
-    def step(batch, prev):
-        return {"state": late_split_delta(batch, lookup)}
-
-    return IncrementalJob(spark, state_root, {"state": (MASTER_KEYS, "sum")}, step)
-
-
-# ---- daily location volume -------------------------------------------------------
-
-# A gas day closes this many days after it starts; rows posted later are dropped.
-CLOSE_AFTER_DAYS = 8
-
-
-def daily_location_job(spark: SparkSession, tables_dir: str, state_root: str, close_after_days: int = CLOSE_AFTER_DAYS) -> IncrementalJob:
-    """Daily net volume per location; rows posted after their gas day closed go to a side output."""
+def _daily_roles(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    signs = R.role_signs(t.location_roles, t.roles)
-
-    def step(batch, prev):
-        too_late = C.posted_on_or_after("posted_at", F.date_add(F.col("gas_day"), close_after_days))
-        rows = batch.join(signs, "location_role_id").withColumn("_too_late", too_late)
-        kept = (
-            rows.where(~F.col("_too_late"))
-            .groupBy("gas_day", "location_role_id", "location_id", "sign")
-            .agg(F.sum(C.total_volume()).alias("volume"), F.count(F.lit(1)).alias("n_rows"))
-            .groupBy("gas_day", "location_id")
-            .agg(F.sum(C.signed("volume")).alias("net"), F.sum("n_rows").alias("n_rows"))
+    return latest(changes(spark, root), ROLE_DAY).join(R.role_signs(t.location_roles, t.roles), "location_role_id")
+
+
+def stream_daily_location_volume(
+    spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None, close_after_days: int = CLOSE_AFTER_DAYS
+) -> DataFrame:
+    """Daily net volume per location; rows posted after their gas day closed are left out (see `dropped_rows`)."""
+    root = root or new_root(spark)
+    too_late = C.posted_on_or_after("posted_at", F.date_add("gas_day", close_after_days))
+    daily = (
+        read_stream(spark, tables_dir, "nominations", source)
+        .groupBy(*ROLE_DAY)
+        .agg(
+            F.sum(F.when(~too_late, C.total_volume())).alias("volume"),
+            F.count_if(~too_late).alias("n_rows"),
+            F.count_if(too_late).alias("n_dropped"),
         )
-        dropped = rows.where(F.col("_too_late")).groupBy("gas_day").agg(F.count(F.lit(1)).alias("n_dropped"))
-        return {"state": kept, "dropped": dropped}
-
-    return IncrementalJob(
-        spark, state_root, {"dropped": (["gas_day"], "sum"), "state": (["gas_day", "location_id"], "sum")}, step
     )
+    follow(daily, root)
+    kept = _daily_roles(spark, tables_dir, root).where("n_rows > 0")
+    return kept.groupBy("gas_day", "location_id").agg(F.sum(C.signed("volume")).alias("net"), F.sum("n_rows").alias("n_rows"))
 
 
-# ---- attribution updates -----------------------------------------------------------
+def dropped_rows(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Per gas day, the rows that `stream_daily_location_volume` left out as too late."""
+    return _daily_roles(spark, tables_dir, root).where("n_dropped > 0").groupBy("gas_day").agg(F.sum("n_dropped").alias("n_dropped"))
 
-SCORE_COLUMNS = ["plant_code", "n_months", "r2", "status"]
 
+def stream_attribution_updates(spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None) -> DataFrame:
+    """The score and verdict of each plant over all nominations that have arrived.
 
-def attribution_updates_job(spark: SparkSession, tables_dir: str, state_root: str) -> IncrementalJob:
-    """Rescores the plants each batch touches; a plant's row is emitted again whenever its score changes."""
+    Each batch scores the plants from the monthly volumes in the state and logs the scores that differ
+    from the plant's last one, so `changes` shows how verdicts developed.
+    """
+    root = root or new_root(spark)
     t = Tables(spark, tables_dir)
-    lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
-    reported = SD.load_series_docs(t.plant_series_docs)
-
-    def step(batch, prev):
-        delta = master_delta(batch, lookup)
-        touched = delta.select("plant_code").distinct()
-        master = delta
-        if prev["master"] is not None:
-            earlier = prev["master"].join(touched, "plant_code", "left_semi")
-            master = earlier.unionByName(delta).groupBy(*MASTER_KEYS).agg(F.sum("nominated").alias("nominated"))
-        fresh = SC.classify(SC.plant_scores(master, reported)).select(*SCORE_COLUMNS)
-        old = prev["state"]
-        if old is None:
-            changed = fresh
-        else:
-            same = (
-                fresh["n_months"].eqNullSafe(old["n_months"])
-                & fresh["r2"].eqNullSafe(old["r2"])
-                & fresh["status"].eqNullSafe(old["status"])
-            )
-            changed = fresh.join(old, (fresh["plant_code"] == old["plant_code"]) & same, "left_anti")
-        # The score state keeps each plant's latest emitted row; a batch's delta is its changed rows.
-        return {"master": delta, "state": changed}
-
-    return IncrementalJob(
-        spark, state_root, {"master": (MASTER_KEYS, "sum"), "state": (["plant_code"], "latest")}, step
-    )
-
-
-def score_changes(job: IncrementalJob) -> Optional[DataFrame]:
-    """Every emitted score row with the batch that emitted it."""
-    store = job.states["state"].deltas
-    parts = [store.read(i).withColumn("batch_id", F.lit(i).cast("long")) for i in store.batch_ids()]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# ---- ledger status ------------------------------------------------------------------
-
-LEDGER_STATE = "struct<run_date:date,_log_rank:int,line_no:bigint,location_ids:string,r2:double,status:string>"
-
-
-def ledger_status_job(spark: SparkSession, state_root: str) -> IncrementalJob:
-    """Current verdict per plant from ledger lines as they arrive; unreadable lines go to a side output."""
-
-    def step(batch, prev):
-        parsed = LT.parse_attribution_log(batch)
-        valid = LT.valid_lines(parsed).withColumn("_log_rank", LT.log_rank())
-        latest = valid.groupBy("plant_code").agg(
-            F.max(
-                F.struct(
-                    "run_date", "_log_rank", "line_no", F.col("loc_id").alias("location_ids"),
-                    F.when(~F.isnan("r2"), F.col("r2")).alias("r2"), "status",
-                )
-            ).alias("line")
-        )
-        return {"invalid": LT.invalid_lines(parsed, batch), "state": latest}
-
-    return IncrementalJob(spark, state_root, {"invalid": (["log_name", "line_no"], "append"), "state": (["plant_code"], "max")}, step)
-
-
-def ledger_status_view(state: DataFrame) -> DataFrame:
-    return state.select(
-        "plant_code",
-        F.col("line.location_ids").alias("location_ids"),
-        F.col("line.r2").alias("r2"),
-        F.col("line.status").alias("status"),
-        F.col("line.run_date").alias("run_date"),
-    )
-
-
-# ---- running a job over a table folder --------------------------------------------------
-
-
-def _run(spark: SparkSession, job: IncrementalJob, source: DataFrame, root: str) -> None:
-    q = job.start(source, f"{root}/checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-
-
-def _scratch(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
-
-
-def stream_master_monthly(spark: SparkSession, tables_dir: str, source: Optional[str] = None, state_root: Optional[str] = None) -> DataFrame:
-    """Run the incremental master over the nominations files and return the current master."""
-    root = state_root or _scratch(spark, "master")
-    job = master_job(spark, tables_dir, root)
-    _run(spark, job, read_stream(spark, source or table_files(tables_dir, "nominations"), "nominations"), root)
-    return job.current().select(*MASTER_KEYS, "nominated")
-
-
-def stream_late_adjustments(spark: SparkSession, tables_dir: str, source: Optional[str] = None, state_root: Optional[str] = None) -> DataFrame:
-    """Run the incremental on-time / late split and return it per master key."""
-    root = state_root or _scratch(spark, "late")
-    job = late_adjustments_job(spark, tables_dir, root)
-    _run(spark, job, read_stream(spark, source or table_files(tables_dir, "nominations"), "nominations"), root)
-    return job.current().select(*MASTER_KEYS, "on_time", "late", F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"))
-
-
-def stream_daily_location_volume(spark: SparkSession, tables_dir: str, source: Optional[str] = None, state_root: Optional[str] = None) -> DataFrame:
-    """Run the incremental daily location volume and return it (the dropped counts stay in the state folder)."""
-    root = state_root or _scratch(spark, "daily")
-    job = daily_location_job(spark, tables_dir, root)
-    _run(spark, job, read_stream(spark, source or table_files(tables_dir, "nominations"), "nominations"), root)
-    return job.current().select("gas_day", "location_id", "net", F.col("n_rows").cast("long").alias("n_rows"))
-
-
-def stream_attribution_updates(spark: SparkSession, tables_dir: str, source: Optional[str] = None, state_root: Optional[str] = None) -> DataFrame:
-    """Run continuous rescoring over the nominations files and return the current score per plant."""
-    root = state_root or _scratch(spark, "scores")
-    job = attribution_updates_job(spark, tables_dir, root)
-    _run(spark, job, read_stream(spark, source or table_files(tables_dir, "nominations"), "nominations"), root)
-    return job.current().select(*SCORE_COLUMNS)
-
-
-def stream_ledger_status(spark: SparkSession, tables_dir: str, source: Optional[str] = None, state_root: Optional[str] = None) -> DataFrame:
-    """Follow the ledger lines as a stream and return the current verdict per plant."""
-    root = state_root or _scratch(spark, "ledger")
-    job = ledger_status_job(spark, root)
-    _run(spark, job, read_stream(spark, source or table_files(tables_dir, "attribution_log"), "attribution_log"), root)
-    return ledger_status_view(job.current())
+    reported, lookup = SD.load_series_docs(t.plant_series_docs), _lookup(t)
+
+    def rescored(volumes: DataFrame, batch_id: int) -> DataFrame:
+        fresh = SC.classify(SC.plant_scores(R.master_of_roles(volumes, lookup), reported)).select(*SCORE_COLUMNS)
+        if not store.exists(spark, f"{root}/changes"):
+            return fresh
+        before = latest(changes(spark, root).where(F.col("batch_id") < batch_id), ["plant_code"]).alias("before")
+        same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"before.{c}")) for c in SCORE_COLUMNS]
+        return fresh.alias("fresh").join(before, same, "left_anti")
+
+    follow(R.monthly_role_volume(read_stream(spark, tables_dir, "nominations", source)), root, rescored, "complete")
+    return latest(changes(spark, root), ["plant_code"]).select(*SCORE_COLUMNS)
+
+
+def stream_ledger_status(spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None) -> DataFrame:
+    """The current verdict per plant from all ledger lines that have arrived; see `unread_lines` for the others."""
+    root = root or new_root(spark)
+    parsed = LT.parse_attribution_log(read_stream(spark, tables_dir, "attribution_log", source), keep=("line",))
+    parsed = parsed.withColumn("status", status_from_text("r2")).withColumn("_log", LT.log_rank())
+    line = F.struct("run_date", "_log", "line_no", F.col("loc_id").alias("location_ids"), "r2", "status")
+    unread = F.when(~F.col("valid"), F.struct("log_name", "line_no", "line")).alias("unread")
+    follow(parsed.groupBy("plant_code", unread).agg(F.max(line).alias("newest_line")), root)
+    verdicts = latest(changes(spark, root).where("unread is null"), ["plant_code"])
+    return verdicts.select("plant_code", *[f"newest_line.{c}" for c in ("location_ids", "r2", "status", "run_date")])
+
+
+def unread_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that `stream_ledger_status` could not read."""
+    return changes(spark, root).where("unread is not null").select("unread.*").distinct()

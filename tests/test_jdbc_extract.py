@@ -4,6 +4,7 @@ No database runs in the tests, so a stand-in for `spark.read.jdbc` records the c
 invented rows; the rest of the extract (typing and the Parquet write) runs on the real session.
 """
 
+import datetime as dt
 import os
 
 from burnlink.sources import jdbc
@@ -53,3 +54,12 @@ def test_extract_reads_key_ranges_in_parallel_and_writes_typed_parquet(spark, tm
         "plant_id": "bigint", "plant_code": "bigint", "name": "string"}
     assert sorted(r["plant_code"] for r in plants.collect()) == [1001, 1007]
     assert os.path.basename(written["location_plants"]) == "location_plants.parquet"
+
+
+def test_days_are_split_without_gap_or_overlap():
+    first, last = dt.date(2018, 1, 30), dt.date(2018, 2, 2)
+    assert jdbc.day_ranges("d", first, last, 2) == [
+        "(d >= DATE '2018-01-30' AND d < DATE '2018-02-01') OR d IS NULL",
+        "d >= DATE '2018-02-01' AND d < DATE '2018-02-03'",
+    ]
+    assert len(jdbc.day_ranges("d", first, last, 64)) == 4

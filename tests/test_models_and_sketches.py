@@ -161,7 +161,7 @@ def test_distinct_locations_within_five_percent(spark, feed):
 
 
 def test_heavy_location_roles(spark, feed):
-    got = {r[0]: r[1] for r in AP.approx_heavy_location_roles(feed.nominations).collect()}
+    got = {r[0]: r[1] for r in AP.approx_heavy_location_roles(feed.nominations, lambda df: df).collect()}
     counts = {r[0]: r[1] for r in feed.nominations.groupBy("location_role_id").count().collect()}
     total = sum(counts.values())
     for key, c in counts.items():

@@ -1,6 +1,5 @@
-"""Streaming jobs over several micro-batches equal the batch jobs, survive restarts and replays."""
+"""Streaming jobs over several micro-batches equal the batch jobs, survive restarts and repeated batches."""
 
-import datetime as dt
 import os
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from burnlink.plans import queries as Q
 from burnlink.streaming import jobs as ST
+from burnlink.streaming.changes import changes, latest
 from burnlink.sources.tables import Tables
 
 from compare import diff_rows, spark_rows
@@ -45,29 +45,22 @@ def _stream_dir(spark, paths, folder, upto):
 
 def test_master_stream_with_restart_equals_batch(spark, tables, tmp_dir):
     paths = split_feed(spark, tables, tmp_dir)
-    state = os.path.join(tmp_dir, "state")
-    src = _stream_dir(spark, paths, tmp_dir, 2)
-    ST.stream_master_monthly(spark, tables, source=src, state_root=state)
-    src = _stream_dir(spark, paths, tmp_dir, 4)
-    got = ST.stream_master_monthly(spark, tables, source=src, state_root=state)
-    job = ST.master_job(spark, tables, state)
-    assert len(job.states["state"].deltas.batch_ids()) == 4
+    root = os.path.join(tmp_dir, "job")
+    ST.stream_master_monthly(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 2), root=root)
+    got = ST.stream_master_monthly(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 4), root=root)
+    assert changes(spark, root).select("batch_id").distinct().count() == 4
     assert diff_rows(spark_rows(got), spark_rows(Q.build_master(spark, tables))) == []
 
 
-def test_replayed_batch_changes_nothing(spark, tables, tmp_dir):
-    state = os.path.join(tmp_dir, "state")
-    job = ST.master_job(spark, tables, state)
-    noms = Tables(spark, tables).nominations
-    job.process(noms.where(F.col("gas_day") < dt.date(2016, 1, 1)), 0)
-    job.process(noms.where(F.col("gas_day") >= dt.date(2016, 1, 1)), 1)
-    job.process(noms, 1)
-    assert diff_rows(spark_rows(job.current()), spark_rows(Q.build_master(spark, tables))) == []
+def test_repeated_batch_changes_nothing(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, 10, 0), (2, 20, 0), (1, 11, 1), (1, 11, 1)], "k int, v int, batch_id long")
+    rows.write.parquet(f"{tmp_dir}/changes")
+    assert spark_rows(latest(changes(spark, tmp_dir), ["k"]).orderBy("k")) == spark_rows(spark.createDataFrame([(1, 11), (2, 20)], "k int, v int"))
 
 
 def test_late_split_sums_to_master(spark, tables, tmp_dir):
     paths = split_feed(spark, tables, tmp_dir, parts=3)
-    got = ST.stream_late_adjustments(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 3), state_root=os.path.join(tmp_dir, "s"))
+    got = ST.stream_late_adjustments(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 3), root=os.path.join(tmp_dir, "job"))
     master = Q.build_master(spark, tables)
     joined = got.join(master, ["month", "location_id", "plant_code"], "full")
     assert joined.where(F.col("nominated").isNull() & (F.col("on_time").isNotNull() | F.col("late").isNotNull())).count() == 0
@@ -76,55 +69,35 @@ def test_late_split_sums_to_master(spark, tables, tmp_dir):
     assert got.count() == master.count()
 
 
-def test_daily_volume_drops_late_rows_to_side_output(spark, tables, tmp_dir):
+def test_daily_volume_counts_late_rows_apart(spark, tables, tmp_dir):
     paths = split_feed(spark, tables, tmp_dir, parts=2)
-    state = os.path.join(tmp_dir, "s")
-    got = ST.stream_daily_location_volume(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 2), state_root=state)
+    root = os.path.join(tmp_dir, "job")
+    got = ST.stream_daily_location_volume(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 2), root=root)
     t = Tables(spark, tables)
     joined = t.nominations.join(t.location_roles, "location_role_id").join(t.roles, "role_id")
     late = F.unix_seconds("posted_at") >= (F.unix_date("gas_day") + 8) * 86400
-    dropped = ST.daily_location_job(spark, tables, state).current("dropped")
-    assert dropped.agg(F.sum("n_dropped")).collect()[0][0] == joined.where(late).count()
-    assert got.agg(F.sum("n_rows")).collect()[0][0] == joined.where(~late).count()
+    assert ST.dropped_rows(spark, tables, root).agg(F.sum("n_dropped")).first()[0] == joined.where(late).count()
+    assert got.agg(F.sum("n_rows")).first()[0] == joined.where(~late).count()
 
 
-def test_attribution_updates_emit_changes_and_end_at_batch_scores(spark, tables, tmp_dir):
+def test_attribution_updates_log_changed_scores_only(spark, tables, tmp_dir):
     paths = split_feed(spark, tables, tmp_dir, parts=3)
-    state = os.path.join(tmp_dir, "s")
-    got = ST.stream_attribution_updates(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 3), state_root=state)
-    scores = Q.plant_r2_scores(spark, tables).join(Q.attribute_plants(spark, tables).select("plant_code"), "plant_code", "left")
-    assert got.count() == scores.count()
-    changes = ST.score_changes(ST.attribution_updates_job(spark, tables, state))
-    assert changes.select("plant_code").distinct().count() == got.count()
-    latest = changes.groupBy("plant_code").agg(F.max_by(F.struct("n_months", "r2", "status"), "batch_id").alias("s"))
-    assert diff_rows(spark_rows(latest.select("plant_code", "s.n_months", "s.r2", "s.status")), spark_rows(got)) == []
+    root = os.path.join(tmp_dir, "job")
+    got = ST.stream_attribution_updates(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 3), root=root)
     batch = Q.plant_r2_scores(spark, tables).select("plant_code", "n_months", "r2")
     assert diff_rows(spark_rows(got.select("plant_code", "n_months", "r2")), spark_rows(batch)) == []
+    logged = {}
+    for row in changes(spark, root).orderBy("batch_id").collect():
+        score = (row["n_months"], row["r2"], row["status"])
+        assert logged.get(row["plant_code"]) != score
+        logged[row["plant_code"]] = score
+    assert len(logged) == batch.count()
 
 
-def test_ledger_stream_side_output(spark, tables, tmp_dir):
+def test_ledger_stream_keeps_unread_lines_apart(spark, tables, tmp_dir):
     paths = split_feed(spark, tables, tmp_dir, parts=2, table="attribution_log", order="line_no")
-    state = os.path.join(tmp_dir, "s")
-    got = ST.stream_ledger_status(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 2), state_root=state)
-    invalid = ST.ledger_status_job(spark, state).current("invalid")
+    root = os.path.join(tmp_dir, "job")
+    got = ST.stream_ledger_status(spark, tables, source=_stream_dir(spark, paths, tmp_dir, 2), root=root)
     parsed = Q.parse_attribution_log(spark, tables)
-    assert invalid.count() == parsed.where(~F.col("valid")).count()
+    assert ST.unread_lines(spark, root).count() == parsed.where(~F.col("valid")).count()
     assert got.count() == parsed.where(F.col("valid")).select("plant_code").distinct().count()
-
-
-def test_compacted_state_equals_uncompacted(spark, tables, tmp_dir):
-    from burnlink.streaming.incremental import IncrementalJob
-    from burnlink.operators import rollup as R
-
-    t = Tables(spark, tables)
-    lookup = R.mapping_lookup(t.location_roles, t.roles, t.location_plants, t.plants)
-    job = IncrementalJob(
-        spark, os.path.join(tmp_dir, "s"), {"state": (ST.MASTER_KEYS, "sum")},
-        lambda batch, prev: {"state": ST.master_delta(batch, lookup)}, compact_every=2,
-    )
-    noms = t.nominations
-    years = [(2013, 2015), (2015, 2016), (2016, 2017), (2017, 2019)]
-    for i, (a, b) in enumerate(years):
-        job.process(noms.where((F.col("gas_day") >= dt.date(a, 1, 1)) & (F.col("gas_day") < dt.date(b, 1, 1))), i)
-    assert job.states["state"].snapshots.batch_ids() == [1, 3]
-    assert diff_rows(spark_rows(job.current()), spark_rows(Q.build_master(spark, tables))) == []
