@@ -665,6 +665,20 @@ near AS (
 SELECT plant_code, CAST(n AS INTEGER) AS n_months, cut AS break_month, r2_before, r2_after, 1 - error / line_error AS gain
 FROM near QUALIFY row_number() OVER (PARTITION BY plant_code ORDER BY cut) = 1"""
 
+UNMAPPED_PLANT_SEARCH_SQL = f"""WITH {REPORTED_CTE}, {MAPPING_CTE}, {ROLE_CTE},
+volumes AS (
+  SELECT location_id, month, CAST(SUM(-volume * sign) AS BIGINT) AS nominated FROM role_rows
+  WHERE location_id NOT IN (SELECT location_id FROM location_plants) GROUP BY 1, 2),
+pairs AS (
+  SELECT r.plant_code, v.location_id, r.reported, v.nominated FROM reported r JOIN volumes v USING (month)
+  WHERE v.nominated IS NOT NULL AND r.plant_code IN (SELECT plant_code FROM plants)
+    AND r.plant_code NOT IN (SELECT plant_code FROM mapping)),
+keys AS (SELECT DISTINCT plant_code, location_id FROM pairs),
+{score_cte("scores", "pairs", "plant_code, location_id", "keys").strip()}
+SELECT plant_code, CAST(row_number() OVER (PARTITION BY plant_code ORDER BY round(r2, 12) DESC, location_id) AS INTEGER) AS rank,
+       location_id, n_months, r2
+FROM scores WHERE n_months >= 6 AND r2 > 0 QUALIFY rank <= 5"""
+
 # The ledger after a round: its lines so far, and one for each plant that was pending.
 ATTRIBUTION_ROUND_SQL = f"""WITH new_lines AS ({LEDGER_TEXT_LINES_SQL}),
 ledger AS (
@@ -745,4 +759,5 @@ ORACLE_SQL = {
     "daily_burn_estimate": DAILY_BURN_ESTIMATE_SQL,
     "mapping_breaks": MAPPING_BREAKS_SQL,
     "attribution_round": ATTRIBUTION_ROUND_SQL,
+    "unmapped_plant_search": UNMAPPED_PLANT_SEARCH_SQL,
 }

@@ -18,6 +18,7 @@ from burnlink.operators import network as NW
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
 from burnlink.operators import search as SR
+from burnlink.operators import unmapped as UM
 from burnlink.operators import worklist as WL
 from burnlink.session import reliable_checkpoint
 from burnlink.sources import ledger_text as LT
@@ -542,3 +543,10 @@ def attribution_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = ("source", "run_date", "status")
     rows = WL.analyst_worklist(both, WL.location_owners(t.locations, t.pipeline_attributes), kept)
     return rows.select(*kept, *WL.WORKLIST_COLUMNS)
+
+
+def unmapped_plant_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five unmapped locations for each plant that has a burn series but no mapping."""
+    t = Tables(spark, tables_dir)
+    mapping = R.location_plant_map(t.location_plants, t.plants)
+    return UM.unmapped_plant_search(t.nominations, t.location_roles, t.roles, t.location_plants, mapping, t.plants, _reported(t))
