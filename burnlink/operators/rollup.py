@@ -25,7 +25,7 @@ from burnlink.functions import columns as C
 
 def in_window(nominations: DataFrame, start=config.WINDOW_START, end=config.WINDOW_END) -> DataFrame:
     """Nominations whose gas day lies in the closed range [start, end] (pushed to the scan)."""
-    return nominations.where(F.col("gas_day").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
+    return nominations.where(F.col("gas_day").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
 
 
 def _as_date(d):
