@@ -2,14 +2,15 @@
 
 A document becomes two histograms: its characters by class, and its common words. Each language's reference is
 the mean histogram of its documents that pass the basic rules. A document is kept if its Jensen-Shannon distance
-to the nearest reference is small for both. Short documents scatter more, so the
-common words count only from 100 words on.
+to the nearest reference is small for both. For common words, small means well below the distance of a text that has
+none, such as a table or a list of terms. Short documents scatter more, so the common words count only from 100 words on.
 
 All expressions are built-in functions over single rows; the references are one small aggregate.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -21,7 +22,8 @@ from burnlink.llm.words import word_list
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_CHAR_DISTANCE = 0.30
-MAX_WORD_DISTANCE = 0.42
+# Of the distance that a text without any common word has from a reference.
+MAX_WORD_SHARE = 0.75
 MIN_WORDS_FOR_COMMON = 100
 MIN_REFERENCE_SHARE = 0.01
 SYMBOLS = "#*$%&|<>"
@@ -135,6 +137,16 @@ def js_distance(shares: str, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x) / 2, F.lit(0.0)))
 
 
+def word_limit(references: list[dict]) -> float:
+    """The largest word distance of a kept document: a share of the least that a text without common words can have."""
+
+    def without_common_words(rest: float) -> float:
+        far = 1 - rest + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0)
+        return math.sqrt(max(far, 0) / 2)
+
+    return MAX_WORD_SHARE * min((without_common_words(r["word_shares"][-1]) for r in references), default=1.0)
+
+
 def quality_rules(docs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per document: its counts, base_failed, char_distance, word_distance and kept.
 
@@ -148,7 +160,7 @@ def quality_rules(docs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> Dat
         F.array_min(F.array(*[js_distance(name, r[name]) for r in references])) if references else F.lit(None).cast("double")
     )
     far = (F.coalesce("char_distance", F.lit(0.0)) > MAX_CHAR_DISTANCE) | (
-        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
+        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.coalesce("word_distance", F.lit(0.0)) > word_limit(references))
     )
     return (
         counts.withColumn("base_failed", base_failed())

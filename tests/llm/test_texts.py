@@ -67,6 +67,16 @@ def test_quality_counts_and_verdict(spark, prose):
     assert not any(found[i]["kept"] for i in range(len(good), len(texts)))
 
 
+def test_quality_rejects_texts_without_common_words(spark, prose):
+    """A made-up list of terms has the letters of prose, but none of its function words."""
+    rng = random.Random(8)
+    terms = " ".join("".join(rng.choices(["th", "ing", "er", "on", "at"], k=3)) + rng.choice(["", "", "", ",", ".\n"]) for _ in range(300))
+    rows = [(i, prose("en", 200), "en", "s") for i in range(40)] + [(100, terms, "en", "s"), (101, terms, None, "s")]
+    found = {r["doc_id"]: r for r in quality_rules(documents(spark, rows), reliable_checkpoint(spark)).collect()}
+    assert all(found[i]["kept"] for i in range(40))
+    assert not any(found[i]["kept"] or found[i]["base_failed"] or found[i]["char_distance"] > 0.3 for i in (100, 101))
+
+
 def test_quality_without_references(spark):
     cut = reliable_checkpoint(spark)
     assert quality_rules(documents(spark, []), cut).count() == 0
