@@ -98,6 +98,25 @@ def test_collision_count_is_calibrated():
     assert 1 <= collisions_needed(64, 0.93) <= collisions_needed(64, 0.99)
 
 
+def test_vectors_just_above_the_threshold_are_found(spark):
+    """Pairs at a cosine of 0.93 to 0.94, each far from all others."""
+    rng = np.random.default_rng(21)
+    a, b = rng.standard_normal((2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9301, 0.94, (3000, 1))
+    b = cosine * a + np.sqrt(1 - cosine**2) * b
+    rows = [(2 * i + k, v.tolist(), i % 10) for i, pair in enumerate(zip(a, b)) for k, v in enumerate(pair)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert vector_duplicates(table, reliable_checkpoint(spark)).where("n_links = 1").count() >= 0.995 * len(rows)
+
+
+def test_too_few_collisions_are_an_error():
+    with pytest.raises(ValueError, match="OUTERMOST"):
+        collisions_needed(64, 0.5)
+
+
 @pytest.mark.parametrize("shape", ["chain", "star", "random"])
 def test_components_of_any_shape(spark, shape):
     rng = random.Random(3)
