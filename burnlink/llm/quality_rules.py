@@ -4,6 +4,7 @@ A document becomes two histograms: its characters by class, and its common words
 the mean histogram of its documents that pass the basic rules. A document is kept if its Jensen-Shannon distance
 to the nearest reference is small for both. For common words, small means well below the distance of a text that has
 none, such as a table or a list of terms. Short documents scatter more, so the common words count only from 100 words on.
+They don't count for a document in a language that has no reference or hardly uses the listed words.
 
 All expressions are built-in functions over single rows; the references are one small aggregate.
 """
@@ -26,6 +27,8 @@ MAX_CHAR_DISTANCE = 0.30
 MAX_WORD_SHARE = 0.75
 MIN_WORDS_FOR_COMMON = 100
 MIN_REFERENCE_SHARE = 0.01
+# Of a language's words, so that a text without any common word stands out.
+MIN_COMMON_SHARE = 0.2
 SYMBOLS = "#*$%&|<>"
 
 # Frequent function words of English, French, German and Spanish.
@@ -151,21 +154,23 @@ def quality_rules(docs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> Dat
     """One row per document: its counts, base_failed, char_distance, word_distance and kept.
 
     `docs` needs doc_id, lang and text; other columns are ignored. A null or empty text has no words and
-    is rejected. `lang` only says which reference a document contributes to; each is compared with all of
-    them. Without any reference the basic rules decide. `cut` writes the counts to shared storage and returns them.
+    is rejected. A document is compared with the references of all languages, but its common
+    words are judged only if `lang` is null or has a reference that uses them. word_distance is null if no reference does. Without any reference the basic rules decide. `cut` writes the counts to shared storage and returns them.
     """
     counts = cut(text_counts(docs))
     references = language_references(counts)
-    nearest = lambda name: (
-        F.array_min(F.array(*[js_distance(name, r[name]) for r in references])) if references else F.lit(None).cast("double")
+    worded = [r for r in references if 1 - r["word_shares"][-1] >= MIN_COMMON_SHARE]
+    nearest = lambda name, among: (
+        F.array_min(F.array(*[js_distance(name, r[name]) for r in among])) if among else F.lit(None).cast("double")
     )
+    judged = (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("lang").isNull() | F.col("lang").isin([r["lang"] for r in worded]))
     far = (F.coalesce("char_distance", F.lit(0.0)) > MAX_CHAR_DISTANCE) | (
-        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.coalesce("word_distance", F.lit(0.0)) > word_limit(references))
+        judged & (F.coalesce("word_distance", F.lit(0.0)) > word_limit(worded))
     )
     return (
         counts.withColumn("base_failed", base_failed())
-        .withColumn("char_distance", nearest("char_shares"))
-        .withColumn("word_distance", nearest("word_shares"))
-        .drop("char_shares", "word_shares", "lang")
+        .withColumn("char_distance", nearest("char_shares", references))
+        .withColumn("word_distance", nearest("word_shares", worded))
         .withColumn("kept", ~F.col("base_failed") & ~far)
+        .drop("char_shares", "word_shares", "lang")
     )

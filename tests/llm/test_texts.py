@@ -77,6 +77,15 @@ def test_quality_rejects_texts_without_common_words(spark, prose):
     assert not any(found[i]["kept"] or found[i]["base_failed"] or found[i]["char_distance"] > 0.3 for i in (100, 101))
 
 
+def test_quality_keeps_rare_languages(spark, prose):
+    """Made-up prose in a language with one document in 120, without any of the listed words."""
+    rng = random.Random(3)
+    rare = " ".join(rng.choice(["ja", "on", "ei", "että"]) if k % 3 else "".join(rng.choices(["kä", "lu", "nen", "ta"], k=3)) for k in range(150))
+    rows = [(i, prose("en", 120), "en", "s") for i in range(119)] + [(200, rare, "fi", "s")]
+    found = quality_rules(documents(spark, rows), reliable_checkpoint(spark)).where("doc_id = 200").first()
+    assert found["kept"] and found["word_distance"] > 0.3
+
+
 def test_quality_without_references(spark):
     cut = reliable_checkpoint(spark)
     assert quality_rules(documents(spark, []), cut).count() == 0
