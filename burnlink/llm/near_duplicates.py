@@ -10,14 +10,16 @@
    group of thousands of copies costs about as many pairs as it has members.
 4. A pair is linked if its full shingle sets confirm it.
 
-At a similarity of 0.85, a pair differs in 4.8 of 32 values on average and exceeds 13 in under
-one case in 1,000; as few exceed 58 of all 256, the bound for a comparison on full sets.
+At a similarity of 0.80, a pair differs in 6.4 of 32 values on average, and in 3 of 100,000 cases no chunk brings it
+together. The bound on all 256 values for a comparison on full sets follows from the similarity asked for
+(`most_different`); under one pair in 2,000 exceeds it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnlink.llm.blocks import matrix, paired_blocks, sorted_groups
-from burnlink.llm.shingles import list_column, min_hashes, shingle_set
+from burnlink.llm.shingles import N_HASHES, list_column, min_hashes, shingle_set
 from burnlink.operators.components import connected_components
 
 CHUNKS = [list(c) for c in np.array_split(np.arange(32), 7)]
 MASKED = [(c, [v for v in chunk if v != out]) for c, chunk in enumerate(CHUNKS) for out in chunk]
-MAX_DIFFERENT = 58
+MAX_MISSED = 0.0005
 SIGNATURE = "doc_id long, n_shingles long, same_set binary, keys array<long>, signature array<long>"
 
 
+def most_different(percent: int) -> int:
+    """The number of the 256 values that a pair of this similarity exceeds in under `MAX_MISSED` of all cases."""
+    differs = 1 - percent / 100
+    exceeded, most = 1.0, -1
+    while exceeded >= MAX_MISSED:
+        most += 1
+        exceeded -= comb(N_HASHES, most) * differs**most * (1 - differs) ** (N_HASHES - most)
+    return most
+
+
 def _index_keys(values: np.ndarray) -> np.ndarray:
     """A key per chunk and left-out value, over 16 bits of each remaining value."""
     lanes = values.astype(np.uint16)
@@ -86,27 +98,31 @@ def values_apart(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, [bytes_set(word) for word in range(32)])
 
 
-def pairs_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of different parts within the signature bound, for one pair of blocks at a time.
+def pairs_across(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function: pairs of documents of different parts with up to `most` values apart, for one pair of blocks at a time.
 
     A pair comes from the first key that its documents share, and from no other.
     """
-    for group in sorted_groups(batches, ["key", "low", "high"]):
-        ids, part, own = (group.column(c).to_numpy() for c in ("doc_id", "part", "own"))
-        signed = matrix(group.column("signature"), 32).view(np.uint8)
-        keys, key = matrix(group.column("keys"), 32), group.column("key")[0].as_py()
-        low, high = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("low", "high"))
-        for at in range(0, len(low), 64):
-            rows = low[at : at + 64]
-            apart = np.count_nonzero(signed[rows, None] != signed[None, high], axis=2)
-            near = (apart <= MAX_DIFFERENT) & (part[rows, None] != part[None, high])
-            i, j = np.nonzero(near)
-            i, j = rows[i], high[j]
-            once = keys[i, (keys[i] == keys[j]).argmax(axis=1)] == key
-            if group.column("low")[0] == group.column("high")[0]:
-                once &= ids[i] < ids[j]
-            a, b = ids[i[once]], ids[j[once]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["key", "low", "high"]):
+            ids, part, own = (group.column(c).to_numpy() for c in ("doc_id", "part", "own"))
+            signed = matrix(group.column("signature"), 32).view(np.uint8)
+            keys, key = matrix(group.column("keys"), 32), group.column("key")[0].as_py()
+            low, high = (np.flatnonzero(own == group.column(c)[0].as_py()) for c in ("low", "high"))
+            for at in range(0, len(low), 64):
+                rows = low[at : at + 64]
+                apart = np.count_nonzero(signed[rows, None] != signed[None, high], axis=2)
+                near = (apart <= most) & (part[rows, None] != part[None, high])
+                i, j = np.nonzero(near)
+                i, j = rows[i], high[j]
+                once = keys[i, (keys[i] == keys[j]).argmax(axis=1)] == key
+                if group.column("low")[0] == group.column("high")[0]:
+                    once &= ids[i] < ids[j]
+                a, b = ids[i[once]], ids[j[once]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return across
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,7 +145,7 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     `docs` needs doc_id and text; other columns are ignored. A null or empty text has no shingles and stays
     alone; repeated rows of one doc_id come back as often as they went in. `cut` writes
     an intermediate table to shared storage and returns it. `percent` is the least
-    similarity that links; the signature bounds hold for 85 and above.
+    similarity that links; the index is made for 80 and above.
     """
     texts = docs.select("doc_id", "text")
     found = cut(texts.mapInArrow(signature_rows, SIGNATURE))
@@ -147,7 +163,7 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     signed_b = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b"))
     to_leader = met.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     apart = to_leader.join(signed_b, "b").join(signed_a, "a").select("a", "b", values_apart("sign_a", "sign_b").alias("apart"))
-    nearest = apart.where(F.col("apart") <= MAX_DIFFERENT).groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a"))
+    nearest = apart.where(F.col("apart") <= most_different(percent)).groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a"))
     links = cut(_confirmed(nearest, sets, percent))
     part = cut(connected_components(links, cut))
 
@@ -155,7 +171,7 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     labelled = cut(labelled.select("key", "doc_id", F.coalesce("rep", "doc_id").alias("part")))
     parts = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = labelled.join(parts.where("low < high").select("key"), "key").join(classes.drop("same_set"), "doc_id")
-    across = paired_blocks(mixed, ["key"], "doc_id").mapInArrow(pairs_across, "a long, b long")
+    across = paired_blocks(mixed, ["key"], "doc_id").mapInArrow(pairs_across(most_different(percent)), "a long, b long")
     further = cut(_confirmed(across, sets, percent))
     whole = connected_components(links.unionByName(further), cut)
 

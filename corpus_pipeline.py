@@ -15,6 +15,8 @@ from burnlink.session import reliable_checkpoint
 
 # Least cosine with a language's prototype; a text below it is in none of the known languages.
 MIN_LANGUAGE_SCORE = 0.2
+# Least similarity of near copies, in percent.
+NEAR_COPY_PERCENT = 80
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs, reliable_checkpoint(spark)).where("not kept"))
+    return _without(docs, near_duplicates.near_duplicates(docs, reliable_checkpoint(spark), NEAR_COPY_PERCENT).where("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from burnlink.llm.near_duplicates import near_duplicates
+import corpus_pipeline
+from burnlink.llm.near_duplicates import most_different, near_duplicates
 from burnlink.llm.shingles import shingle_set
 from burnlink.llm.vector_duplicates import collisions_needed, vector_duplicates
 from burnlink.operators.components import connected_components
@@ -54,6 +55,18 @@ def test_documents_match_brute_force(spark, texts):
     assert all(r["kept"] == (i == expected[i]) and r["n_shingles"] == len(sets[i]) for i, r in found.items())
 
 
+def test_corpus_drops_near_copies_from_80_percent(spark):
+    """Pairs that share 80 to 85 % of their shingles: the end of the second text is new."""
+    rows, n = [], 300
+    for i in range(n):
+        words = [f"w{i}x{k}" for k in range(204)]
+        new = 18 + i % 5
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-new] + [f"n{i}x{k}" for k in range(new)]))]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2 * i for i in range(n)]
+    assert most_different(85) == 58 < most_different(80)
+
+
 def test_shingle_sets():
     assert len(shingle_set("a b c d e f")) == 2
     assert np.array_equal(shingle_set("A  b\tC\nd e"), shingle_set("a b c d e"))
