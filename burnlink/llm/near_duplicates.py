@@ -28,13 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnlink.llm.blocks import matrix, paired_blocks, sorted_groups
+from burnlink.llm.keys import document_key
 from burnlink.llm.shingles import N_HASHES, list_column, min_hashes, shingle_set
 from burnlink.operators.components import connected_components
 
 CHUNKS = [list(c) for c in np.array_split(np.arange(32), 7)]
 MASKED = [(c, [v for v in chunk if v != out]) for c, chunk in enumerate(CHUNKS) for out in chunk]
 MAX_MISSED = 0.0005
-SIGNATURE = "doc_id long, n_shingles long, same_set binary, keys array<long>, signature array<long>"
+SIGNATURE = "doc_id long, no_id boolean, n_shingles long, same_set binary, keys array<long>, signature array<long>"
 
 
 def most_different(percent: int) -> int:
@@ -56,7 +57,7 @@ def _index_keys(values: np.ndarray) -> np.ndarray:
 
 
 def signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signature columns for batches of (doc_id, text); a text without words has no keys."""
+    """Signature columns for batches of (doc_id, text, no_id); a text without words has no keys."""
     none = np.empty(0, np.int64)
     for batch in batches:
         sizes, same, keys, signatures = [], [], [], []
@@ -70,12 +71,13 @@ def signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
+                batch.column(2),
                 pa.array(sizes, pa.int64()),
                 pa.array(same, pa.binary()),
                 list_column(keys, pa.int64()),
                 list_column(signatures, pa.int64()),
             ],
-            ["doc_id", "n_shingles", "same_set", "keys", "signature"],
+            ["doc_id", "no_id", "n_shingles", "same_set", "keys", "signature"],
         )
 
 
@@ -143,12 +145,13 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id) and kept.
 
     `docs` needs doc_id and text; other columns are ignored. A null or empty text has no shingles and stays
-    alone; repeated rows of one doc_id come back as often as they went in. `cut` writes
+    alone; repeated rows of one doc_id come back as often as they went in. A row with a null doc_id is compared like any
+    other under its `document_key`, which component_id shows if no smaller id is linked. `cut` writes
     an intermediate table to shared storage and returns it. `percent` is the least
     similarity that links; the index is made for 80 and above.
     """
-    texts = docs.select("doc_id", "text")
-    found = cut(texts.mapInArrow(signature_rows, SIGNATURE))
+    texts = docs.select(document_key().alias("doc_id"), "text")
+    found = cut(docs.select(document_key().alias("doc_id"), "text", F.col("doc_id").isNull().alias("no_id")).mapInArrow(signature_rows, SIGNATURE))
     worded = found.where("n_shingles > 0")
     first = worded.groupBy("same_set").agg(F.min(F.struct("doc_id", "keys", "signature")).alias("first"))
     classes = cut(first.select("same_set", "first.*"))
@@ -175,8 +178,11 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     further = cut(_confirmed(across, sets, percent))
     whole = connected_components(links.unionByName(further), cut)
 
-    members = worded.select("doc_id", "n_shingles", "same_set").join(
+    members = worded.select("doc_id", "no_id", "n_shingles", "same_set").join(
         classes.select("same_set", F.col("doc_id").alias("node")), "same_set"
-    ).join(whole, "node", "left").select("doc_id", "n_shingles", F.coalesce("rep", "node").alias("component_id"))
-    alone = found.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return members.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    ).join(whole, "node", "left").select("doc_id", "no_id", "n_shingles", F.coalesce("rep", "node").alias("component_id"))
+    alone = found.where("n_shingles = 0").select("doc_id", "no_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    kept = F.col("doc_id") == F.col("component_id")
+    return members.unionByName(alone).select(
+        F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_shingles", "component_id", kept.alias("kept")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnlink.llm import bpe, language_id, near_duplicates, quality_rules, source_mix
+from burnlink.llm.keys import document_key
 from burnlink.llm.queries import table
 from burnlink.session import reliable_checkpoint
 
@@ -19,25 +20,31 @@ MIN_LANGUAGE_SCORE = 0.2
 NEAR_COPY_PERCENT = 80
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """`docs` with a doc_id on every row, so that a verdict on one without an id finds its row again."""
+    return docs.withColumn("doc_id", document_key())
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` without the rejected ids. They are the smaller side, so their table is what a join may broadcast."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rejected = rejected.select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", document_key()).join(rejected, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return _without(docs, quality_rules.quality_rules(docs, reliable_checkpoint(spark)).where("not kept"))
+    return _without(docs, quality_rules.quality_rules(_named(docs), reliable_checkpoint(spark)).where("not kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without letters or in no known language."""
     unknown = (F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return _without(docs, language_id.document_languages(docs).where(unknown))
+    return _without(docs, language_id.document_languages(_named(docs)).where(unknown))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs, reliable_checkpoint(spark), NEAR_COPY_PERCENT).where("not kept"))
+    return _without(docs, near_duplicates.near_duplicates(_named(docs), reliable_checkpoint(spark), NEAR_COPY_PERCENT).where("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -67,6 +67,19 @@ def test_corpus_drops_near_copies_from_80_percent(spark):
     assert most_different(85) == 58 < most_different(80)
 
 
+def test_null_ids_among_copies(spark):
+    """Rows without an id in a group of copies, as near copies, and as the only copies of a text."""
+    a, b = (" ".join(f"{x}{k}" for k in range(200)) for x in "ab")
+    rows = [(None, a), (5, a), (3, a), (4, a + " end"), (None, a + " other end"), (None, b), (None, b + " end"), (9, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs, reliable_checkpoint(spark)).collect()
+    named = {r["doc_id"]: (r["component_id"], r["kept"]) for r in found if r["doc_id"] is not None}
+    assert named == {3: (3, True), 4: (3, False), 5: (3, False), 9: (9, True)}
+    unnamed = [r for r in found if r["doc_id"] is None]
+    assert len(unnamed) == 5 and sorted(r["kept"] for r in unnamed if r["n_shingles"]) == [False, False, False, True]
+    assert len(corpus_pipeline.keep_one_copy(spark, docs.where("text is not null"), "").collect()) == 2
+
+
 def test_shingle_sets():
     assert len(shingle_set("a b c d e f")) == 2
     assert np.array_equal(shingle_set("A  b\tC\nd e"), shingle_set("a b c d e"))
