@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from burnlink.llm.keys import document_key
 from burnlink.llm.words import word_count
 
 MAX_REPEATS = 3
@@ -65,34 +66,49 @@ def weighted_sources(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGH
     return sources.withColumn("weight", dealt)
 
 
-def source_mix(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target (its source's), copies and taken (size times copies).
-
-    The budget is the size of all documents. `docs` needs doc_id, source and text; other columns are ignored. A null text has
-    size 0 and is never taken; null is a source of its own. The shuffled order is a hash of doc_id,
-    so reruns agree. `cut` writes an intermediate table to shared storage and returns it.
-    """
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count("text").alias("size"))
-    sized = cut(sized.withColumn("place", F.xxhash64("doc_id", F.lit(6))))
+def _served(rows: DataFrame, cut: Callable[[DataFrame], DataFrame], weights: tuple[float, ...]) -> DataFrame:
+    """The mix of `rows`, each with its own number in `_row`, which tells repeated rows of a doc_id apart."""
+    sized = rows.select(
+        "_row",
+        "doc_id",
+        F.col("source").cast("string").alias("source"),
+        word_count("text").alias("size"),
+        F.xxhash64(document_key(), F.lit(6)).alias("place"),
+    )
+    sized = cut(sized)
     sources = cut(weighted_sources(sized, weights))
     budget = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("n")).first()["n"]
     targets = source_targets(sources, budget)
-    queued = running_total(sized, ["source"], ["place", "doc_id"], "size", cut).alias("q")
+    queued = running_total(sized, ["source"], ["place", "doc_id", "size", "_row"], "size", cut).alias("q")
     queued = queued.join(targets.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source"))).select("q.*", "source_size", "target")
     turns = queued.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
     finish = (F.col("turn") * F.col("source_size") + F.col("total")) / F.when(F.col("target") > 0, F.col("target"))
-    order = ["finish", "place", "doc_id", "turn"]
+    order = ["finish", "place", "doc_id", "turn", "_row"]
     served = running_total(turns.withColumn("finish", finish).drop("total"), [], order, "size", cut)
     taken = F.count_if((F.col("total") <= budget) & (F.col("size") > 0))
     return (
-        served.groupBy("doc_id", "size", "source_size", "target")
+        served.groupBy("_row", "doc_id", "size", "source_size", "target")
         .agg(taken.alias("copies"))
         .withColumn("taken", F.col("size") * F.col("copies"))
     )
 
 
+def source_mix(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
+    """One row per row of `docs`: doc_id, size, source_size, target (its source's), copies and taken (size times copies).
+
+    The budget is the size of all documents. `docs` needs doc_id, source and text; other columns are ignored. A null text has
+    size 0 and is never taken; null is a source of its own. The shuffled order is a hash of doc_id,
+    so reruns agree; a null doc_id goes by its text. `cut` writes an intermediate table to shared storage and returns it.
+    """
+    return _served(docs.withColumn("_row", F.monotonically_increasing_id()), cut, weights).drop("_row")
+
+
 def mixed_documents(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
-    """The documents that the mix takes, each as many times as it is taken, with the columns of `docs`."""
-    copies = source_mix(docs, cut, weights).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    """The documents that the mix takes, each as many times as it is taken, with the columns of `docs`.
+
+    The rows are written once with their numbers, as numbers given anew could fall on other rows.
+    """
+    rows = cut(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = _served(rows, cut, weights).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

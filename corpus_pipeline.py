@@ -6,6 +6,8 @@ that it keeps with the same columns; the last one adds token columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +44,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return _without(docs, language_id.document_languages(_named(docs)).where(unknown))
 
 
+def _one_row_per_id(docs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` with one row of each doc_id. Only the rows of repeated ids are compared; most ids have one row."""
+    keyed = docs.withColumn("_key", document_key())
+    repeated = cut(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    first = cut(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return keyed.join(repeated, "_key", "left_anti").unionByName(first).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(_named(docs), reliable_checkpoint(spark), NEAR_COPY_PERCENT).where("not kept"))
+    """Keeps one document of each group of near copies, and one row of each document."""
+    cut = reliable_checkpoint(spark)
+    docs = _one_row_per_id(docs, cut)
+    return _without(docs, near_duplicates.near_duplicates(_named(docs), cut, NEAR_COPY_PERCENT).where("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -80,6 +80,12 @@ def test_null_ids_among_copies(spark):
     assert len(corpus_pipeline.keep_one_copy(spark, docs.where("text is not null"), "").collect()) == 2
 
 
+def test_corpus_keeps_one_row_per_document(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "other " + text[::-1]), (1, text)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [1, 2]
+
+
 def test_shingle_sets():
     assert len(shingle_set("a b c d e f")) == 2
     assert np.array_equal(shingle_set("A  b\tC\nd e"), shingle_set("a b c d e"))

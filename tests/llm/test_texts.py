@@ -12,7 +12,7 @@ from burnlink.llm import bpe
 from burnlink.llm.language_id import identify_language, learn_prototypes
 from burnlink.llm.license_scan import license_scan
 from burnlink.llm.quality_rules import quality_rules
-from burnlink.llm.source_mix import source_mix
+from burnlink.llm.source_mix import mixed_documents, source_mix
 from burnlink.llm.toxicity import learn_toxicity, toxicity_scores
 from burnlink.session import reliable_checkpoint
 
@@ -187,6 +187,20 @@ def test_mix_meets_targets(spark):
     assert source_mix(documents(spark, []), reliable_checkpoint(spark)).count() == 0
 
 
+def test_mix_of_repeated_rows_and_null_ids(spark):
+    """Every row counts by itself: none is taken over three times, and the mix stays within its budget."""
+    rows = [(i // 2, "w " * 10, None, "ab"[i // 2 % 2]) for i in range(200)] + [(None, f"null {i}", None, "c") for i in range(20)]
+    docs, cut = documents(spark, rows), reliable_checkpoint(spark)
+    found = source_mix(docs, cut).collect()
+    assert len(found) == len(rows) and all(r["taken"] <= 3 * r["size"] for r in found)
+    mixed = Counter(r["doc_id"] for r in mixed_documents(docs, cut).collect())
+    copies = Counter()
+    for r in found:
+        copies[r["doc_id"]] += r["copies"]
+    assert mixed == +copies and mixed[None] > 0
+    assert 1900 <= sum(r["taken"] for r in found) <= sum(len(t.split()) for _, t, _, _ in rows)
+
+
 def test_tokens_round_trip(spark):
     texts = [*ODD, "Hello's  world\n\n 123 <|endoftext|>", "naïve 日本語 🙂 \r\n end ", "lorem ipsum dolor " * 20_000, "a" * 150_000, " " * 120_000 + "b"]
     docs = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
