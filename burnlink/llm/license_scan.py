@@ -54,7 +54,10 @@ for short, long_name in GNU.items():
     for version in ("2", "2.1", "3"):
         number = version if "." in version else f"{version}.0"
         names = [f"gnu {long_name} version {version}", f"gnu {long_name} v{version}", f"gnu {short.lower()} v{version}"]
-        NAMES[f"{short}-{number}-only"] = (*names, f"{short.lower()} {number} only", f"{short.lower()} {number}", f"{short.lower()}v{version}")
+        names += [f"gnu {long_name} version {number}", f"gnu {long_name} v{number}", f"{short.lower()} {number}", f"{short.lower()}v{version}"]
+        NAMES[f"{short}-{number}-only"] = (*dict.fromkeys(names), f"{short.lower()} {number} only")
+        later = ("or later", "or any later version", "or at your option any later version")
+        NAMES[f"{short}-{number}-or-later"] = tuple(f"{name} {end}" for name in dict.fromkeys(names) for end in later)
 CREATIVE = {"BY": "attribution", "BY-SA": "attribution sharealike", "BY-NC": "attribution noncommercial", "BY-ND": "attribution noderivatives"}
 CREATIVE |= {f"BY-NC-{x}": f"attribution noncommercial {CREATIVE[f'BY-{x}'].split()[-1]}" for x in ("SA", "ND")}
 for short, long_name in CREATIVE.items():
@@ -62,6 +65,8 @@ for short, long_name in CREATIVE.items():
         full = f"creative commons {long_name} {version}"
         NAMES[f"CC-{short}-{version}"] = (f"cc {short.lower().replace('-', ' ')} {version}", f"{full} international license", f"{full} license", full)
 
+HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+
 # Sentences of license texts and notices, normalised, with their identifiers.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit_grant",
@@ -70,15 +75,24 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd_grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd_source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd_binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_names",
+    f"{HOLDER} may be used to endorse or promote products derived from this software without specific prior written permission": "bsd_names",
     "you may not use this file except in compliance with the license": "apache_comply",
     "you may obtain a copy of the license at": "license_copy_at",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2_later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3_later",
     "this source code form is subject to the terms of the mozilla public license v 2.0": "mpl_notice",
     "this is free and unencumbered software released into the public domain": "unlicense_grant",
 }
 
+# The notices of the GNU licenses differ in name and version only.
+NOTICES = {}
+for short, long_name in GNU.items():
+    for version in ("2", "2.1", "3"):
+        number = version if "." in version else f"{version}.0"
+        notice = f"this program is free software you can redistribute it and or modify it under the terms of the gnu {long_name} as published by the free software foundation"
+        known = f"{short.lower()}{version}"
+        SENTENCES[f"{notice} either version {version} of the license or at your option any later version"] = f"{known}_later"
+        SENTENCES[f"{notice} version {version} of the license"] = SENTENCES[f"{notice} version {version}"] = f"{known}_only"
+        NOTICES |= {f"{known}_later": f"{short}-{number}-or-later", f"{known}_only": f"{short}-{number}-only"}
+
 # License rules in the order in which they apply: a sequence of identifiers, and the license it means.
 RULES = [
     (("bsd_grant", "bsd_source", "bsd_binary", "bsd_names"), "BSD-3-Clause"),
@@ -87,8 +101,7 @@ RULES = [
     (("isc_grant",), "ISC"),
     (("named:Apache-2.0", "apache_comply", "license_copy_at"), "Apache-2.0"),
     (("named:Apache-2.0", "apache_comply"), "Apache-2.0"),
-    (("gpl3_later",), "GPL-3.0-or-later"),
-    (("gpl2_later",), "GPL-2.0-or-later"),
+    *(((notice,), license) for notice, license in NOTICES.items()),
     (("mpl_notice",), "MPL-2.0"),
     (("unlicense_grant",), "Unlicense"),
     *(((f"named:{license}",), license) for license in NAMES),
@@ -96,18 +109,28 @@ RULES = [
 
 # A text without any of these words has no license sentence.
 SIGNAL = "(?i)licen[sc]e|unlicense|permission|redistribut|public domain|without fee"
-# A sentence ends at a full stop before white space, at a blank line, or before a line that opens one.
+# A sentence ends at a full stop before white space, at a blank line, before a line that opens one, or before "; you may not".
+# The full stop in "Neither the name of Example Inc. nor the names of" ends none.
 SENTENCE_END = (
-    r"[.!?]+(?=\s)|\n\s*\n|\n(?=[\s*#/]*(?i:licen[sc]ed|released|distributed|available|published|spdx|this (?:work|file|project|software"
-    r"|program|document|source)|permission|redistribution|neither|the above|you may))"
+    r"[.!?]+(?=\s)(?![\s*#/]+(?i:nor the name))|\n\s*\n|;[\s*#/]+(?=(?i:you\s+may\s+not))"
+    r"|\n(?=[\s*#/]*(?i:(?:licensed|released|distributed|available|published)\s+under|spdx"
+    r"|this (?:(?:work|file|project|software|program|library|document)\s+is|source code)|permission\s+(?:is|to)|redistribution|neither|the above|you may))"
 )
+# What a grant may name before "is licensed under", and what may follow the license.
+SUBJECT = r"(?:(?!no |none |nothing |neither )(?:\S+ ){1,8}(?:is|are) )?"
+AFTER_NAME = r"^the | the license$| see (?:the )?(?:license|copying)\b.*$"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, American spelling, and words separated by single spaces; dots stay within numbers."""
-    text = F.regexp_replace(F.lower(sentence), "licence", "license")
+    """Lower case, American spelling, and words separated by single spaces; dots stay within numbers.
+
+    The names of an organisation or a program in a notice give way to fixed words, and a plus after a version to "or later".
+    """
+    text = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licence", "license"), r"(?<=\d)\+", " or later")
     text = F.regexp_replace(text, r"\.(?!\d)|[^\p{L}\p{N}.]+", " ")
-    return F.trim(F.regexp_replace(text, r"(^| )(?:[abc1-4]|i{1,3})(?= redistributions| neither)| +", " "))
+    text = F.trim(F.regexp_replace(text, r"(^| )(?:[abc1-4]|i{1,3})(?= redistributions| neither)| +", " "))
+    text = F.regexp_replace(text, r"^neither the names? of .{1,200}? nor the names? of (?:its |their |any )?contributors ", f"{HOLDER} ")
+    return F.regexp_replace(text, r"^(?:\S+ ){1,8}is free software you can ", "this program is free software you can ")
 
 
 def _identifier(sentence: Column) -> Column:
@@ -115,8 +138,8 @@ def _identifier(sentence: Column) -> Column:
     fixed = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
     names = F.create_map(*[F.lit(x) for license, known in NAMES.items() for name in known for x in (name, f"named:{license}")])
     openings = sorted({g.removesuffix("{}").strip() for g in GRANTS}, key=len, reverse=True)
-    grant = f"^(?:{'|'.join(openings)}) "
-    name = F.regexp_replace(F.when(sentence.rlike(grant), F.regexp_replace(sentence, grant, "")), r"^the | the license$", "")
+    grant = f"^{SUBJECT}(?:{'|'.join(openings)}) "
+    name = F.regexp_replace(F.when(sentence.rlike(grant), F.regexp_replace(sentence, grant, "")), AFTER_NAME, "")
     return F.coalesce(F.try_element_at(fixed, sentence), F.try_element_at(names, name))
 
 

@@ -152,6 +152,34 @@ def test_licenses(spark):
     assert [found[i] for i in range(len(rows))] == [*texts.values(), [], []]
 
 
+def test_license_notices_as_commonly_written(spark):
+    free = "is free software; you can redistribute it and/or\nmodify it under the terms of the GNU"
+    later = "published by the Free Software Foundation, either version {} of the\nLicense, or (at your option) any later version."
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+        "   and/or other materials provided with the distribution.\n"
+    )
+    names = "3. Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."
+    texts = {
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0-or-later"],
+        "// SPDX-License-Identifier: LGPL-2.1+": ["LGPL-2.1-or-later"],
+        f"This library {free} Lesser General Public License as\n{later.format('2.1')}": ["LGPL-2.1-or-later"],
+        f"This program {free} Affero General Public License as\n{later.format('3')}": ["AGPL-3.0-or-later"],
+        f"Example Tool {free} General Public License as {later.format('2')}": ["GPL-2.0-or-later"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file\nexcept in compliance with the License.': ["Apache-2.0"],
+        "Example is licensed under the MIT License": ["MIT"],
+        "Intro. This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "None of the files are licensed under the MIT License.": [],
+        bsd: ["BSD-2-Clause"],
+        bsd + names.format("the University of Example"): ["BSD-3-Clause"],
+        bsd + names.format("Example Inc."): ["BSD-3-Clause"],
+    }
+    found = license_scan(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    assert {r["doc_id"]: (r["licenses"], r["unmatched"] > 0) for r in found.collect()} == {i: (e, False) for i, e in enumerate(texts.values())}
+
+
 def test_mix_meets_targets(spark):
     """A hot source, tiny sources that reach three times their size, empty texts, and a null source."""
     rng = random.Random(9)
