@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burnlink.llm import bpe, language_id, license_scan, main_text, near_duplicates, quality_rules, source_mix, toxicity, vector_duplicates
+from burnlink.llm import bpe, fill_in_middle, language_id, license_scan, main_text, near_duplicates, personal_data, quality_rules, source_mix, toxicity, vector_duplicates
 from burnlink.session import reliable_checkpoint
 from burnlink.sources.tables import table_path
 
@@ -59,3 +59,13 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
     return vector_duplicates.vector_duplicates(table(spark, tables_dir, "embeddings"), reliable_checkpoint(spark))
+
+
+def documents_middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document cut at two line ends with its middle last, as digests of the output and of the text restored from it."""
+    return fill_in_middle.middle_last_digests(fill_in_middle.middle_last(table(spark, tables_dir, "documents")))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that give it away."""
+    return personal_data.span_digests(personal_data.personal_data(table(spark, tables_dir, "documents"), reliable_checkpoint(spark)))
