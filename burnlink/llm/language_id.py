@@ -9,7 +9,7 @@ has the highest cosine with its own vector.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -81,8 +81,8 @@ def learn_prototypes(docs: DataFrame, per_language: int = LEARN_PER_LANGUAGE) ->
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(sums.items()) if np.linalg.norm(v) > 0}
 
 
-def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """One row per document: doc_id, lang_pred, score (the cosine, 0 to 1) and margin to the next language.
+def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], carried: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, lang_pred, score (the cosine, 0 to 1) and margin to the next language, with the `carried` columns.
 
     Only the text is looked at. A text that is null or has no letter is `und` with score 0, as is any text without
     prototypes. Equal cosines go to the first language by name.
@@ -104,15 +104,18 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
                 next_best = float(others.max()) if len(others) else 0.0
                 found.append((names[best], min(1.0, max(0.0, float(cosines[best]))), float(cosines[best]) - next_best))
             lang, score, margin = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(margin, pa.float64())],
-                ["doc_id", "lang_pred", "score", "margin"],
-            )
+            told = [pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(margin, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *told], [*kept, "lang_pred", "score", "margin"])
 
-    return docs.select("doc_id", "text").mapInArrow(identified, "doc_id long, lang_pred string, score double, margin double")
+    kept = ["doc_id", *carried]
+    rows = docs.select(*kept, *({"text"} - set(carried)))
+    schema = rows.select(kept).schema
+    for name, kind in (("lang_pred", "string"), ("score", "double"), ("margin", "double")):
+        schema = schema.add(name, kind)
+    return rows.mapInArrow(identified, schema)
 
 
-def document_languages(docs: DataFrame) -> DataFrame:
+def document_languages(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Languages of all documents, learned from those that aren't held out; adds `held_out`."""
     prototypes = learn_prototypes(docs.where(~held_out()))
-    return identify_language(docs, prototypes).withColumn("held_out", held_out())
+    return identify_language(docs, prototypes, carried).withColumn("held_out", held_out())

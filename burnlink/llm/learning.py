@@ -12,10 +12,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:
-    """About `limit` of the rows at most (for each value of `per`, if given), chosen by a hash of doc_id."""
-    keys = [per] if per else []
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    """About `limit` of the rows at most (for each value of `per`, if given), chosen by a hash of doc_id.
+
+    The counts come to the caller, one for each value of `per`, so the rows are chosen where they are read.
+    """
     place = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(1_000_000)) / F.lit(1_000_000)
-    if per:
-        return rows.join(counts, per).where(place * F.col("_n") < limit).drop("_n")
-    return rows.where(place * F.lit(counts.first()["_n"]) < limit)
+    if not per:
+        return rows.where(place * F.lit(rows.count()) < limit)
+    counts = [x for row in rows.groupBy(per).count().where(F.col(per).isNotNull()).collect() for x in row]
+    return rows.where(place * F.try_element_at(F.create_map(*map(F.lit, counts)), F.col(per)) < limit) if counts else rows.where("false")

@@ -160,7 +160,7 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     met = cut(keyed.join(leaders.where("leader < last").drop("last"), "key"))
 
     wanted = met.select("doc_id").distinct()
-    sets = cut(texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi").mapInArrow(shingle_rows, "doc_id long, shingles array<long>"))
+    sets = cut(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(shingle_rows, "doc_id long, shingles array<long>"))
 
     signed_a = classes.select(F.col("doc_id").alias("a"), F.col("signature").alias("sign_a"))
     signed_b = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b"))

@@ -12,7 +12,7 @@ All expressions are built-in functions over single rows; the references are one
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,14 +53,14 @@ def covered_words(starts: str) -> Column:
     return F.aggregate(reach, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """Per document: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and both histograms.
+def text_counts(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Per document: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and both histograms, with the `carried` columns.
 
     A word repeats if it lies in a 3-word window that occurs twice or more in the text. Windows are sorted by
     hash with their positions, so equal ones are neighbours and long texts take n log n steps.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text.alias("text")).withColumn("words", word_list("text"))
+    rows = docs.select("doc_id", *carried, F.col("lang").cast("string").alias("lang"), text.alias("text")).withColumn("words", word_list("text"))
     starts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
     windows = F.transform(
         starts, lambda w, k: F.struct(F.xxhash64(w, F.get("words", k + 1), F.get("words", k + 2)).alias("hash"), k.alias("at"))
@@ -72,6 +72,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     common = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda word: word.isin(COMMON_WORDS))
     rows = rows.select(
         "doc_id",
+        *carried,
         "lang",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -98,6 +99,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ]
     return rows.select(
         "doc_id",
+        *carried,
         "lang",
         "n_words",
         "word_chars",
@@ -150,14 +152,14 @@ def word_limit(references: list[dict]) -> float:
     return MAX_WORD_SHARE * min((without_common_words(r["word_shares"][-1]) for r in references), default=1.0)
 
 
-def quality_rules(docs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def quality_rules(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: its counts, base_failed, char_distance, word_distance and kept.
 
-    `docs` needs doc_id, lang and text; other columns are ignored. A null or empty text has no words and
+    `docs` needs doc_id, lang and text; of its other columns the `carried` ones come along. A null or empty text has no words and
     is rejected. A document is compared with the references of all languages, but its common
     words are judged only if `lang` is null or has a reference that uses them. word_distance is null if no reference does. Without any reference the basic rules decide. `cut` writes the counts to shared storage and returns them.
     """
-    counts = cut(text_counts(docs))
+    counts = cut(text_counts(docs, carried))
     references = language_references(counts)
     worded = [r for r in references if 1 - r["word_shares"][-1] >= MIN_COMMON_SHARE]
     nearest = lambda name, among: (

@@ -234,10 +234,25 @@ def test_tokens_round_trip(spark):
     docs = documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])
     found = {r["doc_id"]: r for r in bpe.token_digests(docs).collect()}
     with open(bpe.default_rank_file(), "rb") as file:
-        whole = bpe.encoding(file.read())
+        whole = bpe.codec_of(file.read()).split
     for i, text in enumerate(texts):
         ids = np.array(whole.encode_ordinary(text or ""), "<u4")
         assert found[i]["n_tokens"] == len(ids) and found[i]["ids_sha256"] == hashlib.sha256(ids.tobytes()).hexdigest()
         assert found[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
     kept = bpe.tokenized(docs)
     assert kept.columns[: len(docs.columns)] == docs.columns and kept.where("size(token_ids) = n_tokens").count() == len(texts)
+
+
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\r\n", "\u3000"])
+def test_tokens_of_very_long_white_space(spark, space):
+    """Two million characters of white space come back whole; shorter runs get the ids that the library gives."""
+    run = space * (2_000_000 // len(space))
+    texts = [run, f"{run}b", f"a{run}", f"a{run}b c"]
+    found = {r["doc_id"]: r for r in bpe.token_digests(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()}
+    assert all(found[i]["decoded_sha256"] == hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts))
+    with open(bpe.default_rank_file(), "rb") as file:
+        codec = bpe.codec_of(file.read())
+    rng = random.Random(space)
+    for _ in range(40):
+        text = "".join(rng.choice([space, " ", "a", "b1", "!"]) * rng.choice([1, 2, 9_999, 10_000, 20_000]) for _ in range(6))
+        assert codec.encode(text).tolist() == codec.split.encode_ordinary(text)
