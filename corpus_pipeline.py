@@ -6,13 +6,10 @@ that it keeps with the same columns; the last one adds token columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnlink.llm import bpe, language_id, near_duplicates, quality_rules, source_mix
-from burnlink.llm.keys import document_key
 from burnlink.llm.queries import table
 from burnlink.session import reliable_checkpoint
 
@@ -22,50 +19,55 @@ MIN_LANGUAGE_SCORE = 0.2
 NEAR_COPY_PERCENT = 80
 
 
-def _named(docs: DataFrame) -> DataFrame:
-    """`docs` with a doc_id on every row, so that a verdict on one without an id finds its row again."""
-    return docs.withColumn("doc_id", document_key())
+def _row(docs: DataFrame) -> Column:
+    """All columns of `docs` but the text as one struct, which an operator carries along without minding their names."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without the rejected ids. They are the smaller side, so their table is what a join may broadcast."""
-    rejected = rejected.select(F.col("doc_id").alias("_key"))
-    return docs.withColumn("_key", document_key()).join(rejected, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def _back(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents from rows of (_row, text)."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in columns])
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
-    return _without(docs, quality_rules.quality_rules(_named(docs), reliable_checkpoint(spark)).where("not kept"))
-
+    """Drops documents that the quality rules reject, null and empty texts among them.
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters or in no known language."""
-    unknown = (F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return _without(docs, language_id.document_languages(_named(docs)).where(unknown))
+    Each row is judged by itself, whatever others have its doc_id, and carries its text along, so none is shuffled.
+    """
+    rows = docs.select("doc_id", "lang", "text", _row(docs), F.col("text").alias("_text"))
+    judged = quality_rules.quality_rules(rows, reliable_checkpoint(spark), ["_row", "_text"])
+    return _back(judged.where("kept").select("_row", F.col("_text").alias("text")), docs.columns)
 
 
-def _one_row_per_id(docs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """`docs` with one row of each doc_id. Only the rows of repeated ids are compared; most ids have one row."""
-    keyed = docs.withColumn("_key", document_key())
-    repeated = cut(keyed.groupBy("_key").count().where("count > 1").select("_key"))
-    first = cut(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return keyed.join(repeated, "_key", "left_anti").unionByName(first).select(*[F.col(f"`{c}`") for c in docs.columns])
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops documents without letters or in no known language, null and empty texts among them. Each row is judged by itself."""
+    judged = language_id.document_languages(docs.select("doc_id", "lang", "text", _row(docs)), ["text", "_row"])
+    return _back(judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)), docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and one row of each document."""
+    """Keeps one row of each group of near copies.
+
+    Rows are told apart by numbers of their own, so different texts under one doc_id both stay, as do all null and
+    empty texts. The dropped rows are the smaller side, so their table is what a join may broadcast.
+    """
     cut = reliable_checkpoint(spark)
-    docs = _one_row_per_id(docs, cut)
-    return _without(docs, near_duplicates.near_duplicates(_named(docs), cut, NEAR_COPY_PERCENT).where("not kept"))
+    rows = cut(docs.withColumn("_number", F.monotonically_increasing_id()))
+    compared = rows.select(F.col("_number").alias("doc_id"), "text")
+    dropped = near_duplicates.near_duplicates(compared, cut, NEAR_COPY_PERCENT).where("not kept").select(F.col("doc_id").alias("_number"))
+    return rows.join(dropped, "_number", "left_anti").drop("_number")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes documents by the sources' weights; a document that the mix repeats has as many rows."""
+    """Takes documents by the sources' weights; a document that the mix repeats has as many rows.
+
+    Null is a source of its own. A text without words is never taken.
+    """
     return source_mix.mixed_documents(docs, reliable_checkpoint(spark))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Adds the token ids of each text and digests that prove the round trip."""
+    """Adds the token ids of each text and digests that prove the round trip; a null text has no tokens."""
     return bpe.tokenized(docs)
 
 
