@@ -79,29 +79,26 @@ def posted_on_or_after(ts, day) -> Column:
     return F.unix_seconds(col(ts)) >= F.unix_date(col(day)).cast("long") * SECONDS_PER_DAY
 
 
-def _make_score_text():
-    # Built inside a factory so that Spark ships the function to Python workers by value.
-    def score_text(values):
-        return values.map(lambda v: None if v is None or v != v else f"{v:.4f}")
-
-    return score_text
-
-
-_SCORE_TEXT = None
-
-
 def format_score(r2) -> Column:
-    """R-squared with exactly four decimals, correctly rounded from the double; 'undefined' if NULL.
+    """A score from 0 up with exactly four decimals, correctly rounded from the double; 'undefined' if NULL or NaN.
 
-    Spark's format_number rounds the shortest decimal form of a double, not its
-    stored binary value (5e-05 becomes 0.0000 although the double is slightly
-    above the tie), so the text comes from Python's correctly rounded
-    formatting in an Arrow-batched pandas UDF.  It runs once per outcome row.
+    Spark's format_number rounds the shortest decimal form of a double, not its stored binary value (5e-05 becomes
+    0.0000 although the double is slightly above the tie). So the double is cut into two whole numbers of 35
+    bits, which hold it exactly, and 20,000 times the score is computed from them. Its last bit tells whether the rest is half or
+    more; a tie goes to the even digit.
     """
-    global _SCORE_TEXT
-    if _SCORE_TEXT is None:
-        _SCORE_TEXT = F.pandas_udf(_make_score_text(), "string")
-    return F.coalesce(_SCORE_TEXT(col(r2).cast("double")), F.lit("undefined"))
+    score, half = col(r2).cast("double"), 1 << 35
+    scaled = score * F.lit(float(half))
+    high = F.floor(scaled)
+    low = F.floor((scaled - high.cast("double")) * F.lit(float(half))) * 20_000
+    total = high * 20_000 + F.shiftright(low, 35)
+    doubled = F.shiftright(total, 35)
+    exact = (total.bitwiseAND(F.lit(half - 1)) == 0) & (low.bitwiseAND(F.lit(half - 1)) == 0)
+    down = F.shiftright(doubled, 1)
+    up = (doubled % 2 == 1) & (~exact | (down % 2 == 1))
+    digits = F.lpad((down + up.cast("long")).cast("string"), 5, "0")
+    text = F.regexp_replace(F.when(down >= 99_999, (down + up.cast("long")).cast("string")).otherwise(digits), r"(\d{4})$", r".$1")
+    return F.when(score.isNull() | F.isnan(score), F.lit("undefined")).otherwise(text)
 
 
 def ledger_line(location_ids, plant_code, r2, run_date) -> Column:

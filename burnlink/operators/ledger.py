@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burnlink.functions import columns as C
 from burnlink.functions import scoring as S
 from burnlink.operators import scoring
 from burnlink.sources.ledger_text import log_rank, valid_lines
@@ -104,6 +105,44 @@ def ledger_upsert(parsed: DataFrame, new_outcomes: DataFrame) -> DataFrame:
     return merged.select("plant_code", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+def logged_outcomes(parsed: DataFrame, source: str) -> DataFrame:
+    """Valid lines in the layout of the merged ledger, each with its log and position."""
+    return valid_lines(parsed).select(
+        "plant_code", F.col("loc_id").alias("location_ids"), "r2", "status", "run_date", "log_name", "line_no", F.lit(source).alias("source")
+    )
+
+
+def latest_outcomes(rows: DataFrame) -> DataFrame:
+    """The latest of these outcomes per plant: latest run date, then later log, then larger line_no."""
+    values = ["location_ids", "r2", "status", "source", "log_name"]
+    newest = F.max(F.struct("run_date", log_rank().alias("_log_rank"), "line_no", *values)).alias("_l")
+    return rows.groupBy("plant_code").agg(newest).select("plant_code", *[F.col(f"_l.{c}").alias(c) for c in ("run_date", "line_no", *values)])
+
+
+def ledger_refresh(master: DataFrame, reported: DataFrame, prior: DataFrame, run_date=None) -> DataFrame:
+    """The whole ledger brought up to date: one outcome per plant, and the reason why it was scored or kept.
+
+    `prior` holds the latest outcome per plant (plant_code, location_ids as text, r2, status, run_date). Master plants without one are
+    'new', those with status N/A 'retried', and those whose locations changed 'remapped'. An outcome that can't be logged
+    leaves the prior one, which is 'kept' like all others.
+    """
+    ids = F.transform(F.split("location_ids", ";"), C.integer_value)
+    known = F.when(~F.exists(ids, lambda i: i.isNull()), C.join_ids(ids))
+    columns = ["location_ids", "n_months", "r2", "status", "run_date"]
+    old = prior.withColumn("n_months", F.lit(None).cast("int")).select("plant_code", F.struct(*columns, known.alias("known")).alias("old"))
+    new = scoring.outcomes(master, reported, run_date).select("plant_code", F.struct(*columns).alias("new"))
+    both = new.join(old, "plant_code", "full")
+    reason = (
+        F.when(F.col("old").isNull(), "new")
+        .when(F.col("old.status") == "N/A", "retried")
+        .when(~F.col("old.known").eqNullSafe(F.col("new.location_ids")), "remapped")
+    )
+    scored = F.col("new.status").isin("good", "bad", "N/A") & reason.isNotNull()
+    rows = both.withColumn("reason", F.when(scored, reason).when(F.col("old").isNotNull(), "kept")).where("reason is not null")
+    chosen = [F.when(F.col("reason") == "kept", F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in columns]
+    return rows.select("plant_code", *chosen, "reason")
+
+
 def status_changes_between_runs(parsed: DataFrame) -> DataFrame:
     """Plants whose first and latest valid lines carry different statuses."""
     key = F.struct("run_date", "_log_rank", "line_no", "status")

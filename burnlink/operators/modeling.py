@@ -339,6 +339,7 @@ def mapping_breaks(master: DataFrame, reported: DataFrame) -> DataFrame:
             spread.alias(f"spread_{name}"),
             F.greatest(spread - F.coalesce(explained, F.lit(0.0)), F.lit(0.0)).alias(f"error_{name}"),
             F.when(flat_x | flat_y, 0.0).otherwise(F.regr_r2(y, x).over(w)).alias(f"r2_{name}"),
+            (flat_x | flat_y).alias(f"flat_{name}"),
         ]
 
     unread = F.count_if(x.isNull() | F.isnan(x)).over(plant).alias("unread")
@@ -346,7 +347,7 @@ def mapping_breaks(master: DataFrame, reported: DataFrame) -> DataFrame:
     cuts = aligned.select("plant_code", "month", unread, *[c for name, w in parts.items() for c in fits(name, w)]).where(
         (F.col("unread") == 0)
         & (F.least("n_before", "n_after") >= MIN_PART_MONTHS)
-        & (F.col("r2_all") > 0)
+        & ~F.col("flat_all")
         & (F.round("r2_all", 6) < 1)
     )
     error = F.col("error_before") + F.col("error_after")

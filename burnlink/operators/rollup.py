@@ -126,6 +126,29 @@ def master_of_roles(role_volume: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def refreshed_cells(
+    nominations, location_roles, roles, location_plants, plants, since: dt.datetime, start=config.WINDOW_START, end=config.WINDOW_END
+) -> DataFrame:
+    """Master cells that nominations posted from `since` (UTC) on touch, with the value before and after them.
+
+    One pass over the feed sums both; old_nominated is NULL if the cell didn't exist, and n_new counts the joined new rows.
+    """
+    new = F.col("posted_at") >= posted_from(since)
+    volumes = (
+        in_window(nominations, start, end)
+        .groupBy(C.month_bucket("gas_day").alias("month"), "location_role_id")
+        .agg(F.sum(F.when(~new, C.total_volume())).alias("old"), F.sum(C.total_volume()).alias("all"), F.count_if(new).alias("n_new"))
+    )
+    joined = volumes.join(mapping_lookup(location_roles, roles, location_plants, plants), "location_role_id")
+    sums = [F.sum(C.signed("old")).alias("old_nominated"), F.sum(C.signed("all")).alias("nominated"), F.sum("n_new").alias("n_new")]
+    return joined.groupBy("month", "location_id", "plant_code").agg(*sums).where("n_new > 0")
+
+
+def posted_from(since: dt.datetime):
+    """A UTC time as a timestamp constant, whatever the session's time zone."""
+    return F.timestamp_seconds(F.lit(int(since.replace(tzinfo=dt.timezone.utc).timestamp())))
+
+
 def nomination_star_join(
     nominations, location_roles, roles, location_plants, plants, start=config.WINDOW_START, end=config.WINDOW_END
 ) -> DataFrame:

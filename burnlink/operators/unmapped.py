@@ -53,8 +53,9 @@ def best_locations(plants: pd.DataFrame, locations: pd.DataFrame, k: int, min_mo
             x, y = (np.where(on, v - (v.sum(axis=1) / n)[:, None], 0.0) for v in (x, y))
             spread = (x * x).sum(axis=1) * (y * y).sum(axis=1)
             r2 = np.where(varied[0] & varied[1], (x * y).sum(axis=1) ** 2 / np.where(spread > 0, spread, 1.0), 0.0)
-            best = np.argsort(-np.round(r2, config.THRESHOLD_DECIMALS), kind="stable")[:k]
-            found += [(plant, ids[usable[i]], n[i], r2[i]) for i in best if r2[i] > 0]
+            rounded = np.round(r2, config.THRESHOLD_DECIMALS)
+            best = np.argsort(-rounded, kind="stable")[:k]
+            found += [(plant, ids[usable[i]], n[i], r2[i]) for i in best if rounded[i] > 0]
     return pd.DataFrame(found, columns=["plant_code", "location_id", "n_months", "r2"])
 
 

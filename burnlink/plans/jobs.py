@@ -10,12 +10,14 @@ twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnlink import config, schemas
+from burnlink.functions import columns as C
 from burnlink.operators import feed_quality as FQ
 from burnlink.operators import ledger as LG
 from burnlink.operators import rollup as R
@@ -42,12 +44,32 @@ def build_master_job(
 ) -> str:
     """Write the master as a new version under `master_root`; the previous one stays current on failure.
 
-    Files are written per plant hash partition and sorted by plant, location and month inside, so
+    Files are partitioned by month, so a refresh rewrites only some, and sorted by plant inside, so
     Parquet min/max statistics let per-plant reads (`rollup.plant_slice`) skip row groups.
     """
     t = Tables(spark, tables_dir)
     master = R.build_master(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants, start, end)
-    return store.write_version(master.sortWithinPartitions("plant_code", "location_id", "month"), master_root)
+    by_month = master.repartition("month").sortWithinPartitions("plant_code", "location_id")
+    return store.write_version(by_month, master_root, partition_by=("month",))
+
+
+def refresh_master_job(
+    spark: SparkSession, tables_dir: str, master_root: str, since: dt.datetime, start=config.WINDOW_START, end=config.WINDOW_END
+) -> list[dt.date]:
+    """Take nominations posted from `since` (UTC) on into the current master; returns the months that were rewritten.
+
+    The touched months, 53 at most, are built anew from the whole feed, so running the job twice adds nothing twice.
+    Their partitions are replaced when the job commits; all other months stay as they were written.
+    """
+    t = Tables(spark, tables_dir)
+    new = t.nominations.where(F.col("posted_at") >= R.posted_from(since))
+    touched = R.build_master(new, t.location_roles, t.roles, t.location_plants, t.plants, start, end)
+    months = sorted(r["month"] for r in touched.select("month").distinct().collect())
+    if months:
+        feed = t.nominations.where(C.month_bucket("gas_day").isin(months) & F.col("gas_day").between(months[0], F.last_day(F.lit(months[-1]))))
+        master = R.build_master(feed, t.location_roles, t.roles, t.location_plants, t.plants, start, end)
+        store.replace_partitions(master.select("plant_code", "location_id", "month", "nominated"), store.latest_version(spark, master_root), "month")
+    return months
 
 
 def read_master(spark: SparkSession, master_root: str) -> DataFrame:
@@ -55,7 +77,7 @@ def read_master(spark: SparkSession, master_root: str) -> DataFrame:
     df = store.read_latest(spark, master_root, schema=schemas.MASTER)
     if df is None:
         raise FileNotFoundError(f"no committed master under {master_root}")
-    return df
+    return df.select("month", "location_id", "plant_code", "nominated")
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -100,13 +122,17 @@ def read_ledger(spark: SparkSession, ledger_root: str) -> Optional[DataFrame]:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_root)
 
 
+def _appended_at():
+    """Line numbers for appended outcomes: later than all landed lines, and ascending with the time of the append."""
+    return (F.lit(LT.APPENDED_FROM) + F.unix_micros("_metadata.file_modification_time")).alias("line_no")
+
+
 def parsed_ledger(spark: SparkSession, tables_dir: str, ledger_root: Optional[str] = None) -> DataFrame:
     """Every ledger line as typed fields: those landed with the tables, then those the scoring jobs appended."""
     lines = Tables(spark, tables_dir).attribution_log.select("log_name", "line_no", "line")
     ledger = read_ledger(spark, ledger_root) if ledger_root else None
     if ledger is not None:
-        later = (F.lit(1 << 62) + F.monotonically_increasing_id()).alias("line_no")
-        lines = lines.unionByName(ledger.select("log_name", later, "line"))
+        lines = lines.unionByName(ledger.select("log_name", _appended_at(), "line"))
     return LT.parse_attribution_log(lines)
 
 
@@ -155,6 +181,11 @@ def retry_undefined_plants_job(
     t = Tables(spark, tables_dir)
     parsed = parsed_ledger(spark, tables_dir, ledger_root)
     outcomes = LG.retry_undefined_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), parsed, run_date)
+    return _append_new(spark, outcomes, ledger_root)
+
+
+def _append_new(spark: SparkSession, outcomes: DataFrame, ledger_root: str) -> DataFrame:
+    """Append the outcomes whose line the ledger doesn't hold yet; returns them."""
     rows = LT.with_ledger_line(outcomes)
     ledger = read_ledger(spark, ledger_root)
     if ledger is not None:
@@ -164,28 +195,60 @@ def retry_undefined_plants_job(
     return result
 
 
-def _merge(spark: SparkSession, parsed: DataFrame, outcomes: DataFrame, merged_root: str) -> str:
-    """Write the merged ledger with `outcomes` in place of their plants' rows; it starts from the logged lines."""
-    fresh = outcomes.where(F.col("status").isin(*config.LOG_FOR_STATUS)).select(
-        "plant_code", "location_ids", "r2", "status", "run_date", F.lit("new").alias("source")
-    )
-    base = store.read_latest(spark, merged_root)
-    if base is None:
-        base = LG.prior_outcomes(parsed)
-    return store.write_version(fresh.unionByName(base.join(fresh.select("plant_code"), "plant_code", "left_anti")), merged_root)
+# ---- merged ledger ----------------------------------------------------------------
 
+# Appends that were running during the last merge may hold files from before its mark, so this much is read again.
+OVERLAP_MICROS = 3600 * 10**6
+APPENDED = "appended"
 
-def rescore_changed_mappings_job(
-    spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None
-) -> str:
-    """Rescore logged plants whose location set changed and merge them into the merged ledger (a new version).
 
-    The base is the current merged ledger when there is one, else the logged lines.
+def _own_lines(merged_root: str) -> str:
+    """Where the outcomes logged for a merged ledger go if the caller names no ledger for them."""
+    return f"{merged_root.rstrip('/')}/lines"
+
+
+def merge_ledger_job(spark: SparkSession, tables_dir: str, merged_root: str, ledger_root: Optional[str] = None) -> str:
+    """Bring the merged ledger (the latest outcome per plant) up to date with all lines logged since the last merge.
+
+    Lines landed with the tables and outcomes that scoring jobs appended count alike. For each log the position up to which
+    it was merged is kept beside the ledger, so a merge reads only newer lines. The latest outcome is a maximum, which is the same however the
+    lines were split over merges; a line merged twice changes nothing, so the positions may safely be written last.
     """
-    t = Tables(spark, tables_dir)
-    parsed = LT.parse_attribution_log(t.attribution_log)
-    fresh = LG.rescore_changed_mappings(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), parsed, run_date)
-    return _merge(spark, parsed, fresh, merged_root)
+    ledger_root = ledger_root or _own_lines(merged_root)
+    log, ledger = Tables(spark, tables_dir).attribution_log, read_ledger(spark, ledger_root)
+    marks = store.read_latest(spark, f"{merged_root}/marks")
+    before = {r["log_name"]: r["line_no"] for r in marks.collect()} if marks is not None else {}
+    after = before | {r["log_name"]: r["line_no"] for r in log.groupBy("log_name").agg(F.max("line_no").alias("line_no")).collect()}
+    appended = ledger.select(_appended_at()).agg(F.max("line_no")).first()[0] if ledger is not None else None
+    after |= {APPENDED: appended} if appended else {}
+    current = store.latest_version(spark, merged_root)
+    if current and before == after:
+        return current
+
+    known = F.lit(False)
+    for name, line_no in before.items():
+        known |= (F.col("log_name") == name) & (F.col("line_no") <= line_no)
+    rows = LG.logged_outcomes(LT.parse_attribution_log(log.where(~known)), "prior")
+    if appended:
+        columns = ["plant_code", "location_ids", "r2", "status", "run_date", "log_name"]
+        newer = ledger.select(*columns, _appended_at()).where(F.col("line_no") >= before.get(APPENDED, 0) - OVERLAP_MICROS)
+        rows = rows.unionByName(newer.withColumn("source", F.lit("new")))
+    if current:
+        rows = rows.unionByName(spark.read.parquet(current))
+    path = store.write_version(LG.latest_outcomes(rows), merged_root)
+    store.write_version(spark.createDataFrame(sorted(after.items()), "log_name string, line_no long"), f"{merged_root}/marks")
+    return path
+
+
+def rescore_changed_mappings_job(
+    spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None, ledger_root: Optional[str] = None
+) -> str:
+    """Rescore logged plants whose location set changed, log them, and merge the ledger (a new version)."""
+    ledger_root = ledger_root or _own_lines(merged_root)
+    reported = SD.load_series_docs(Tables(spark, tables_dir).plant_series_docs)
+    parsed = parsed_ledger(spark, tables_dir, ledger_root)
+    _append_new(spark, LG.rescore_changed_mappings(read_master(spark, master_root), reported, parsed, run_date), ledger_root)
+    return merge_ledger_job(spark, tables_dir, merged_root, ledger_root)
 
 
 def attribute_pairs_job(
@@ -224,16 +287,32 @@ def quarantine_log_lines_job(spark: SparkSession, tables_dir: str, quarantine_ro
     return store.write_version(LT.invalid_lines(LT.parse_attribution_log(log), log), quarantine_root)
 
 
-def ledger_upsert_job(spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None) -> str:
-    """Merge new outcomes into the latest-outcome-per-plant ledger, keyed by plant_code, as a new version.
+def ledger_upsert_job(
+    spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None, ledger_root: Optional[str] = None
+) -> str:
+    """Score the plants that no line names, log them, and merge the ledger, keyed by plant_code, as a new version.
+
+    Rerunning it on the same inputs logs nothing and leaves the merged ledger as it is.
+    """
+    ledger_root = ledger_root or _own_lines(merged_root)
+    attribute_plants_job(spark, tables_dir, master_root, ledger_root, run_date)
+    return merge_ledger_job(spark, tables_dir, merged_root, ledger_root)
+
 
-    The merge starts from the current merged ledger, so plants that another job rescored keep their outcome, and
-    rerunning it on the same inputs writes the same table.
+def ledger_refresh_job(
+    spark: SparkSession, tables_dir: str, master_root: str, merged_root: str, run_date=None, ledger_root: Optional[str] = None
+) -> str:
+    """Score new plants, retry undefined ones, rescore changed mappings, log all of them, and merge the ledger.
+
+    Give `ledger_root` the folder that the report and the worklist read, and all of them tell the same outcomes. Lines are logged before
+    they are merged, so a run that was stopped in between is completed by the next one, which logs nothing twice.
     """
-    t = Tables(spark, tables_dir)
-    parsed = LT.parse_attribution_log(t.attribution_log)
-    new = SC.attribute_plants(read_master(spark, master_root), SD.load_series_docs(t.plant_series_docs), LG.logged_plants(parsed), run_date)
-    return _merge(spark, parsed, new, merged_root)
+    ledger_root = ledger_root or _own_lines(merged_root)
+    prior = spark.read.parquet(merge_ledger_job(spark, tables_dir, merged_root, ledger_root))
+    reported = SD.load_series_docs(Tables(spark, tables_dir).plant_series_docs)
+    refreshed = LG.ledger_refresh(read_master(spark, master_root), reported, prior, run_date)
+    _append_new(spark, refreshed.where("reason <> 'kept'").drop("reason"), ledger_root)
+    return merge_ledger_job(spark, tables_dir, merged_root, ledger_root)
 
 
 # ---- worklist -------------------------------------------------------------------

@@ -16,6 +16,10 @@ from burnlink.functions import columns as C
 from burnlink.functions import scoring as S
 
 
+# Outcomes that the scoring jobs append get line numbers from here on, by the time of their append.
+APPENDED_FROM = 1 << 62
+
+
 def _value(field):
     """Text after the first ':' of a field ('' when there is none)."""
     return F.regexp_extract(field, r"(?s)^[^:]*:(.*)$", 1)
@@ -69,11 +73,11 @@ def invalid_lines(parsed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def log_rank():
-    """0, 1, 2 for the confirmed, issues and undefined logs (ties between lines of one run date)."""
+    """0, 1, 2 for the confirmed, issues and undefined logs (ties between lines of one run date), 3 for appended outcomes."""
     r = F.lit(len(config.LOG_ORDER))
     for i, name in reversed(list(enumerate(config.LOG_ORDER))):
         r = F.when(F.col("log_name") == name, F.lit(i)).otherwise(r)
-    return r
+    return F.when(F.col("line_no") >= APPENDED_FROM, F.lit(len(config.LOG_ORDER))).otherwise(r)
 
 
 def with_ledger_line(outcomes: DataFrame) -> DataFrame:

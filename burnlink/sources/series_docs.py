@@ -15,31 +15,55 @@ from pyspark.sql import functions as F
 from burnlink import config, schemas
 from burnlink.functions import columns as C
 
+# The fields of a series that are read as text.
+SERIES_TEXTS = ("lat", "lon", "start", "end")
+
+
 def _read(value: Column, kind: str) -> Column:
     """A JSON value as `kind`, or NULL if it is of another kind."""
     return F.try_variant_get(value, "$", kind)
 
 
+def _strict(text: Column) -> Column:
+    """The documents in a JSON array as the loose fields of `DOCUMENT`, or NULL if it can't be read or repeats a key."""
+    pair = lambda e: F.struct(F.try_variant_get(e, "$[0]", "string").alias("period"), F.try_variant_get(e, "$[1]", "string").alias("value"))
+
+    def series(value: Column) -> Column:
+        fields = _read(value, schemas.SERIES)
+        texts = [_read(fields[name], "string").alias(name) for name in SERIES_TEXTS]
+        return F.struct(*texts, F.transform(_read(fields["data"], "array<variant>"), pair).alias("data"))
+
+    document = lambda d: F.struct(F.transform(_read(_read(d, schemas.SERIES_DOC)["series"], "array<variant>"), series).alias("series"))
+    return F.transform(_read(F.try_parse_json(text), "array<variant>"), document)
+
+
+def _tolerant(text: Column) -> Column:
+    """As `_strict`, but of a repeated key the last value counts; broken JSON is still NULL."""
+    fields = ", ".join(f"{name}: string" for name in SERIES_TEXTS)
+    found = F.from_json(text, f"array<struct<series: array<struct<{fields}, data: array<string>>>>>", {"allowSingleQuotes": "false"})
+    item = lambda e, k: F.try_variant_get(F.try_parse_json(e), f"$[{k}]", "string")
+    pair = lambda e: F.struct(item(e, 0).alias("period"), item(e, 1).alias("value"))
+    series = lambda s: F.struct(*[s[name] for name in SERIES_TEXTS], F.transform(s["data"], pair).alias("data"))
+    return F.transform(found, lambda d: F.struct(F.transform(d["series"], series).alias("series")))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add has_bom, `state` ('invalid_json', 'no_series' or 'ok'), n_series and `first`, the first series.
 
     `first` holds lat, lon, start and end as text and `data`, an array of (period, value) texts; what isn't a pair
     has a NULL period. The body is read as the only element of an array, so an empty body or text after
-    the document makes it invalid, as does an object with a repeated key.
+    the document makes it invalid. Few documents repeat a key; only those are read a second time.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), C.strip_bom("body"), F.lit("]")))
-    parsed = docs.select("*", F.col("body").startswith(C.BYTE_ORDER_MARK).alias("has_bom"), _read(whole, "array<variant>").alias("_docs"))
-    series = _read(_read(F.get("_docs", F.lit(0)), schemas.SERIES_DOC)["series"], "array<variant>")
-    parsed = parsed.withColumn("_series", series).withColumn("_first", _read(F.get("_series", F.lit(0)), schemas.SERIES))
-    pair = lambda e: F.struct(F.try_variant_get(e, "$[0]", "string").alias("period"), F.try_variant_get(e, "$[1]", "string").alias("value"))
-    texts = [_read(F.col("_first")[name], "string").alias(name) for name in ("lat", "lon", "start", "end")]
-    data = F.transform(_read(F.col("_first")["data"], "array<variant>"), pair).alias("data")
+    text = F.concat(F.lit("["), C.strip_bom("body"), F.lit("]"))
+    rows = docs.select("*", F.col("body").startswith(C.BYTE_ORDER_MARK).alias("has_bom"), _strict(text).alias("_docs"))
+    rows = rows.withColumn("_docs", F.when(F.col("_docs").isNotNull(), F.col("_docs")).otherwise(_tolerant(text)))
+    rows = rows.withColumn("_series", F.get("_docs", F.lit(0))["series"])
     state = (
         F.when(F.col("_docs").isNull() | (F.size("_docs") != 1), F.lit("invalid_json"))
         .when(F.col("_series").isNull() | (F.size("_series") == 0), F.lit("no_series"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.select(*docs.columns, "has_bom", state.alias("state"), F.size("_series").alias("n_series"), F.struct(*texts, data).alias("first"))
+    return rows.select(*docs.columns, "has_bom", state.alias("state"), F.size("_series").alias("n_series"), F.get("_series", F.lit(0)).alias("first"))
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:

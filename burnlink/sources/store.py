@@ -55,6 +55,15 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by=(
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions of a table that `df` has rows of, and leave all others as they are.
+
+    Spark writes the new files aside and puts them in place when the job commits, so a failed job changes nothing. Each
+    partition is written by one task, so this is for rollups, whose partitions are small.
+    """
+    df.repartition(by).sortWithinPartitions(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def latest_version(spark: SparkSession, root: str) -> Optional[str]:
     """Folder of the newest committed version under `root`, or None."""
     for name in reversed(list_dirs(spark, root, "v=")):

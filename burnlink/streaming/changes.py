@@ -4,6 +4,9 @@ The stream is aggregated by Spark, whose state store keeps one running value per
 input files read, so a restart neither loses nor repeats a row. Each micro-batch appends the keys it altered, with
 their new values, to the change log. The current table is the latest value of each key; a batch
 that is repeated after a stop appends the same values again, which alters nothing.
+
+After every few batches a snapshot takes the latest value of each key. Readers start from it and add only newer changes, so what
+a read costs depends on the number of keys, not of batches. The log itself is kept as the history.
 """
 
 from __future__ import annotations
@@ -13,28 +16,60 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnlink.sources import store
+
+BATCHES_PER_SNAPSHOT = 10
+
 
-def follow(aggregated: DataFrame, root: str, shape: Callable[[DataFrame, int], DataFrame] | None = None, mode: str = "update") -> None:
+def follow(
+    aggregated: DataFrame,
+    root: str,
+    keys: list[str],
+    shape: Callable[[DataFrame, int], DataFrame] | None = None,
+    mode: str = "update",
+    publish: Callable[[DataFrame], None] | None = None,
+) -> None:
     """Read what has arrived since the last call, then stop.
 
     `shape` turns a batch of altered keys (in 'complete' mode: of all keys) and the batch's number into the rows to log.
+    `publish` gets the batch once its rows are logged.
     """
 
     def log(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = shape(batch, batch_id) if shape else batch
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes")
+        first = batch_id - batch_id % BATCHES_PER_SNAPSHOT
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes/since={first:012d}")
+        if publish:
+            publish(batch)
+        if batch_id == first + BATCHES_PER_SNAPSHOT - 1:
+            store.write_version(latest(changes(spark, root), keys, "batch_id"), f"{root}/snapshot")
 
     query = aggregated.writeStream.outputMode(mode).foreachBatch(log).option("checkpointLocation", f"{root}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
 
 
-def changes(spark: SparkSession, root: str) -> DataFrame:
+def _logged(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
+    names = [name for name in store.list_dirs(spark, f"{root}/changes", "since=") if int(name.split("=")[1]) > after]
+    return spark.read.parquet(*[f"{root}/changes/{name}" for name in names]).distinct() if names else None
+
+
+def history(spark: SparkSession, root: str) -> DataFrame:
     """All logged rows, with the batch that logged each; a repeated batch counts once."""
-    return spark.read.parquet(f"{root}/changes").distinct()
+    return _logged(spark, root)
+
+
+def changes(spark: SparkSession, root: str) -> DataFrame:
+    """The last snapshot and all rows logged since: every key's latest row, and some earlier ones."""
+    snapshot = store.read_latest(spark, f"{root}/snapshot")
+    if snapshot is None:
+        return history(spark, root)
+    newer = _logged(spark, root, snapshot.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
+    return snapshot if newer is None else snapshot.unionByName(newer)
 
 
-def latest(logged: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest logged row of each key."""
-    values = [c for c in logged.columns if c not in (*keys, "batch_id")]
+def latest(logged: DataFrame, keys: list[str], *kept: str) -> DataFrame:
+    """The newest logged row of each key, without its batch unless that is `kept`."""
+    values = [c for c in logged.columns if c not in keys and (c != "batch_id" or c in kept)]
     newest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
     return newest.select(*keys, "newest.*")

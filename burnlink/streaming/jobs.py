@@ -51,10 +51,20 @@ def _lookup(t: Tables) -> DataFrame:
 
 
 def stream_master_monthly(spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None) -> DataFrame:
-    """The monthly master over all nominations that have arrived; late rows correct past months."""
+    """The monthly master over all nominations that have arrived; late rows correct past months.
+
+    After each batch the months that it touched are replaced in the master under `root`/master, which is what is returned.
+    """
     root = root or new_root(spark)
-    follow(R.monthly_role_volume(read_stream(spark, tables_dir, "nominations", source)), root)
-    return R.master_of_roles(latest(changes(spark, root), ROLE_MONTH), _lookup(Tables(spark, tables_dir)))
+    lookup = _lookup(Tables(spark, tables_dir))
+
+    def publish(batch: DataFrame) -> None:
+        months = batch.select("month").distinct()
+        volumes = latest(changes(spark, root).join(F.broadcast(months), "month", "left_semi"), ROLE_MONTH)
+        store.replace_partitions(R.master_of_roles(volumes, lookup), f"{root}/master", "month")
+
+    follow(R.monthly_role_volume(read_stream(spark, tables_dir, "nominations", source)), root, ROLE_MONTH, publish=publish)
+    return spark.read.schema(schemas.MASTER).parquet(f"{root}/master").select(*MASTER_KEYS, "nominated")
 
 
 def stream_late_adjustments(spark: SparkSession, tables_dir: str, source: str | None = None, root: str | None = None) -> DataFrame:
@@ -70,7 +80,7 @@ def stream_late_adjustments(spark: SparkSession, tables_dir: str, source: str |
             F.count_if(late).alias("n_late"),
         )
     )
-    follow(split, root)
+    follow(split, root, ROLE_MONTH)
     signed = [F.sum(C.signed(c)).alias(c) for c in ("on_time", "late")]
     joined = latest(changes(spark, root), ROLE_MONTH).join(_lookup(Tables(spark, tables_dir)), "location_role_id")
     return joined.groupBy(*MASTER_KEYS).agg(*signed, F.sum("n_late").alias("n_late"))
@@ -96,7 +106,7 @@ def stream_daily_location_volume(
             F.count_if(too_late).alias("n_dropped"),
         )
     )
-    follow(daily, root)
+    follow(daily, root, ROLE_DAY)
     kept = _daily_roles(spark, tables_dir, root).where("n_rows > 0")
     return kept.groupBy("gas_day", "location_id").agg(F.sum(C.signed("volume")).alias("net"), F.sum("n_rows").alias("n_rows"))
 
@@ -110,7 +120,7 @@ def stream_attribution_updates(spark: SparkSession, tables_dir: str, source: str
     """The score and verdict of each plant over all nominations that have arrived.
 
     Each batch scores the plants from the monthly volumes in the state and logs the scores that differ
-    from the plant's last one, so `changes` shows how verdicts developed.
+    from the plant's last one, so `changes.history` shows how verdicts developed.
     """
     root = root or new_root(spark)
     t = Tables(spark, tables_dir)
@@ -124,7 +134,7 @@ def stream_attribution_updates(spark: SparkSession, tables_dir: str, source: str
         same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"before.{c}")) for c in SCORE_COLUMNS]
         return fresh.alias("fresh").join(before, same, "left_anti")
 
-    follow(R.monthly_role_volume(read_stream(spark, tables_dir, "nominations", source)), root, rescored, "complete")
+    follow(R.monthly_role_volume(read_stream(spark, tables_dir, "nominations", source)), root, ["plant_code"], rescored, "complete")
     return latest(changes(spark, root), ["plant_code"]).select(*SCORE_COLUMNS)
 
 
@@ -135,7 +145,7 @@ def stream_ledger_status(spark: SparkSession, tables_dir: str, source: str | Non
     parsed = parsed.withColumn("status", status_from_text("r2")).withColumn("_log", LT.log_rank())
     line = F.struct("run_date", "_log", "line_no", F.col("loc_id").alias("location_ids"), "r2", "status")
     unread = F.when(~F.col("valid"), F.struct("log_name", "line_no", "line")).alias("unread")
-    follow(parsed.groupBy("plant_code", unread).agg(F.max(line).alias("newest_line")), root)
+    follow(parsed.groupBy("plant_code", unread).agg(F.max(line).alias("newest_line")), root, ["plant_code", "unread"])
     verdicts = latest(changes(spark, root).where("unread is null"), ["plant_code"])
     return verdicts.select("plant_code", *[f"newest_line.{c}" for c in ("location_ids", "r2", "status", "run_date")])
 

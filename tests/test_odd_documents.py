@@ -20,6 +20,12 @@ CASES = {
     "two documents": (GOOD + "," + GOOD, "invalid_json", 0),
     "cut off": (GOOD[:-3], "invalid_json", 0),
     "series is an object": ('{"series": {"data": []}}', "no_series", 0),
+    "repeated key in a series": ('{"series": [{"lat": 1, "lat": 2, "data": [["201401", 5], 7, ["201402", "6"]]}]}', "ok", 2),
+    "repeated key beside the series": ('{"id": 1, "id": {"a": 2}, "series": [{"data": [["201401", null]]}, {}]}', "ok", 1),
+    "repeated series": ('{"series": [], "series": [{"data": [["201401", 5]]}]}', "ok", 1),
+    "repeated key, no series": ('{"error": "a", "error": "b"}', "no_series", 0),
+    "repeated key, cut off": ('{"id": 1, "id": 2, "series": [{"data": [["201401", 5]]}]', "invalid_json", 0),
+    "repeated key, then text": ('{"id": 1, "id": 2, "series": [{"data": [["201401", 5]]}]} x', "invalid_json", 0),
     "no object": ("[1, 2]", "no_series", 0),
     "empty series": ('{"series": []}', "no_series", 0),
 }

@@ -49,6 +49,10 @@ def test_nominations_are_aggregated_before_the_join(spark, tables):
 def test_no_python_udf_and_no_cartesian_product(spark, tables, name):
     plan = plan_of(getattr(Q, name)(spark, tables))
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan)
-    allowed = {"nonneg_location_weights": "FlatMapGroupsInPandas", "ledger_text_lines": "ArrowEvalPython"}
-    found = set(re.findall(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan))
+    # Solvers and searches over the packed series of a plant or of a block of plants.
+    allowed = {
+        "nonneg_location_weights": "FlatMapGroupsInPandas",
+        "unmapped_plant_search": "FlatMapCoGroupsInPandas",
+    }
+    found = set(re.findall(r"\w*EvalPython\w*|FlatMap\w*InPandas|FlatMap\w*InArrow|MapInPandas|MapInArrow", plan))
     assert found <= ({allowed[name]} if name in allowed else set())

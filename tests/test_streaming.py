@@ -54,7 +54,7 @@ def test_master_stream_with_restart_equals_batch(spark, tables, tmp_dir):
 
 def test_repeated_batch_changes_nothing(spark, tmp_dir):
     rows = spark.createDataFrame([(1, 10, 0), (2, 20, 0), (1, 11, 1), (1, 11, 1)], "k int, v int, batch_id long")
-    rows.write.parquet(f"{tmp_dir}/changes")
+    rows.write.parquet(f"{tmp_dir}/changes/since=000000000000")
     assert spark_rows(latest(changes(spark, tmp_dir), ["k"]).orderBy("k")) == spark_rows(spark.createDataFrame([(1, 11), (2, 20)], "k int, v int"))
 
 
