@@ -241,57 +241,6 @@ def leave_one_out_r2(master: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
-def best_location_subset(master: DataFrame, reported: DataFrame) -> DataFrame:
-    """The subset of each plant's locations whose summed series scores best, over every non-empty subset.
-
-    Locations are numbered 0..L-1 per plant in ascending id order and a subset
-    is a bit mask.  Each plant month is expanded to its 2^L - 1 masks and the
-    masked sum is computed in place from the month's location -> value map, so
-    no join pairs subsets with locations; the work is exact and exponential in
-    L only.  The full mask is the plant's own series and gives r2_all.
-    """
-    pm = _plant_month_values(master).withColumn("_L", F.size("_locs"))
-    masks = F.expr("sequence(1L, shiftleft(1L, _L) - 1L)")
-    value = F.expr(
-        "aggregate(sequence(0, _L - 1), named_struct('s', CAST(0 AS BIGINT), 'n', 0), "
-        "(acc, i) -> CASE WHEN (shiftright(mask, i) & 1L) = 1L AND try_element_at(_vals, _locs[i]) IS NOT NULL "
-        "THEN named_struct('s', acc.s + try_element_at(_vals, _locs[i]), 'n', acc.n + 1) ELSE acc END, "
-        "acc -> CASE WHEN acc.n > 0 THEN acc.s END)"
-    )
-    rows = pm.select("plant_code", "month", "_vals", "_locs", "_L", F.explode(masks).alias("mask")).select(
-        "plant_code", "month", "mask", "_L", "_locs", value.alias("nominated")
-    )
-    joined = _with_reported(rows, reported)
-    aligned = F.col("nominated").isNotNull() & F.col("_has_rep").isNotNull()
-    keys = ["plant_code", "mask"]
-    per_mask = joined.groupBy(*keys).agg(
-        F.first("_L").alias("_L"),
-        F.first("_locs").alias("_locs"),
-        *S.score_aggregates("reported", "nominated", where=aligned),
-    )
-    scored = S.finish_scores(per_mask).withColumn(
-        "_ids", F.expr("filter(_locs, (x, i) -> (shiftright(mask, i) & 1L) = 1L)")
-    )
-    full = F.col("mask") == F.expr("shiftleft(1L, _L) - 1L")
-    best = scored.groupBy("plant_code").agg(
-        F.min(
-            F.when(
-                F.col("r2").isNotNull(),
-                F.struct((-F.round("r2", config.THRESHOLD_DECIMALS)).alias("neg"), F.size("_ids").alias("n"), F.col("_ids"), "n_months", "r2"),
-            )
-        ).alias("b"),
-        F.max(F.when(full, F.col("r2"))).alias("r2_all"),
-    )
-    return best.where(F.col("b").isNotNull()).select(
-        "plant_code",
-        F.array_join(F.col("b._ids"), ";").alias("location_ids"),
-        F.col("b.n").cast("int").alias("n_locations"),
-        F.col("b.n_months").alias("n_months"),
-        F.col("b.r2").alias("r2"),
-        "r2_all",
-    )
-
-
 def lagged_r2(master: DataFrame, reported: DataFrame, lags=(-1, 0, 1)) -> DataFrame:
     """Scores with the reported series shifted: nominated of month m against reported of month m + lag."""
     monthly = rollup.plant_monthly_nominated(master)

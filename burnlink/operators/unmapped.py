@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnlink import config
+from burnlink.functions.packed import row_scores
 from burnlink.operators.search import location_monthly_signed
 
 BLOCK_ROWS = 2000
@@ -43,16 +44,9 @@ def best_locations(plants: pd.DataFrame, locations: pd.DataFrame, k: int, min_mo
         locations = locations.sort_values("location_id")
         ids, volume = locations["location_id"].to_numpy(), np.stack(locations["series"]).astype(float)
         for plant, burn in zip(plants["plant_code"], plants["series"]):
-            burn = np.asarray(burn, float)
-            shared = ~np.isnan(volume) & ~np.isinf(burn)
-            n = shared.sum(axis=1)
-            usable = np.flatnonzero((n >= min_months) & ~(shared & np.isnan(burn)).any(axis=1))
-            on, n = shared[usable], n[usable]
-            x, y = np.where(on, burn, 0.0), np.where(on, volume[usable], 0.0)
-            varied = [np.where(on, v, -np.inf).max(axis=1) > np.where(on, v, np.inf).min(axis=1) for v in (x, y)]
-            x, y = (np.where(on, v - (v.sum(axis=1) / n)[:, None], 0.0) for v in (x, y))
-            spread = (x * x).sum(axis=1) * (y * y).sum(axis=1)
-            r2 = np.where(varied[0] & varied[1], (x * y).sum(axis=1) ** 2 / np.where(spread > 0, spread, 1.0), 0.0)
+            n, r2 = row_scores(volume, np.asarray(burn, float))
+            usable = np.flatnonzero((n >= min_months) & ~np.isnan(r2))
+            n, r2 = n[usable], r2[usable]
             rounded = np.round(r2, config.THRESHOLD_DECIMALS)
             best = np.argsort(-rounded, kind="stable")[:k]
             found += [(plant, ids[usable[i]], n[i], r2[i]) for i in best if rounded[i] > 0]

@@ -690,6 +690,72 @@ SELECT CASE WHEN line_no = -1 THEN 'new' ELSE 'prior' END AS source, run_date, s
        analyst, pipeline_id, location_name, location_ids, facility_id, county, state, plant_code, r2
 FROM worklist"""
 
+LEDGER_REFRESH_SQL = f"""WITH {PLANTS_SCORED_CTE}, {PARSED_CTE}, {LATEST_PRIOR_CTE},
+prior AS (
+  SELECT *, list_sort(list_distinct(list_transform(string_split(loc_id, ';'),
+         lambda x: CASE WHEN regexp_matches(trim(x), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(x) AS BIGINT) END))) AS p
+  FROM latest_prior),
+cur AS (SELECT plant_code, list_sort(list_distinct(list(location_id))) AS c FROM master GROUP BY plant_code),
+due AS (
+  SELECT s.plant_code, l.location_ids, s.r2, {STATUS.replace("r2", "s.r2").replace("unscored T", "s.unscored T")} AS status,
+         CASE WHEN prior.plant_code IS NULL THEN 'new' WHEN prior.status = 'N/A' THEN 'retried'
+              WHEN prior.p IS DISTINCT FROM cur.c THEN 'remapped' END AS reason
+  FROM scores s JOIN locsets l USING (plant_code) JOIN cur USING (plant_code) LEFT JOIN prior USING (plant_code)),
+fresh AS (SELECT * FROM due WHERE reason IS NOT NULL AND status <> 'unscored')
+SELECT plant_code, location_ids, r2, status, {RUN_DATE} AS run_date, reason FROM fresh
+UNION ALL
+SELECT plant_code, loc_id, CASE WHEN isnan(r2) THEN NULL ELSE r2 END, status, run_date, 'kept'
+FROM latest_prior WHERE plant_code NOT IN (SELECT plant_code FROM fresh)"""
+
+REFRESH_MASTER_SQL = f"""WITH cells AS (
+  SELECT CAST(date_trunc('month', n.gas_day) AS DATE) AS month, lr.location_id, p.plant_code,
+         -(n.scheduled + n.no_notice) * r.sign AS volume, n.posted_at >= TIMESTAMP '2018-06-01' AS is_new
+  FROM nominations n JOIN location_roles lr USING (location_role_id) JOIN roles r USING (role_id)
+  JOIN location_plants lp ON lr.location_id = lp.location_id JOIN plants p ON lp.plant_id = p.plant_id
+  WHERE n.{WINDOW})
+SELECT month, location_id, plant_code, CAST(SUM(volume) FILTER (WHERE NOT is_new) AS BIGINT) AS old_nominated,
+       CAST(SUM(volume) AS BIGINT) AS nominated, COUNT(*) FILTER (WHERE is_new) AS n_new
+FROM cells GROUP BY month, location_id, plant_code HAVING bool_or(is_new)"""
+
+STALE_MAPPINGS_SQL = f"""WITH {PLANTS_SCORED_CTE},
+ends AS (SELECT plant_code, MAX(month) AS last_month FROM aligned GROUP BY plant_code)
+SELECT plant_code, last_month, CAST(date_diff('month', last_month, DATE '2018-05-01') AS INTEGER) AS age_months, n_months, r2
+FROM ends JOIN scores USING (plant_code)
+WHERE r2 IS NOT NULL AND date_diff('month', last_month, DATE '2018-05-01') >= 3"""
+
+# DuckDB ends with an internal error here unless the scores are materialized.
+OVERLAP_NEEDED_SQL = f"""WITH {PLANTS_SCORED_CTE.replace("scores AS (", "scores AS MATERIALIZED (")},
+early AS (
+  SELECT plant_code, row_number() OVER w AS k,
+         CASE WHEN MIN(reported) OVER w = MAX(reported) OVER w OR MIN(nominated) OVER w = MAX(nominated) OVER w THEN 0.0
+              ELSE regr_r2(CAST(nominated AS DOUBLE), reported) OVER w END AS r2
+  FROM aligned WINDOW w AS (PARTITION BY plant_code ORDER BY month)),
+verdicts AS (
+  SELECT e.k, CASE WHEN round(e.r2, 12) >= 0.5 THEN 'good' ELSE 'bad' END AS early,
+         CASE WHEN round(s.r2, 12) >= 0.5 THEN 'good' ELSE 'bad' END AS final
+  FROM early e JOIN scores s USING (plant_code) WHERE s.r2 IS NOT NULL AND e.k < s.n_months)
+SELECT CAST(k AS INTEGER) AS k, COUNT(*) AS n_plants, COUNT(*) FILTER (WHERE early = final) AS n_same,
+       COUNT(*) FILTER (WHERE early = 'good' AND final = 'bad') AS n_false_good,
+       COUNT(*) FILTER (WHERE early = 'bad' AND final = 'good') AS n_false_bad
+FROM verdicts GROUP BY k"""
+
+BURN_COVERAGE_SQL = f"""WITH {PLANTS_SCORED_CTE},
+verdicts AS (SELECT plant_code, {STATUS} AS status FROM scores),
+sums AS (
+  SELECT r.month, COALESCE(v.status, 'unmapped') AS status, COUNT(*) AS n_plants, SUM(r.reported) AS reported
+  FROM reported r LEFT JOIN verdicts v USING (plant_code)
+  WHERE r.reported IS NOT NULL AND r.month BETWEEN DATE '2014-01-01' AND DATE '2018-05-01' GROUP BY 1, 2)
+SELECT *, CASE WHEN SUM(reported) OVER (PARTITION BY month) <> 0 THEN reported / SUM(reported) OVER (PARTITION BY month) END AS share
+FROM sums"""
+
+BURN_BACKTEST_SQL = f"""WITH {PLANTS_SCORED_CTE},
+confirmed AS (SELECT a.* FROM aligned a JOIN scores s USING (plant_code) WHERE s.r2 IS NOT NULL AND round(s.r2, 12) >= 0.5)
+SELECT a.plant_code, a.month, CAST(COUNT(*) AS INTEGER) AS n_history, a.reported,
+       CASE WHEN MIN(b.nominated) = MAX(b.nominated) THEN AVG(b.reported)
+            ELSE regr_intercept(b.reported, b.nominated) + regr_slope(b.reported, b.nominated) * a.nominated END AS predicted
+FROM confirmed a JOIN confirmed b ON a.plant_code = b.plant_code AND b.month < a.month
+GROUP BY a.plant_code, a.month, a.reported, a.nominated HAVING COUNT(*) >= 12"""
+
 ORACLE_SQL = {
     "build_master": BUILD_MASTER_SQL,
     "location_plant_map": LOCATION_PLANT_MAP_SQL,
@@ -760,4 +826,10 @@ ORACLE_SQL = {
     "mapping_breaks": MAPPING_BREAKS_SQL,
     "attribution_round": ATTRIBUTION_ROUND_SQL,
     "unmapped_plant_search": UNMAPPED_PLANT_SEARCH_SQL,
+    "ledger_refresh": LEDGER_REFRESH_SQL,
+    "refresh_master": REFRESH_MASTER_SQL,
+    "stale_mappings": STALE_MAPPINGS_SQL,
+    "overlap_needed": OVERLAP_NEEDED_SQL,
+    "burn_coverage": BURN_COVERAGE_SQL,
+    "burn_backtest": BURN_BACKTEST_SQL,
 }

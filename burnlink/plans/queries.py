@@ -7,10 +7,13 @@ reports) have a companion in `burnlink.plans.jobs`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnlink.operators import approx as AP
+from burnlink.operators import evidence as EV
 from burnlink.operators import feed_quality as FQ
 from burnlink.operators import ledger as LG
 from burnlink.operators import modeling as MD
@@ -18,6 +21,7 @@ from burnlink.operators import network as NW
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
 from burnlink.operators import search as SR
+from burnlink.operators import subsets as SB
 from burnlink.operators import unmapped as UM
 from burnlink.operators import worklist as WL
 from burnlink.session import reliable_checkpoint
@@ -32,6 +36,9 @@ DEFAULT_RUN_DATE = "2020-01-31"
 # Months of the default window, the most that two series can have in common.
 WINDOW_MONTHS = 53
 
+# Nominations posted from here on count as new when the master is refreshed.
+MASTER_CUTOFF = dt.datetime(2018, 6, 1)
+
 # The plant that `plant_slice` shows unless told otherwise.
 SAMPLE_PLANT = 50007
 
@@ -199,7 +206,7 @@ def leave_one_out_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_location_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best-scoring subset of each plant's locations."""
     t = Tables(spark, tables_dir)
-    return SC.best_location_subset(_master(t), _reported(t))
+    return SB.best_location_subset(_master(t), _reported(t))
 
 
 def lagged_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,3 +557,40 @@ def unmapped_plant_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     mapping = R.location_plant_map(t.location_plants, t.plants)
     return UM.unmapped_plant_search(t.nominations, t.location_roles, t.roles, t.location_plants, mapping, t.plants, _reported(t))
+
+
+def ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ledger brought up to date: new, retried, remapped and kept outcomes."""
+    t = Tables(spark, tables_dir)
+    prior = LG.latest_outcomes(LG.logged_outcomes(_parsed_log(t), "prior"))
+    return LG.ledger_refresh(_master(t), _reported(t), prior, DEFAULT_RUN_DATE).drop("n_months")
+
+
+def refresh_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master cells that nominations posted since the last build touch, before and after them."""
+    t = Tables(spark, tables_dir)
+    return R.refreshed_cells(t.nominations, t.location_roles, t.roles, t.location_plants, t.plants, MASTER_CUTOFF)
+
+
+def stale_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plants whose score rests on data that ends three months or more before the window."""
+    t = Tables(spark, tables_dir)
+    return EV.stale_mappings(_master(t), _reported(t))
+
+
+def overlap_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a verdict after k common months is already the final one."""
+    t = Tables(spark, tables_dir)
+    return EV.overlap_needed(_master(t), _reported(t))
+
+
+def burn_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each month's reported burn by the verdict of its plant."""
+    t = Tables(spark, tables_dir)
+    return EV.burn_coverage(_master(t), _reported(t))
+
+
+def burn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's burn of confirmed plants beside what earlier months foretell from its nominations."""
+    t = Tables(spark, tables_dir)
+    return EV.burn_backtest(_master(t), _reported(t))

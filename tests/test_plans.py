@@ -53,6 +53,7 @@ def test_no_python_udf_and_no_cartesian_product(spark, tables, name):
     allowed = {
         "nonneg_location_weights": "FlatMapGroupsInPandas",
         "unmapped_plant_search": "FlatMapCoGroupsInPandas",
+        "best_location_subset": "MapInPandas",
     }
     found = set(re.findall(r"\w*EvalPython\w*|FlatMap\w*InPandas|FlatMap\w*InArrow|MapInPandas|MapInArrow", plan))
     assert found <= ({allowed[name]} if name in allowed else set())

@@ -127,3 +127,20 @@ def test_long_chain_needs_few_rounds(spark):
     assert {r["component_id"] for r in got} == {1}
     assert {r["n_plants"] for r in got} == {300} and {r["n_locations"] for r in got} == {300}
     assert len(rounds) <= 40, len(rounds)
+
+
+def test_twenty_locations_take_seconds():
+    """A million subsets of invented series over 53 months, in the parts that tasks get."""
+    import time
+
+    import numpy as np
+
+    from burnlink.operators.subsets import TABLE_LOCATIONS, best_of_part
+
+    rng = np.random.default_rng(4)
+    ids, volume = np.arange(100, 120), rng.integers(1, 10_000, (20, 53)).astype(float)
+    burn = 3 * volume[[2, 7, 11, 16, 19]].sum(axis=0) + 5
+    began = time.monotonic()
+    best = min(found[:5] for part in range(1 << 20 - TABLE_LOCATIONS) if (found := best_of_part(ids, volume, burn, part)))
+    assert best[2] == [102, 107, 111, 116, 119] and best[3] == 53
+    assert time.monotonic() - began < 60

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from burnlink.plans import queries as Q
 from burnlink.streaming import jobs as ST
-from burnlink.streaming.changes import changes, latest
+from burnlink.streaming.changes import changes, follow, history, latest
 from burnlink.sources.tables import Tables
 
 from compare import diff_rows, spark_rows
@@ -101,3 +101,15 @@ def test_ledger_stream_keeps_unread_lines_apart(spark, tables, tmp_dir):
     parsed = Q.parse_attribution_log(spark, tables)
     assert ST.unread_lines(spark, root).count() == parsed.where(~F.col("valid")).count()
     assert got.count() == parsed.where(F.col("valid")).select("plant_code").distinct().count()
+
+
+def test_reads_start_from_the_last_snapshot(spark, tmp_dir):
+    """After 23 invented batches only the three since the last snapshot are read besides it; the history has them all."""
+    source, root = f"{tmp_dir}/source", f"{tmp_dir}/job"
+    for k in range(23):
+        spark.createDataFrame([(k % 3, 1), (100 + k, 1)], "k int, v int").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("k int, v int").option("maxFilesPerTrigger", 1).parquet(source)
+    follow(stream.groupBy("k").agg(F.sum("v").alias("v")), root, ["k"])
+    logged = changes(spark, root)
+    assert {tuple(r) for r in latest(logged, ["k"]).collect()} == {(0, 8), (1, 8), (2, 7)} | {(100 + k, 1) for k in range(23)}
+    assert history(spark, root).count() == 46 and logged.count() == 3 + 20 + 6
