@@ -110,10 +110,11 @@ RULES = [
 # A text without any of these words has no license sentence.
 SIGNAL = "(?i)licen[sc]e|unlicense|permission|redistribut|public domain|without fee"
 # A sentence ends at a full stop before white space, at a blank line, before a line that opens one, or before "; you may not".
-# The full stop in "Neither the name of Example Inc. nor the names of" ends none.
+# The full stop in "Neither the name of Example Inc. nor the names of" ends none. A gap with comment marks may have up to
+# 200 characters, so that none of them is looked at more often.
 SENTENCE_END = (
-    r"[.!?]+(?=\s)(?![\s*#/]+(?i:nor the name))|\n\s*\n|;[\s*#/]+(?=(?i:you\s+may\s+not))"
-    r"|\n(?=[\s*#/]*(?i:(?:licensed|released|distributed|available|published)\s+under|spdx"
+    r"[.!?]+(?=\s)(?![\s*#/]{1,200}(?i:nor the name))|\n\s*\n|;[\s*#/]{1,200}(?=(?i:you\s+may\s+not))"
+    r"|\n(?=[\s*#/]{0,200}(?i:(?:licensed|released|distributed|available|published)\s+under|spdx"
     r"|this (?:(?:work|file|project|software|program|library|document)\s+is|source code)|permission\s+(?:is|to)|redistribution|neither|the above|you may))"
 )
 # What a grant may name before "is licensed under", and what may follow the license.

@@ -86,8 +86,7 @@ def block_features(block: Block) -> set[str]:
     """Ancestor tags and names, the innermost tag, and the form of the text."""
     chars = len(block.text)
     linked = min(1.0, block.link_chars / chars)
-    found = {f"in {tag}" for tag in block.tags} | {f"named {name}" for name in block.names}
-    found |= {"any", f"tag {block.tags[-1] if block.tags else ''}", f"length {min(5, chars.bit_length() // 2)}", f"links {round(linked * 3)}"}
+    found = {*block.around, "any", f"tag {block.tag}", f"length {min(5, chars.bit_length() // 2)}", f"links {round(linked * 3)}"}
     return found | {name for name, true in (("ends", block.text[-1] in ".!?…"), ("copyright", "©" in block.text)) if true}
 
 
@@ -170,7 +169,8 @@ def main_text(pages: DataFrame, field: Field | None = None) -> DataFrame:
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [" ".join(b.text for b in shared.value.main_blocks(page_blocks(html.as_py()))) for html in batch.column("html")]
+            pages = (page_blocks(html.as_py(), shared.value.weights) for html in batch.column("html"))
+            texts = [" ".join(b.text for b in shared.value.main_blocks(blocks)) for blocks in pages]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

@@ -1,10 +1,14 @@
 """Main text of pages and chat formatting, on small invented rows."""
 
+import itertools
+import time
+
+import numpy as np
 import pytest
 
 from burnlink.llm.chat_format import PART, chat_digests, escape, format_chats, format_conversation, read_turns, unescape, with_text_parts
 from burnlink.llm.html_blocks import page_blocks
-from burnlink.llm.main_text import default_field, labelled_pages, main_text
+from burnlink.llm.main_text import Field, block_features, default_field, labelled_pages, main_text
 
 SENTENCES = "It was a long story, told in many words. Nobody knew how it would end."
 
@@ -20,6 +24,30 @@ def test_field_on_unseen_pages():
     assert total > 1000 and wrong <= 0.02 * total
 
 
+def test_best_labelling_among_all():
+    """On short pages the field finds the labelling with the highest score of all."""
+    rng = np.random.default_rng(5)
+    for page in labelled_pages(60, seed=9):
+        blocks = page_blocks(page)[:9]
+        names = sorted({f for b in blocks for f in block_features(b)})
+        field = Field({f: tuple(rng.normal(size=2)) for f in names}, rng.normal(size=(2, 2)))
+        own = [[sum(field.weights[f][label] for f in block_features(b)) for label in (0, 1)] for b in blocks]
+
+        def score(labels):
+            return sum(own[t][label] for t, label in enumerate(labels)) + sum(field.moves[pair] for pair in itertools.pairwise(labels))
+
+        chosen = {id(b) for b in field.main_blocks(blocks)}
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=score)
+        assert score([int(id(b) in chosen) for b in blocks]) == pytest.approx(score(best))
+
+
+@pytest.mark.parametrize("html", ["<div>a" * 80_000, "<div>a" * 40_000 + "</x>" * 80_000, "<i><div>" + "<b>" * 80_000 + "</i>" * 80_000 + "a"])
+def test_deep_pages_take_seconds(html):
+    began = time.monotonic()
+    default_field().main_blocks(page_blocks(html, default_field().weights))
+    assert time.monotonic() - began < 40
+
+
 def test_main_text_of_pages(spark):
     article = f"<h1>A  title</h1><p>{SENTENCES} Fish &amp; chips&nbsp;&#33;<p><b>{SENTENCES}<br>More."
     expected = f"A title {SENTENCES} Fish & chips ! {SENTENCES} More."

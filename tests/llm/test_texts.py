@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from burnlink.llm import bpe
-from burnlink.llm.language_id import identify_language, learn_prototypes
+from burnlink.llm.language_id import identify_language, learn_prototypes, letter_vectors, symbol_table, text_vector
 from burnlink.llm.license_scan import license_scan
 from burnlink.llm.quality_rules import quality_rules
 from burnlink.llm.source_mix import mixed_documents, source_mix
@@ -105,6 +106,27 @@ def test_languages(spark, prose):
     assert identify_language(documents(spark, rows), {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_text_vector_trigram_by_trigram():
+    """A text's vector is the sum over its trigrams of the products of rotated letter vectors; a run of other characters is one symbol."""
+    signs, symbols = letter_vectors()[2].astype(int), symbol_table()
+    for text in ("Ab", "Zwei Wörter, 3 x", "é" * 5 + " y"):
+        padded = [0]
+        for symbol in [*(int(symbols[ord(c)]) for c in text.lower()), 0]:
+            padded += [symbol] * (symbol > 0 or padded[-1] > 0)
+        total = np.zeros(signs.shape[1])
+        for a, b, c in zip(padded, padded[1:], padded[2:]):
+            total += np.roll(signs[a], 2) * np.roll(signs[b], 1) * signs[c]
+        assert text_vector(text) == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
+
+
+def test_licenses_among_many_comment_marks(spark):
+    """A megabyte of comment marks takes seconds, and the notice among them is found."""
+    began = time.monotonic()
+    texts = ["#\n" * 250_000 + "# Licensed under the MIT License.\n" + "#\n" * 250_000, "license " + " \n#" * 300_000, "license. " + "* " * 500_000]
+    found = {r["doc_id"]: r["licenses"] for r in license_scan(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()}
+    assert found == {0: ["MIT"], 1: [], 2: []} and time.monotonic() - began < 60
+
+
 def test_toxicity_of_unseen_texts(spark, prose):
     """Made-up insults, each in forms that learning never sees."""
     rng = random.Random(4)
