@@ -2,7 +2,8 @@
 
 Tables that a job *replaces* (master, reports, exports, the merged ledger) are
 written as a new committed version next to the old ones (`sources.store`), so
-a failed run leaves the previous version current and nothing is deleted.
+a failed run leaves the previous version current. A refresh of the master
+replaces single months of the current version instead.
 Tables a job *appends to* (the ledger, the worklist) are guarded by an anti
 join against what is already there, so a rerun after a stop appends nothing
 twice.
