@@ -79,6 +79,11 @@ def posted_on_or_after(ts, day) -> Column:
     return F.unix_seconds(col(ts)) >= F.unix_date(col(day)).cast("long") * SECONDS_PER_DAY
 
 
+def let(value: Column, then) -> Column:
+    """`then(value)`, with the value computed once however often `then` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def format_score(r2) -> Column:
     """A score from 0 up with exactly four decimals, correctly rounded from the double; 'undefined' if NULL or NaN.
 
@@ -87,18 +92,25 @@ def format_score(r2) -> Column:
     bits, which hold it exactly, and 20,000 times the score is computed from them. Its last bit tells whether the rest is half or
     more; a tie goes to the even digit.
     """
-    score, half = col(r2).cast("double"), 1 << 35
-    scaled = score * F.lit(float(half))
-    high = F.floor(scaled)
-    low = F.floor((scaled - high.cast("double")) * F.lit(float(half))) * 20_000
-    total = high * 20_000 + F.shiftright(low, 35)
-    doubled = F.shiftright(total, 35)
-    exact = (total.bitwiseAND(F.lit(half - 1)) == 0) & (low.bitwiseAND(F.lit(half - 1)) == 0)
-    down = F.shiftright(doubled, 1)
-    up = (doubled % 2 == 1) & (~exact | (down % 2 == 1))
-    digits = F.lpad((down + up.cast("long")).cast("string"), 5, "0")
-    text = F.regexp_replace(F.when(down >= 99_999, (down + up.cast("long")).cast("string")).otherwise(digits), r"(\d{4})$", r".$1")
-    return F.when(score.isNull() | F.isnan(score), F.lit("undefined")).otherwise(text)
+    half, score = 1 << 35, col(r2).cast("double")
+
+    def parts(v: Column) -> Column:
+        scaled = v * F.lit(float(half))
+        low = F.floor((scaled - F.floor(scaled).cast("double")) * F.lit(float(half))) * 20_000
+        return F.struct(F.floor(scaled).alias("high"), low.alias("low"))
+
+    def total(p: Column) -> Column:
+        return F.struct((p["high"] * 20_000 + F.shiftright(p["low"], 35)).alias("n"), (p["low"].bitwiseAND(F.lit(half - 1)) == 0).alias("exact"))
+
+    def rounded(t: Column) -> Column:
+        down = F.shiftright(t["n"], 36)
+        tie = t["exact"] & (t["n"].bitwiseAND(F.lit(half - 1)) == 0)
+        up = (F.shiftright(t["n"], 35) % 2 == 1) & (~tie | (down % 2 == 1))
+        return down + up.cast("long")
+
+    text = lambda n: F.concat_ws(".", F.floor(n / 10_000), F.lpad((n % 10_000).cast("string"), 4, "0"))
+    written = let(let(let(let(score, parts), total), rounded), text)
+    return F.when(score.isNull() | F.isnan(score), F.lit("undefined")).otherwise(written)
 
 
 def ledger_line(location_ids, plant_code, r2, run_date) -> Column:

@@ -140,3 +140,15 @@ def test_primary_location_and_name_cleaning(spark):
 @pytest.mark.parametrize("text,value", [("12", 12.0), (" 1.5 ", 1.5), ("-3e2", -300.0), (".5", 0.5), ("--", None), ("NaN", None), ("", None), ("1,5", None)])
 def test_decimal_text(spark, text, value):
     assert spark.createDataFrame([(text,)], "t string").select(C.decimal_value("t")).collect()[0][0] == value
+
+
+def test_score_text_is_correctly_rounded(spark):
+    """Scores at and right beside every tie at four decimals read as Python writes them."""
+    import math
+
+    from burnlink.functions.columns import format_score
+
+    ties = [(2 * k + 1) / 20_000 for k in range(10_000)]
+    values = [*ties, *(math.nextafter(t, 0) for t in ties), *(math.nextafter(t, 2) for t in ties), 0.0, 0.03125, 1.0, 1.0000000000000002, 1e-300]
+    rows = spark.createDataFrame([(v,) for v in [*values, None, math.nan]], "v double").select("v", format_score("v").alias("text")).collect()
+    assert [r["text"] for r in rows] == [*(f"{v:.4f}" for v in values), "undefined", "undefined"]
