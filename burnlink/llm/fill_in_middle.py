@@ -7,7 +7,6 @@ number of boundaries there, and a bisection on that number finds where a cut lie
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
