@@ -1,8 +1,54 @@
-"""Scores of many monthly series against one, as rows of a matrix."""
+"""Monthly series packed to one row each, compared block by block inside tasks.
+
+Two sides that have to meet in full are dealt into blocks of bounded size. A task compares one block of each side and returns
+only the best few per row, so neither the pairs nor their months are ever rows.
+"""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from burnlink import config
+
+BLOCK_ROWS = 2000
+SMALLEST_SCORE = 10.0**-config.THRESHOLD_DECIMALS
+PROPOSED = "plant_code long, location_id long, n_months int, r2 double, score double"
+
+
+def packed(rows: DataFrame, key: str, value: Column, start: str, end: str) -> DataFrame:
+    """One row per key with `series`: `value` for each month of the window, NULL where there is none."""
+    months = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    held = rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("month", value.alias("value")))).alias("held"))
+    return held.select(key, F.transform(months, lambda m: F.try_element_at("held", F.trunc(m, "month"))).alias("series"))
+
+
+def packed_burn(reported: DataFrame, start: str, end: str) -> DataFrame:
+    """Reported burn per plant, as `row_scores` reads it."""
+    burn = packed(reported, "plant_code", F.coalesce("reported", F.lit(float("nan"))), start, end)
+    return burn.withColumn("series", F.transform("series", lambda v: F.coalesce(v, F.lit(float("inf")))))
+
+
+def packed_volume(volumes: DataFrame, key: str, value: str, start: str, end: str) -> DataFrame:
+    """Monthly volume per `key`, as `row_scores` reads it; a key without any volume has no row."""
+    return packed(volumes.where(F.col(value).isNotNull()), key, F.col(value).cast("double"), start, end)
+
+
+def n_blocks(rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> Column:
+    """The number of blocks for all distinct keys of a table."""
+    return F.lit(1 + rows.select(key).distinct().count() // block_rows)
+
+
+def dealt(rows: DataFrame, key: str, own: str, other: str, n_own: Column, n_other: Column) -> DataFrame:
+    """Each row with its own block, once for every block of the other side.
+
+    The columns are new ones, so that two sides that come from one table can be grouped together.
+    """
+    blocks = F.sequence(F.lit(0).cast("long"), n_other.cast("long") - 1)
+    found = rows.withColumn(own, F.pmod(F.xxhash64(key), n_own)).withColumn(other, F.explode(blocks))
+    return found.toDF(*found.columns)
 
 
 def row_scores(volume: np.ndarray, burn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -20,3 +66,34 @@ def row_scores(volume: np.ndarray, burn: np.ndarray) -> tuple[np.ndarray, np.nda
     spread = (x * x).sum(axis=1) * (y * y).sum(axis=1)
     r2 = np.where(varied[0] & varied[1], (x * y).sum(axis=1) ** 2 / np.where(spread > 0, spread, 1.0), 0.0)
     return n, np.where(scored, r2, np.nan)
+
+
+def best_locations(plants: pd.DataFrame, locations: pd.DataFrame, k: int, min_months: int, least: float = SMALLEST_SCORE) -> pd.DataFrame:
+    """The `k` best of these locations for each of these plants; equal scores go to the smaller id.
+
+    Scores are compared rounded, and those under `least` don't count. A plant may have a `base`, the volume that a location's is added
+    to before scoring, and `own`, location ids that are left out. A location may be held by another plant (`held_by`, at the score
+    `held_at`); then only plants with a better claim get it. `score` is r2 as compared.
+    """
+    found = []
+    if len(plants) and len(locations):
+        locations = locations.sort_values("location_id")
+        ids, volume = locations["location_id"].to_numpy(), np.stack(locations["series"]).astype(float)
+        held = [locations[c].to_numpy() for c in ("held_at", "held_by") if c in locations]
+        for plant in plants.to_dict("records"):
+            code, summed = plant["plant_code"], volume
+            if "base" in plant:
+                base = np.asarray(plant["base"], float)
+                summed = np.where(np.isnan(volume) & np.isnan(base), np.nan, np.nan_to_num(volume) + np.nan_to_num(base))
+            n, r2 = row_scores(summed, np.asarray(plant["series"], float))
+            rounded = np.round(r2, config.THRESHOLD_DECIMALS)
+            usable = (n >= min_months) & (rounded >= least)
+            if "own" in plant:
+                usable &= ~np.isin(ids, plant["own"])
+            if held:
+                at, by = held
+                usable &= (rounded > at) | ((rounded == at) & (code < by))
+            usable = np.flatnonzero(usable)
+            best = usable[np.argsort(-rounded[usable], kind="stable")[:k]]
+            found += [(code, ids[i], n[i], r2[i], rounded[i]) for i in best]
+    return pd.DataFrame(found, columns=["plant_code", "location_id", "n_months", "r2", "score"])

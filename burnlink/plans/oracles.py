@@ -756,6 +756,49 @@ SELECT a.plant_code, a.month, CAST(COUNT(*) AS INTEGER) AS n_history, a.reported
 FROM confirmed a JOIN confirmed b ON a.plant_code = b.plant_code AND b.month < a.month
 GROUP BY a.plant_code, a.month, a.reported, a.nominated HAVING COUNT(*) >= 12"""
 
+# Pairs are taken one by one: each step adds the best pair whose plant and location are both free.
+REMAPPING_PLAN_SQL = f"""WITH RECURSIVE {PLANTS_SCORED_CTE}, {MAPPING_CTE}, {ROLE_CTE},
+confirmed AS (SELECT plant_code FROM scores WHERE {STATUS} = 'good'),
+volumes AS (
+  SELECT location_id, month, CAST(SUM(-volume * sign) AS BIGINT) AS nominated FROM role_rows
+  WHERE location_id NOT IN (SELECT location_id FROM mapping WHERE plant_code IN (SELECT plant_code FROM confirmed)) GROUP BY 1, 2),
+pairs AS (
+  SELECT r.plant_code, v.location_id, r.reported, v.nominated FROM reported r JOIN volumes v USING (month)
+  WHERE v.nominated IS NOT NULL AND r.plant_code IN (SELECT plant_code FROM plants)
+    AND r.plant_code NOT IN (SELECT plant_code FROM confirmed)),
+pair_keys AS (SELECT DISTINCT plant_code, location_id FROM pairs),
+{score_cte("pair_scores", "pairs", "plant_code, location_id", "pair_keys").strip()},
+wishes AS MATERIALIZED (
+  SELECT plant_code, location_id, n_months, r2, row_number() OVER (ORDER BY round(r2, 12) DESC, plant_code, location_id) AS place
+  FROM pair_scores WHERE n_months >= 6 AND round(r2, 12) >= 0.5),
+plan AS (
+  SELECT CAST(0 AS BIGINT) AS place, CAST([] AS BIGINT[]) AS used_plants, CAST([] AS BIGINT[]) AS used_locations
+  UNION ALL
+  SELECT next.place, list_append(next.used_plants, w.plant_code), list_append(next.used_locations, w.location_id)
+  FROM (SELECT MIN(w.place) AS place, p.used_plants, p.used_locations FROM plan p JOIN wishes w
+          ON w.place > p.place AND NOT list_contains(p.used_plants, w.plant_code) AND NOT list_contains(p.used_locations, w.location_id)
+        GROUP BY p.used_plants, p.used_locations) next JOIN wishes w ON w.place = next.place)
+SELECT plant_code, location_id, n_months, r2, (plant_code, location_id) IN (SELECT (plant_code, location_id) FROM mapping) AS was_mapped
+FROM wishes JOIN plan USING (place)"""
+
+NAME_MATCHES_SQL = r"""WITH names AS (
+  SELECT 'plant' AS side, plant_id AS id, name FROM plants WHERE name IS NOT NULL
+  UNION ALL SELECT 'location', location_id, name FROM locations WHERE name IS NOT NULL),
+words AS (
+  SELECT DISTINCT side, id, unnest(regexp_extract_all(lower(nfc_normalize(name)), '[\p{L}\p{Nd}]+')) AS word FROM names),
+weights AS (SELECT word, ln((SELECT COUNT(*) FROM names) / COUNT(*)) AS weight FROM words GROUP BY word),
+totals AS (SELECT side, id, SUM(weight) AS total FROM words JOIN weights USING (word) GROUP BY side, id),
+shared AS (
+  SELECT p.id AS plant_id, l.id AS location_id, SUM(weight) AS weight
+  FROM words p JOIN words l USING (word) JOIN weights USING (word) WHERE p.side = 'plant' AND l.side = 'location' GROUP BY 1, 2),
+scored AS (
+  SELECT plant_id, location_id, s.weight / (p.total + l.total - s.weight) AS score
+  FROM shared s JOIN totals p ON p.side = 'plant' AND p.id = plant_id JOIN totals l ON l.side = 'location' AND l.id = location_id
+  WHERE s.weight > 0)
+SELECT plant_id, CAST(row_number() OVER (PARTITION BY plant_id ORDER BY round(score, 12) DESC, location_id) AS INTEGER) AS rank,
+       plant_code, location_id, score, (location_id, plant_id) IN (SELECT (location_id, plant_id) FROM location_plants) AS mapped
+FROM scored JOIN plants USING (plant_id) QUALIFY rank <= 3"""
+
 ORACLE_SQL = {
     "build_master": BUILD_MASTER_SQL,
     "location_plant_map": LOCATION_PLANT_MAP_SQL,
@@ -832,4 +875,6 @@ ORACLE_SQL = {
     "overlap_needed": OVERLAP_NEEDED_SQL,
     "burn_coverage": BURN_COVERAGE_SQL,
     "burn_backtest": BURN_BACKTEST_SQL,
+    "remapping_plan": REMAPPING_PLAN_SQL,
+    "name_matches": NAME_MATCHES_SQL,
 }

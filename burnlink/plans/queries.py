@@ -17,6 +17,7 @@ from burnlink.operators import evidence as EV
 from burnlink.operators import feed_quality as FQ
 from burnlink.operators import ledger as LG
 from burnlink.operators import modeling as MD
+from burnlink.operators import names as NM
 from burnlink.operators import network as NW
 from burnlink.operators import rollup as R
 from burnlink.operators import scoring as SC
@@ -559,6 +560,22 @@ def unmapped_plant_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return UM.unmapped_plant_search(t.nominations, t.location_roles, t.roles, t.location_plants, mapping, t.plants, _reported(t))
 
 
+def remapping_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new location for each plant without a confirmed mapping, none of them for two plants."""
+    t = _rolled_up(Tables(spark, tables_dir))
+    mapping = R.location_plant_map(t.location_plants, t.plants)
+    outcomes = SC.outcomes(_master(t), _reported(t), DEFAULT_RUN_DATE)
+    return UM.remapping_plan(
+        t.nominations, t.location_roles, t.roles, mapping, t.plants, _reported(t), outcomes, reliable_checkpoint(spark)
+    )
+
+
+def name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three locations whose names are most like each plant's."""
+    t = Tables(spark, tables_dir)
+    return NM.name_matches(t.plants, t.locations, t.location_plants)
+
+
 def ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ledger brought up to date: new, retried, remapped and kept outcomes."""
     t = Tables(spark, tables_dir)

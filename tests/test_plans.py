@@ -10,7 +10,7 @@ import pytest
 from burnlink.plans import queries as Q
 
 # Jobs that run Spark work while they are built (iterations, model training, streams).
-EAGER = {"greedy_mapping_expansion", "location_plant_components", "mapping_status_classifier"}
+EAGER = {"greedy_mapping_expansion", "remapping_plan", "location_plant_components", "mapping_status_classifier"}
 
 
 def plan_of(df):
@@ -51,9 +51,12 @@ def test_no_python_udf_and_no_cartesian_product(spark, tables, name):
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan)
     # Solvers and searches over the packed series of a plant or of a block of plants.
     allowed = {
-        "nonneg_location_weights": "FlatMapGroupsInPandas",
-        "unmapped_plant_search": "FlatMapCoGroupsInPandas",
-        "best_location_subset": "MapInPandas",
+        "nonneg_location_weights": {"FlatMapGroupsInPandas"},
+        "unmapped_plant_search": {"FlatMapCoGroupsInPandas"},
+        "candidate_location_search": {"FlatMapCoGroupsInPandas"},
+        "best_location_subset": {"MapInPandas"},
+        # Names are compared in blocks too, after their accents are written alike.
+        "name_matches": {"FlatMapCoGroupsInPandas", "ArrowEvalPython"},
     }
     found = set(re.findall(r"\w*EvalPython\w*|FlatMap\w*InPandas|FlatMap\w*InArrow|MapInPandas|MapInArrow", plan))
-    assert found <= ({allowed[name]} if name in allowed else set())
+    assert found <= allowed.get(name, set())
