@@ -1,12 +1,12 @@
 """Near-duplicate vectors by counting collisions along many one-dimensional projections.
 
 Every vector is projected on 4,096 random lines. On each line the vectors are sorted by position;
-a vector is looked up on the 12 lines where it lies furthest out, as few others lie there. Two vectors
-collide on a line if it is among the 12 of both and the other lies in the window centred on the one. Pairs with
+a vector is looked up on the 16 lines where it lies furthest out, as few others lie there. Two vectors
+collide on a line if it is among the 16 of both and the other lies in the window centred on the one. Pairs with
 enough collisions are verified by their exact cosine. The count needed comes from a
 simulation of pairs right at the cosine threshold (`collisions_needed`): the highest that
-still finds 99.5 % of them. A pair at a cosine of 0.93 collides on 5 lines on average, and on none in
-about one case in 1,000.
+still finds 99.8 % of them. A pair at a cosine of 0.93 collides on 8 lines on average and has to on 3. Of
+unrelated pairs, 6 % collide on some line but hardly any on 3, so the count spares their verification.
 
 A group of close vectors is compared block by block inside tasks, which return link counts and
 one edge per vector, never the pairs. With many more vectors per label, raise `LINES` in proportion to
@@ -28,9 +28,9 @@ from burnlink.llm.shingles import list_column
 from burnlink.operators.components import connected_components
 
 LINES = 4096
-OUTERMOST = 12
-WINDOW = 0.35
-RECALL = 0.995
+OUTERMOST = 16
+WINDOW = 0.5
+RECALL = 0.998
 PAIRS_AT_ONCE = 20_000
 
 

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from burnlink.llm.near_duplicates import most_different, near_duplicates
 from burnlink.llm.shingles import shingle_set
-from burnlink.llm.vector_duplicates import collisions_needed, vector_duplicates
+from burnlink.llm.vector_duplicates import collisions, collisions_needed, outermost, unit_rows, vector_duplicates
 from burnlink.operators.components import connected_components
 from burnlink.session import reliable_checkpoint
 
@@ -127,7 +127,15 @@ def test_vectors_match_brute_force(spark):
 
 
 def test_collision_count_is_calibrated():
-    assert 1 <= collisions_needed(64, 0.93) <= collisions_needed(64, 0.99)
+    assert 3 <= collisions_needed(64, 0.93) <= collisions_needed(64, 0.99)
+
+
+@pytest.mark.parametrize("dimension", [64, 256])
+def test_count_spares_unrelated_pairs_that_meet(dimension):
+    a, b = (unit_rows(side) for side in np.random.default_rng(5).standard_normal((2, 2000, dimension)))
+    count, _ = collisions(*outermost(a), *outermost(b))
+    assert (count > 0).sum() > 50
+    assert (count >= collisions_needed(dimension, 0.93)).sum() <= 0.05 * (count > 0).sum()
 
 
 def test_vectors_just_above_the_threshold_are_found(spark):
