@@ -19,12 +19,19 @@ RECOMMENDED_CONF = {
 }
 
 
+def default_checkpoint_dir(master: str, warehouse: str) -> str:
+    """A fresh folder under the warehouse for a local session; a cluster has to name a folder that all its machines share."""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{warehouse.rstrip('/')}/_checkpoints/{uuid.uuid4().hex}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for reliable checkpoints and streaming state.
 
     Uses the context's checkpoint folder or the `spark.checkpoint.dir`
-    setting.  Only when neither is set does it pick a fresh folder under the
-    warehouse location and register it, as a test session needs.
+    setting.  When neither is set, a local session gets a fresh folder under the
+    warehouse location; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -32,8 +39,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/_checkpoints/{uuid.uuid4().hex}"
+        configured = default_checkpoint_dir(sc.master, spark.conf.get("spark.sql.warehouse.dir"))
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
