@@ -1,11 +1,12 @@
-"""Keep a table current from a stream: Spark holds the running values, a change log holds what each batch altered.
+"""Keep a table current from a stream, through a change log that holds what each batch altered.
 
-The stream is aggregated by Spark, whose state store keeps one running value per key and whose checkpoint records the
-input files read, so a restart neither loses nor repeats a row. Each micro-batch appends the keys it altered, with
-their new values, to the change log. The current table is the latest value of each key; a batch
-that is repeated after a stop appends the same values again, which alters nothing.
+The stream's checkpoint records the input files read, so a restart neither loses nor repeats a row. Values that add up
+(`follow_sums`) are summed per batch and logged; the current table is the total over all batches, so nothing has to be held between
+them, and a batch costs what its own rows cost. For other values (`follow`) Spark's state store keeps one running value per key,
+and a batch logs the keys it altered; the current table is the latest value of each key. A batch
+that is repeated after a stop logs the same rows again, which alters nothing.
 
-After every few batches a snapshot takes the latest value of each key. Readers start from it and add only newer changes, so what
+After every few batches a snapshot takes the current value of each key. Readers start from it and add only newer changes, so what
 a read costs depends on the number of keys, not of batches. The log itself is kept as the history.
 """
 
@@ -21,49 +22,54 @@ from burnlink.sources import store
 BATCHES_PER_SNAPSHOT = 10
 
 
-def follow(
-    aggregated: DataFrame,
-    root: str,
-    keys: list[str],
-    shape: Callable[[DataFrame, int], DataFrame] | None = None,
-    mode: str = "update",
-    publish: Callable[[DataFrame], None] | None = None,
-) -> None:
-    """Read what has arrived since the last call, then stop.
+def read_new(stream: DataFrame, root: str, log: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Give `log` each batch of what has arrived since the last call, with its number, then stop."""
+    query = stream.writeStream.outputMode(mode).foreachBatch(log).option("checkpointLocation", f"{root}/checkpoint")
+    query.trigger(availableNow=True).start().awaitTermination()
 
-    `shape` turns a batch of altered keys (in 'complete' mode: of all keys) and the batch's number into the rows to log.
-    `publish` gets the batch once its rows are logged.
-    """
+
+def log_batch(rows: DataFrame, root: str, batch_id: int, current: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's rows to the change log. After every few batches, `current` of all changes becomes the snapshot."""
+    first = batch_id - batch_id % BATCHES_PER_SNAPSHOT
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes/since={first:012d}")
+    if batch_id == first + BATCHES_PER_SNAPSHOT - 1:
+        store.write_version(current(changes(rows.sparkSession, root)), f"{root}/snapshot")
+
+
+def follow(aggregated: DataFrame, root: str, keys: list[str]) -> None:
+    """Log the altered keys of an aggregated stream, with their running values."""
+    newest = lambda logged: latest(logged, keys, "batch_id")
+    read_new(aggregated, root, lambda batch, batch_id: log_batch(batch, root, batch_id, newest), "update")
+
+
+def follow_sums(
+    rows: DataFrame, root: str, keys: list[str], summed: Callable[[DataFrame], DataFrame], then: Callable[[int], None] | None = None
+) -> None:
+    """Log the sums per key that `summed` makes of each batch; `then` is called with the batch's number once they are logged."""
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = shape(batch, batch_id) if shape else batch
-        first = batch_id - batch_id % BATCHES_PER_SNAPSHOT
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes/since={first:012d}")
-        if publish:
-            publish(batch)
-        if batch_id == first + BATCHES_PER_SNAPSHOT - 1:
-            store.write_version(latest(changes(spark, root), keys, "batch_id"), f"{root}/snapshot")
-
-    query = aggregated.writeStream.outputMode(mode).foreachBatch(log).option("checkpointLocation", f"{root}/checkpoint")
-    query.trigger(availableNow=True).start().awaitTermination()
+        log_batch(summed(batch), root, batch_id, lambda logged: totals(logged, keys, "batch_id"))
+        if then:
+            then(batch_id)
+
+    read_new(rows, root, log)
 
 
 def _logged(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
     names = [name for name in store.list_dirs(spark, f"{root}/changes", "since=") if int(name.split("=")[1]) > after]
-    return spark.read.parquet(*[f"{root}/changes/{name}" for name in names]).distinct() if names else None
+    return spark.read.parquet(*[f"{root}/changes/{name}" for name in names]) if names else None
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     """All logged rows, with the batch that logged each; a repeated batch counts once."""
-    return _logged(spark, root)
+    return _logged(spark, root).distinct()
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
-    """The last snapshot and all rows logged since: every key's latest row, and some earlier ones."""
+    """The last snapshot and all rows logged since, for `latest` or `totals`; those of a repeated batch come twice."""
     snapshot = store.read_latest(spark, f"{root}/snapshot")
     if snapshot is None:
-        return history(spark, root)
+        return _logged(spark, root)
     newer = _logged(spark, root, snapshot.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
     return snapshot if newer is None else snapshot.unionByName(newer)
 
@@ -73,3 +79,12 @@ def latest(logged: DataFrame, keys: list[str], *kept: str) -> DataFrame:
     values = [c for c in logged.columns if c not in keys and (c != "batch_id" or c in kept)]
     newest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
     return newest.select(*keys, "newest.*")
+
+
+def totals(logged: DataFrame, keys: list[str], *kept: str) -> DataFrame:
+    """The sums of each key over all batches, a repeated batch counted once; with its last batch if that is `kept`.
+
+    Rows are dealt by key before repeated ones are dropped, so both steps share one shuffle.
+    """
+    values = [F.sum(c).alias(c) for c in logged.columns if c not in keys and c != "batch_id"]
+    return logged.repartition(*keys).distinct().groupBy(*keys).agg(*values, *[F.max(c).alias(c) for c in kept])

@@ -1,6 +1,7 @@
 """Streaming jobs over several micro-batches equal the batch jobs, survive restarts and repeated batches."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from burnlink.plans import queries as Q
 from burnlink.streaming import jobs as ST
-from burnlink.streaming.changes import changes, follow, history, latest
+from burnlink.streaming.changes import changes, follow, follow_sums, history, latest, log_batch, totals
 from burnlink.sources.tables import Tables
 
+from builders import network_tables, write_tables
 from compare import diff_rows, spark_rows
 
 
@@ -113,3 +115,39 @@ def test_reads_start_from_the_last_snapshot(spark, tmp_dir):
     logged = changes(spark, root)
     assert {tuple(r) for r in latest(logged, ["k"]).collect()} == {(0, 8), (1, 8), (2, 7)} | {(100 + k, 1) for k in range(23)}
     assert history(spark, root).count() == 46 and logged.count() == 3 + 20 + 6
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, scratch):
+    """Invented nominations in one file, and the same rows in 20 files."""
+    tables = write_tables(spark, os.path.join(scratch, "backlog"), **network_tables())
+    Tables(spark, tables).nominations.repartition(20).write.parquet(f"{tables}/many")
+    return tables, f"{tables}/many"
+
+
+@pytest.mark.parametrize("job", [ST.stream_late_adjustments])
+def test_a_backlog_of_many_files_takes_few_batches(spark, backlog, tmp_dir, job):
+    tables, many = backlog
+    got = job(spark, tables, source=many, root=f"{tmp_dir}/job")
+    assert 1 < len(list(Path(tmp_dir).glob("job/**/commits/[0-9]*"))) <= ST.MOST_BATCHES
+    expected = spark_rows(job(spark, tables))
+    assert expected and diff_rows(spark_rows(got), expected) == []
+
+
+def test_sums_count_a_repeated_batch_once(spark, tmp_dir):
+    """Invented sums over 12 batches, each logged twice, so that a snapshot lies between them."""
+    current = lambda logged: totals(logged, ["k"], "batch_id")
+    for batch_id in range(12):
+        for _ in range(2):
+            log_batch(spark.createDataFrame([(1, 5, None), (100 + batch_id, 1, None)], "k long, v long, w long"), tmp_dir, batch_id, current)
+    found = {tuple(r) for r in totals(changes(spark, tmp_dir), ["k"]).collect()}
+    assert found == {(1, 60, None)} | {(100 + k, 1, None) for k in range(12)}
+    assert history(spark, tmp_dir).count() == 24
+
+
+def test_sums_go_on_after_a_restart(spark, tmp_dir):
+    source, root = f"{tmp_dir}/source", f"{tmp_dir}/job"
+    for run in (1, 2):
+        spark.createDataFrame([(1, run), (run, 10)], "k int, v long").coalesce(1).write.mode("append").parquet(source)
+        follow_sums(spark.readStream.schema("k int, v long").parquet(source), root, ["k"], lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
+    assert {tuple(r) for r in totals(changes(spark, root), ["k"]).collect()} == {(1, 13), (2, 10)}
