@@ -125,7 +125,9 @@ def backlog(spark, scratch):
     return tables, f"{tables}/many"
 
 
-@pytest.mark.parametrize("job", [ST.stream_late_adjustments, ST.stream_attribution_updates, ST.stream_daily_location_volume])
+@pytest.mark.parametrize(
+    "job", [ST.stream_late_adjustments, ST.stream_attribution_updates, ST.stream_daily_location_volume, ST.stream_master_monthly]
+)
 def test_a_backlog_of_many_files_takes_few_batches(spark, backlog, tmp_dir, job):
     tables, many = backlog
     got = job(spark, tables, source=many, root=f"{tmp_dir}/job")
