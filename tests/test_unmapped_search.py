@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 
+from burnlink import config
+from burnlink.functions import packed
 from burnlink.operators.unmapped import best_locations
 
 NAN, UNREPORTED = float("nan"), float("inf")
@@ -36,3 +38,25 @@ def test_months_that_are_not_reported_do_not_count():
 def test_empty_sides():
     none = pd.DataFrame({"location_id": [], "series": []})
     assert best_locations(pd.DataFrame({"plant_code": [1], "series": [BURN]}), none, 5, 6).empty
+
+
+def test_only_likely_pairs_are_scored_one_by_one(monkeypatch):
+    """Invented series, some of them constant or with gaps: the best are those of scoring all pairs, for a few of the work."""
+    rng = np.random.default_rng(3)
+    volume = np.round(rng.lognormal(8, 2, (300, 1)) * rng.random((300, 53)))
+    volume[rng.random(volume.shape) < 0.2] = np.nan
+    volume[:5] = 4
+    burn = np.where(np.isnan(volume[:200]), np.inf, volume[:200] * 2 + rng.normal(0, 900, (200, 53)))
+    base, own = np.round(900 * rng.random((200, 53))), [[i, 299 - i] for i in range(200)]
+    expected = []
+    for code in range(200):
+        n, r2 = packed.row_scores(np.nan_to_num(volume) + base[code], burn[code])
+        order = [i for i in np.lexsort((np.arange(300), -np.round(r2, config.THRESHOLD_DECIMALS))) if i not in own[code] and n[i]][:2]
+        expected += [(code, i, n[i], r2[i]) for i in order]
+
+    scored, score = [], packed.row_scores
+    monkeypatch.setattr(packed, "row_scores", lambda v, b: scored.append(len(v)) or score(v, b))
+    plants = pd.DataFrame({"plant_code": range(200), "series": list(burn), "base": list(base), "own": own})
+    found = best_locations(plants, pd.DataFrame({"location_id": range(300), "series": list(volume)}), 2, 1, 0.0)
+    assert [tuple(r)[:4] for r in found.itertuples(index=False)] == expected
+    assert sum(scored) < 0.1 * 200 * 300
