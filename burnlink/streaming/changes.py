@@ -3,8 +3,8 @@
 The stream's checkpoint records the input files read, so a restart neither loses nor repeats a row. Values that add up
 (`follow_sums`) are summed per batch and logged; the current table is the total over all batches, so nothing has to be held between
 them, and a batch costs what its own rows cost. For other values (`follow`) Spark's state store keeps one running value per key,
-and a batch logs the keys it altered; the current table is the latest value of each key. A batch
-that is repeated after a stop logs the same rows again, which alters nothing.
+and a batch logs the keys it altered; the current table is the latest value of each key. Each batch has a folder of its own in the
+log. If it is repeated after a stop, only what it logged last is read, so values add up without a search for repeated rows.
 
 After every few batches a snapshot takes the current value of each key. Readers start from it and add only newer changes, so what
 a read costs depends on the number of keys, not of batches. The log itself is kept as the history.
@@ -13,6 +13,7 @@ a read costs depends on the number of keys, not of batches. The log itself is ke
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,8 @@ def read_new(stream: DataFrame, root: str, log: Callable[[DataFrame, int], None]
 
 def log_batch(rows: DataFrame, root: str, batch_id: int, current: Callable[[DataFrame], DataFrame]) -> None:
     """Add a batch's rows to the change log. After every few batches, `current` of all changes becomes the snapshot."""
-    first = batch_id - batch_id % BATCHES_PER_SNAPSHOT
-    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/changes/since={first:012d}")
-    if batch_id == first + BATCHES_PER_SNAPSHOT - 1:
+    store.write_version(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/changes/batch={batch_id:012d}")
+    if batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
         store.write_version(current(changes(rows.sparkSession, root)), f"{root}/snapshot")
 
 
@@ -56,17 +56,26 @@ def follow_sums(
 
 
 def _logged(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
-    names = [name for name in store.list_dirs(spark, f"{root}/changes", "since=") if int(name.split("=")[1]) > after]
-    return spark.read.parquet(*[f"{root}/changes/{name}" for name in names]) if names else None
+    newer = lambda kind: [f"{root}/changes/{n}" for n in store.list_dirs(spark, f"{root}/changes", kind) if int(n.split("=")[1]) > after]
+    batches = [path for path in (store.latest_version(spark, folder) for folder in newer("batch=")) if path]
+    parts = [spark.read.parquet(*batches)] if batches else []
+    if several := newer("since="):  # folders for several batches, as older logs have them; a repeated batch is in them twice
+        parts.append(spark.read.parquet(*several).distinct())
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def batch_changes(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The rows that one batch logged."""
+    return store.read_latest(spark, f"{root}/changes/batch={batch_id:012d}")
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     """All logged rows, with the batch that logged each; a repeated batch counts once."""
-    return _logged(spark, root).distinct()
+    return _logged(spark, root)
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
-    """The last snapshot and all rows logged since, for `latest` or `totals`; those of a repeated batch come twice."""
+    """The last snapshot and all rows logged since, for `latest` or `totals`; a repeated batch counts once."""
     snapshot = store.read_latest(spark, f"{root}/snapshot")
     if snapshot is None:
         return _logged(spark, root)
@@ -82,9 +91,6 @@ def latest(logged: DataFrame, keys: list[str], *kept: str) -> DataFrame:
 
 
 def totals(logged: DataFrame, keys: list[str], *kept: str) -> DataFrame:
-    """The sums of each key over all batches, a repeated batch counted once; with its last batch if that is `kept`.
-
-    Rows are dealt by key before repeated ones are dropped, so both steps share one shuffle.
-    """
+    """The sums of each key over all batches; with its last batch if that is `kept`."""
     values = [F.sum(c).alias(c) for c in logged.columns if c not in keys and c != "batch_id"]
-    return logged.repartition(*keys).distinct().groupBy(*keys).agg(*values, *[F.max(c).alias(c) for c in kept])
+    return logged.groupBy(*keys).agg(*values, *[F.max(c).alias(c) for c in kept])

@@ -25,7 +25,7 @@ from burnlink.sources import ledger_text as LT
 from burnlink.sources import series_docs as SD
 from burnlink.sources import store
 from burnlink.sources.tables import Tables, table_path
-from burnlink.streaming.changes import changes, follow, follow_sums, history, latest, log_batch, totals
+from burnlink.streaming.changes import batch_changes, changes, follow, follow_sums, latest, log_batch, totals
 
 MASTER_KEYS = ["month", "location_id", "plant_code"]
 ROLE_MONTH = ["month", "location_role_id"]
@@ -65,11 +65,11 @@ def stream_master_monthly(spark: SparkSession, tables_dir: str, source: str | No
     After each batch the months that it touched are replaced in the master under `root`/master, which is what is returned.
     """
     root = root or new_root(spark)
-    lookup = _lookup(Tables(spark, tables_dir))
+    lookup = reliable_checkpoint(spark)(_lookup(Tables(spark, tables_dir)))  # it doesn't change while the stream is read
 
     def publish(batch_id: int) -> None:
-        months = history(spark, root).where(F.col("batch_id") == batch_id).select("month").distinct()
-        volumes = totals(changes(spark, root).join(F.broadcast(months), "month", "left_semi"), ROLE_MONTH)
+        months = batch_changes(spark, root, batch_id).select("month").distinct()
+        volumes = changes(spark, root).join(F.broadcast(months), "month", "left_semi")
         store.replace_partitions(R.master_of_roles(volumes, lookup), f"{root}/master", "month")
 
     follow_sums(read_stream(spark, tables_dir, "nominations", source), root, ROLE_MONTH, R.monthly_role_volume, publish)
@@ -88,13 +88,13 @@ def stream_late_adjustments(spark: SparkSession, tables_dir: str, source: str |
     split = lambda rows: R.in_window(rows).groupBy(C.month_bucket("gas_day").alias("month"), "location_role_id").agg(*sums)
     follow_sums(read_stream(spark, tables_dir, "nominations", source), root, ROLE_MONTH, split)
     signed = [F.sum(C.signed(c)).alias(c) for c in ("on_time", "late")]
-    joined = totals(changes(spark, root), ROLE_MONTH).join(_lookup(Tables(spark, tables_dir)), "location_role_id")
+    joined = changes(spark, root).join(_lookup(Tables(spark, tables_dir)), "location_role_id")
     return joined.groupBy(*MASTER_KEYS).agg(*signed, F.sum("n_late").alias("n_late"))
 
 
 def _daily_roles(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return totals(changes(spark, root), ROLE_DAY).join(R.role_signs(t.location_roles, t.roles), "location_role_id")
+    return changes(spark, root).join(R.role_signs(t.location_roles, t.roles), "location_role_id")
 
 
 def stream_daily_location_volume(
@@ -130,8 +130,8 @@ def stream_attribution_updates(spark: SparkSession, tables_dir: str, source: str
     reported, lookup = cut(SD.load_series_docs(t.plant_series_docs)), cut(_lookup(t))
 
     def rescore(batch_id: int) -> None:
-        volumes = totals(changes(spark, f"{root}/volumes"), ROLE_MONTH)
-        fresh = SC.classify(SC.plant_scores(R.master_of_roles(volumes, lookup), reported)).select(*SCORE_COLUMNS)
+        master = R.master_of_roles(changes(spark, f"{root}/volumes"), lookup)
+        fresh = SC.classify(SC.plant_scores(master, reported)).select(*SCORE_COLUMNS)
         if store.exists(spark, f"{root}/changes"):
             before = latest(changes(spark, root).where(F.col("batch_id") < batch_id), ["plant_code"]).alias("before")
             same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"before.{c}")) for c in SCORE_COLUMNS]

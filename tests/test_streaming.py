@@ -147,6 +147,13 @@ def test_sums_count_a_repeated_batch_once(spark, tmp_dir):
     assert history(spark, tmp_dir).count() == 24
 
 
+def test_a_repeated_batch_is_read_once(spark, tmp_dir):
+    """The current rows hold an invented batch once though it was logged twice, so that sums need no search for repeated rows."""
+    for _ in range(2):
+        log_batch(spark.createDataFrame([(1, 5), (2, 7)], "k long, v long"), tmp_dir, 0, lambda logged: logged)
+    assert sorted(tuple(r) for r in changes(spark, tmp_dir).collect()) == [(1, 5, 0), (2, 7, 0)]
+
+
 def test_sums_go_on_after_a_restart(spark, tmp_dir):
     source, root = f"{tmp_dir}/source", f"{tmp_dir}/job"
     for run in (1, 2):
