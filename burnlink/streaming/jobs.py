@@ -94,7 +94,8 @@ def stream_late_adjustments(spark: SparkSession, tables_dir: str, source: str |
 
 def _daily_roles(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return changes(spark, root).join(R.role_signs(t.location_roles, t.roles), "location_role_id")
+    signs = reliable_checkpoint(spark)(R.role_signs(t.location_roles, t.roles))  # as a table its size is known, so that Spark broadcasts a small one
+    return changes(spark, root).join(signs, "location_role_id")
 
 
 def stream_daily_location_volume(

@@ -154,6 +154,15 @@ def test_a_repeated_batch_is_read_once(spark, tmp_dir):
     assert sorted(tuple(r) for r in changes(spark, tmp_dir).collect()) == [(1, 5, 0), (2, 7, 0)]
 
 
+def test_daily_volume_shuffles_the_log_once(spark, backlog, tmp_dir):
+    """Location roles are joined by broadcast, so that only the sum per day and location moves the logged rows."""
+    tables, many = backlog
+    got = ST.stream_daily_location_volume(spark, tables, source=many, root=f"{tmp_dir}/job")
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_sums_go_on_after_a_restart(spark, tmp_dir):
     source, root = f"{tmp_dir}/source", f"{tmp_dir}/job"
     for run in (1, 2):
