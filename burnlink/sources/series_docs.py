@@ -81,8 +81,7 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 def series_points(parsed: DataFrame, keys=("plant_code",)) -> DataFrame:
     """(*keys, pos, month, reported) for each element of the first series' data that has a valid period."""
     return (
-        parsed.where(F.col("state") == "ok")
-        .select(*keys, F.posexplode("first.data").alias("pos", "pair"))
+        parsed.select(*keys, F.posexplode(F.when(F.col("state") == "ok", F.col("first.data"))).alias("pos", "pair"))
         .select(*keys, "pos", C.parse_period("pair.period").alias("month"), C.decimal_value("pair.value").alias("reported"))
         .where(F.col("month").isNotNull())
     )

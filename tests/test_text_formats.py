@@ -152,3 +152,10 @@ def test_score_text_is_correctly_rounded(spark):
     values = [*ties, *(math.nextafter(t, 0) for t in ties), *(math.nextafter(t, 2) for t in ties), 0.0, 0.03125, 1.0, 1.0000000000000002, 1e-300]
     rows = spark.createDataFrame([(v,) for v in [*values, None, math.nan]], "v double").select("v", format_score("v").alias("text")).collect()
     assert [r["text"] for r in rows] == [*(f"{v:.4f}" for v in values), "undefined", "undefined"]
+
+
+def test_reading_points_parses_a_document_once(spark):
+    docs = spark.createDataFrame([(1, dt.datetime(2020, 1, 1), series_doc([["202001", 5]]))], schemas.PLANT_SERIES_DOCS)
+    points = SD.series_points(SD.parse_documents(docs))
+    plan = points._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert points.count() == 1 and not [line for line in plan if "Filter" in line and "parseJson" in line]
