@@ -141,6 +141,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """`rows` with `_possible`, which is true for each row whose `key` is in the table `ids`, and for few others.
+
+    Each id sets one of 16 bits per id, which are broadcast. An exact join then has to shuffle the possible rows only.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(max(16 * ids.count(), 1))) + 1
+    spot = {"_bucket": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place)}
+    marked = ids.withColumns(spot).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marked"))
+    byte = F.conv(F.hex(F.substring("_marked", F.floor(F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumns(spot).join(F.broadcast(marked), "_bucket", "left").withColumn("_possible", found).drop("_bucket", "_bit", "_marked")
+
+
 def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id) and kept.
 
@@ -159,8 +172,9 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     leaders = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     met = cut(keyed.join(leaders.where("leader < last").drop("last"), "key"))
 
-    wanted = met.select("doc_id").distinct()
-    sets = cut(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(shingle_rows, "doc_id long, shingles array<long>"))
+    wanted = cut(met.select("doc_id").distinct())
+    possible = possibly_among(texts, wanted, "doc_id").where("_possible").drop("_possible")
+    sets = cut(possible.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(shingle_rows, "doc_id long, shingles array<long>"))
 
     signed_a = classes.select(F.col("doc_id").alias("a"), F.col("signature").alias("sign_a"))
     signed_b = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b"))

@@ -49,13 +49,16 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Keeps one row of each group of near copies.
 
     Rows are told apart by numbers of their own, so different texts under one doc_id both stay, as do all null and
-    empty texts. The dropped rows are the smaller side, so their table is what a join may broadcast.
+    empty texts. Only rows that may be among the dropped ones are joined with them; the others stay where they are.
     """
     cut = reliable_checkpoint(spark)
     rows = cut(docs.withColumn("_number", F.monotonically_increasing_id()))
     compared = rows.select(F.col("_number").alias("doc_id"), "text")
-    dropped = near_duplicates.near_duplicates(compared, cut, NEAR_COPY_PERCENT).where("not kept").select(F.col("doc_id").alias("_number"))
-    return rows.join(dropped, "_number", "left_anti").drop("_number")
+    judged = near_duplicates.near_duplicates(compared, cut, NEAR_COPY_PERCENT)
+    dropped = cut(judged.where("not kept").select(F.col("doc_id").alias("_number")))
+    rows = near_duplicates.possibly_among(rows, dropped, "_number")
+    kept = rows.where("_possible").join(dropped, "_number", "left_anti")
+    return rows.where("not _possible").unionByName(kept).drop("_number", "_possible")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from burnlink.llm.near_duplicates import most_different, near_duplicates
+from burnlink.llm.near_duplicates import most_different, near_duplicates, possibly_among
 from burnlink.llm.shingles import shingle_set
 from burnlink.llm.vector_duplicates import collisions, collisions_needed, outermost, unit_rows, vector_duplicates
 from burnlink.operators.components import connected_components
@@ -168,3 +168,11 @@ def test_components_of_any_shape(spark, shape):
     nodes = {n for a, b in edges if a != b for n in (a, b)}
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), reliable_checkpoint(spark))
     assert {r["node"]: r["rep"] for r in found.collect()} == {n: c for n, c in components({n for e in edges for n in e}, edges).items() if n in nodes}
+
+
+def test_few_rows_are_possible_besides_those_wanted(spark):
+    rows = spark.range(-10_000, 40_000)
+    wanted = rows.where("id % 10 = 0")
+    found = {r[0] for r in possibly_among(rows, wanted, "id").where("_possible").collect()}
+    assert found >= {r[0] for r in wanted.collect()} and len(found) < 10_000
+    assert possibly_among(rows, wanted.where("false"), "id").where("_possible").count() == 0
