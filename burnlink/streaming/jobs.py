@@ -25,7 +25,7 @@ from burnlink.sources import ledger_text as LT
 from burnlink.sources import series_docs as SD
 from burnlink.sources import store
 from burnlink.sources.tables import Tables, table_path
-from burnlink.streaming.changes import batch_changes, changes, follow, follow_sums, latest, log_batch, totals
+from burnlink.streaming.changes import batch_changes, changes, follow, follow_sums, latest, log_batch
 
 MASTER_KEYS = ["month", "location_id", "plant_code"]
 ROLE_MONTH = ["month", "location_role_id"]
