@@ -5,9 +5,9 @@
    into 7 chunks. By the pigeonhole principle, two signatures that differ in up to 13 of those
    32 values agree in some chunk but for one value at most, so a key for every chunk with
    each value left out in turn (32 keys) brings every such pair together.
-3. Each class is first compared with the nearest of the classes that lead its keys. What this links is one component;
+3. The classes of each key are first joined by a tree of their nearest pairs. What this links is one component;
    then only pairs of different components are enumerated. So a
-   group of thousands of copies costs about as many pairs as it has members.
+   group of thousands of near copies costs about as many pairs as it has members.
 4. A pair is linked if its full shingle sets confirm it.
 
 At a similarity of 0.80, a pair differs in 6.4 of 32 values on average, and in 3 of 100,000 cases no chunk brings it
@@ -18,16 +18,15 @@ together. The bound on all 256 values for a comparison on full sets follows from
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnlink.llm.blocks import matrix, paired_blocks, sorted_groups
+from burnlink.llm.blocks import BLOCK_ROWS, matrix, paired_blocks, sorted_groups
 from burnlink.llm.keys import document_key
 from burnlink.llm.shingles import N_HASHES, list_column, min_hashes, shingle_set
 from burnlink.operators.components import connected_components
@@ -88,16 +87,37 @@ def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), list_column(sets, pa.int64())], ["doc_id", "shingles"])
 
 
-def values_apart(a: str, b: str) -> Column:
-    """How many of the 256 one-byte values differ between two signature columns."""
+def nearest_tree(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a shortest tree over the rows of `signed`, as two arrays of row numbers, and how many values each has apart.
 
-    def bytes_set(word: int) -> Column:
-        x = F.col(a)[word].bitwiseXOR(F.col(b)[word])
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-
-    return reduce(lambda x, y: x + y, [bytes_set(word) for word in range(32)])
+    The tree grows by the row nearest to it, so two groups of near copies are joined by their most similar pair.
+    """
+    n = len(signed)
+    ends, starts, apart = (np.zeros(n - 1, np.int64) for _ in range(3))
+    least, via = np.full(n, N_HASHES + 1), np.zeros(n, np.int64)
+    outside, at = np.arange(1, n), 0
+    for step in range(n - 1):
+        differ = np.count_nonzero(signed[outside] != signed[at], axis=1)
+        closer = outside[differ < least[outside]]
+        least[closer], via[closer] = differ[differ < least[outside]], at
+        place = least[outside].argmin()
+        at = outside[place]
+        starts[step], ends[step], apart[step] = via[at], at, least[at]
+        outside = np.delete(outside, place)
+    return starts, ends, apart
+
+
+def pairs_nearest(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function: for each key and block, the pairs of its `nearest_tree` with up to `most` values apart."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["key", "block"]):
+            ids = group.column("doc_id").to_numpy()
+            starts, ends, apart = nearest_tree(matrix(group.column("signature"), 32).view(np.uint8))
+            a, b = ids[starts[apart <= most]], ids[ends[apart <= most]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return nearest
 
 
 def pairs_across(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -169,18 +189,17 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     first = worded.groupBy("same_set").agg(F.min(F.struct("doc_id", "keys", "signature")).alias("first"))
     classes = cut(first.select("same_set", "first.*"))
     keyed = classes.select("doc_id", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    met = cut(keyed.join(leaders.where("leader < last").drop("last"), "key"))
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK_ROWS).cast("long"))
+    met = cut(keyed.join(sizes, "key").select("key", "doc_id", block.alias("block")))
 
     wanted = cut(met.select("doc_id").distinct())
     possible = possibly_among(texts, wanted, "doc_id").where("_possible").drop("_possible")
     sets = cut(possible.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(shingle_rows, "doc_id long, shingles array<long>"))
 
-    signed_a = classes.select(F.col("doc_id").alias("a"), F.col("signature").alias("sign_a"))
-    signed_b = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("sign_b"))
-    to_leader = met.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    apart = to_leader.join(signed_b, "b").join(signed_a, "a").select("a", "b", values_apart("sign_a", "sign_b").alias("apart"))
-    nearest = apart.where(F.col("apart") <= most_different(percent)).groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a"))
+    most = most_different(percent)
+    signed = met.join(classes.select("doc_id", "signature"), "doc_id").repartition("key", "block").sortWithinPartitions("key", "block")
+    nearest = cut(signed.mapInArrow(pairs_nearest(most), "a long, b long").distinct())
     links = cut(_confirmed(nearest, sets, percent))
     part = cut(connected_components(links, cut))
 
@@ -188,7 +207,7 @@ def near_duplicates(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], perc
     labelled = cut(labelled.select("key", "doc_id", F.coalesce("rep", "doc_id").alias("part")))
     parts = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = labelled.join(parts.where("low < high").select("key"), "key").join(classes.drop("same_set"), "doc_id")
-    across = paired_blocks(mixed, ["key"], "doc_id").mapInArrow(pairs_across(most_different(percent)), "a long, b long")
+    across = paired_blocks(mixed, ["key"], "doc_id").mapInArrow(pairs_across(most), "a long, b long")
     further = cut(_confirmed(across, sets, percent))
     whole = connected_components(links.unionByName(further), cut)
 

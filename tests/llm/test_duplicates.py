@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from burnlink.llm.near_duplicates import most_different, near_duplicates, possibly_among
+from burnlink.llm.near_duplicates import most_different, near_duplicates, nearest_tree, possibly_among
 from burnlink.llm.shingles import shingle_set
 from burnlink.llm.vector_duplicates import collisions, collisions_needed, outermost, unit_rows, vector_duplicates
 from burnlink.operators.components import connected_components
@@ -55,6 +55,40 @@ def test_documents_match_brute_force(spark, texts):
     assert all(r["kept"] == (i == expected[i]) and r["n_shingles"] == len(sets[i]) for i, r in found.items())
 
 
+def test_large_group_of_near_copies_takes_few_pairs(spark):
+    """Copies with two edits each, about as similar as a link asks for."""
+    rng, n, rows, tables = random.Random(8), 300, [], []
+    for i in range(n):
+        words = [f"w{k}" for k in range(150)]
+        for at in rng.sample(range(150), 2):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+
+    def cut(df):
+        tables.append(reliable_checkpoint(spark)(df))
+        return tables[-1]
+
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), cut, 80).collect()
+    assert sum(r["kept"] for r in found) < 0.1 * n
+    assert max(t.count() for t in tables if t.columns == ["a", "b"]) <= 10 * n
+
+
+def test_nearest_tree_is_shortest():
+    signed = np.random.default_rng(2).integers(0, 4, (40, 256)).astype(np.uint8)
+    signed[20:] = np.where(np.arange(256) < 200, signed[20], signed[20:])
+    apart = lambda a, b: int((signed[a] != signed[b]).sum())
+    links, total = [], 0
+    for length, a, b in sorted((apart(a, b), a, b) for a, b in combinations(range(40), 2)):
+        least = components(range(40), links)
+        if least[a] != least[b]:
+            links.append((a, b))
+            total += length
+    starts, ends, lengths = nearest_tree(signed)
+    assert len(set(components(range(40), list(zip(starts.tolist(), ends.tolist()))).values())) == 1
+    assert lengths.sum() == total and all(apart(a, b) == n for a, b, n in zip(starts, ends, lengths))
+    assert len(nearest_tree(signed[:1])[0]) == 0
+
+
 def test_corpus_drops_near_copies_from_80_percent(spark):
     """Pairs that share 80 to 85 % of their shingles: the end of the second text is new."""
     rows, n = [], 300
